@@ -56,3 +56,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df, job: str, spark: SparkSession | None = None):
+    """Write ``df`` as a Parquet table in a new shared folder and read it back.
+
+    Cuts the lineage of a prepared table that several later steps read (for
+    example one training set feeding three model fits), so it is computed
+    once and lost executors never force the preparation to run again.
+    """
+    spark = spark or df.sparkSession
+    path = run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
