@@ -8,3 +8,12 @@ DataFrames (or to a fitted model), so Catalyst plans the whole job.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (pandas UDFs, grouped maps, partition pipes)
+# are shipped by value, so Python workers need not find this package on
+# their own path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
