@@ -100,3 +100,40 @@ def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None =
         "reading_id", "in_training", "outlier_score", "predicted_label")
 
 
+
+
+# Reference SQL (DuckDB, view ``eeg_readings``): complete readings as arrays.
+SENSOR_FEATURE_ROWS_SQL = """
+SELECT reading_id,
+       [af3_theta, af3_alpha, af3_beta_low, af3_beta_high, af3_gamma,
+        t7_theta, t7_alpha, t7_beta_low, t7_beta_high, t7_gamma,
+        pz_theta, pz_alpha, pz_beta_low, pz_beta_high, pz_gamma,
+        t8_theta, t8_alpha, t8_beta_low, t8_beta_high, t8_gamma,
+        af4_theta, af4_alpha, af4_beta_low, af4_beta_high, af4_gamma] AS features
+FROM eeg_readings
+WHERE af3_theta IS NOT NULL AND NOT isnan(af3_theta)
+  AND af3_alpha IS NOT NULL AND NOT isnan(af3_alpha)
+  AND af3_beta_low IS NOT NULL AND NOT isnan(af3_beta_low)
+  AND af3_beta_high IS NOT NULL AND NOT isnan(af3_beta_high)
+  AND af3_gamma IS NOT NULL AND NOT isnan(af3_gamma)
+  AND t7_theta IS NOT NULL AND NOT isnan(t7_theta)
+  AND t7_alpha IS NOT NULL AND NOT isnan(t7_alpha)
+  AND t7_beta_low IS NOT NULL AND NOT isnan(t7_beta_low)
+  AND t7_beta_high IS NOT NULL AND NOT isnan(t7_beta_high)
+  AND t7_gamma IS NOT NULL AND NOT isnan(t7_gamma)
+  AND pz_theta IS NOT NULL AND NOT isnan(pz_theta)
+  AND pz_alpha IS NOT NULL AND NOT isnan(pz_alpha)
+  AND pz_beta_low IS NOT NULL AND NOT isnan(pz_beta_low)
+  AND pz_beta_high IS NOT NULL AND NOT isnan(pz_beta_high)
+  AND pz_gamma IS NOT NULL AND NOT isnan(pz_gamma)
+  AND t8_theta IS NOT NULL AND NOT isnan(t8_theta)
+  AND t8_alpha IS NOT NULL AND NOT isnan(t8_alpha)
+  AND t8_beta_low IS NOT NULL AND NOT isnan(t8_beta_low)
+  AND t8_beta_high IS NOT NULL AND NOT isnan(t8_beta_high)
+  AND t8_gamma IS NOT NULL AND NOT isnan(t8_gamma)
+  AND af4_theta IS NOT NULL AND NOT isnan(af4_theta)
+  AND af4_alpha IS NOT NULL AND NOT isnan(af4_alpha)
+  AND af4_beta_low IS NOT NULL AND NOT isnan(af4_beta_low)
+  AND af4_beta_high IS NOT NULL AND NOT isnan(af4_beta_high)
+  AND af4_gamma IS NOT NULL AND NOT isnan(af4_gamma)
+"""

@@ -82,3 +82,17 @@ def goalkeeper_clustering(spark: SparkSession, folder: str, out: str | None = No
     centers = models.kmeans_centers(spark, model, POINT)
     return centers.join(sizes, "cluster", "left").select(
         "cluster", F.coalesce("players", F.lit(0)).alias("players"), *POINT)
+
+
+# Reference SQL (DuckDB, view ``players``): complete keeper rows and scores.
+GOALKEEPER_SCORES_SQL = """
+SELECT player_id, short_name, club, nationality,
+       (gk_diving + gk_handling + gk_kicking + gk_positioning + gk_reflexes) / 5.0 AS gk_score,
+       (overall + potential) / 2.0 AS overall_potential
+FROM players
+WHERE short_name IS NOT NULL AND age IS NOT NULL AND nationality IS NOT NULL
+  AND overall IS NOT NULL AND potential IS NOT NULL AND club IS NOT NULL
+  AND value_eur IS NOT NULL AND wage_eur IS NOT NULL AND international_reputation IS NOT NULL
+  AND gk_diving IS NOT NULL AND gk_handling IS NOT NULL AND gk_kicking IS NOT NULL
+  AND gk_positioning IS NOT NULL AND gk_reflexes IS NOT NULL
+"""

@@ -71,3 +71,54 @@ def tennis_outcome_classification(spark: SparkSession, folder: str,
         scored = part if scored is None else scored.unionByName(part)
     scored = stage(scored, "tennis_scored", spark)
     return metrics.classification_summary(scored, by=["model"])
+
+
+# Reference SQL (DuckDB, view ``tennis_matches``): winner and loser rows with
+# frequency-coded surface (over matches) and entry (over all rows).
+TENNIS_PLAYER_ROWS_SQL = """
+WITH sides AS (
+  SELECT match_id,
+         COALESCE(CAST(w_ace AS DOUBLE), 0.0) AS "ace",
+         COALESCE(CAST(w_df AS DOUBLE), 0.0) AS "df",
+         COALESCE(CAST(w_svpt AS DOUBLE), 0.0) AS "svpt",
+         COALESCE(CAST(w_1stIn AS DOUBLE), 0.0) AS "1stIn",
+         COALESCE(CAST(w_1stWon AS DOUBLE), 0.0) AS "1stWon",
+         COALESCE(CAST(w_2ndWon AS DOUBLE), 0.0) AS "2ndWon",
+         COALESCE(CAST(w_SvGms AS DOUBLE), 0.0) AS "SvGms",
+         COALESCE(CAST(w_bpSaved AS DOUBLE), 0.0) AS "bpSaved",
+         COALESCE(CAST(w_bpFaced AS DOUBLE), 0.0) AS "bpFaced",
+         COALESCE(CAST(winner_seed AS DOUBLE), 0.0) AS "seed",
+         COALESCE(CAST(winner_age AS DOUBLE), 0.0) AS "age",
+         COALESCE(CAST(winner_rank AS DOUBLE), 0.0) AS "rank",
+         COALESCE(CAST(winner_rank_points AS DOUBLE), 0.0) AS "rank_points",
+         COALESCE(surface, 'null') AS surface, COALESCE(winner_entry, 'null') AS entry, 1 AS label
+  FROM tennis_matches
+  UNION ALL
+  SELECT match_id,
+         COALESCE(CAST(l_ace AS DOUBLE), 0.0) AS "ace",
+         COALESCE(CAST(l_df AS DOUBLE), 0.0) AS "df",
+         COALESCE(CAST(l_svpt AS DOUBLE), 0.0) AS "svpt",
+         COALESCE(CAST(l_1stIn AS DOUBLE), 0.0) AS "1stIn",
+         COALESCE(CAST(l_1stWon AS DOUBLE), 0.0) AS "1stWon",
+         COALESCE(CAST(l_2ndWon AS DOUBLE), 0.0) AS "2ndWon",
+         COALESCE(CAST(l_SvGms AS DOUBLE), 0.0) AS "SvGms",
+         COALESCE(CAST(l_bpSaved AS DOUBLE), 0.0) AS "bpSaved",
+         COALESCE(CAST(l_bpFaced AS DOUBLE), 0.0) AS "bpFaced",
+         COALESCE(CAST(loser_seed AS DOUBLE), 0.0) AS "seed",
+         COALESCE(CAST(loser_age AS DOUBLE), 0.0) AS "age",
+         COALESCE(CAST(loser_rank AS DOUBLE), 0.0) AS "rank",
+         COALESCE(CAST(loser_rank_points AS DOUBLE), 0.0) AS "rank_points",
+         COALESCE(surface, 'null') AS surface, COALESCE(loser_entry, 'null') AS entry, 0 AS label
+  FROM tennis_matches),
+surface_codes AS (
+  SELECT value, row_number() OVER (ORDER BY n DESC, value) - 1 AS code
+  FROM (SELECT COALESCE(surface, 'null') AS value, count(*) AS n FROM tennis_matches GROUP BY 1)),
+entry_codes AS (
+  SELECT value, row_number() OVER (ORDER BY n DESC, value) - 1 AS code
+  FROM (SELECT entry AS value, count(*) AS n FROM sides GROUP BY 1))
+SELECT match_id, "ace", "df", "svpt", "1stIn", "1stWon", "2ndWon", "SvGms", "bpSaved", "bpFaced", "seed", "age", "rank", "rank_points",
+       CAST(s.code AS DOUBLE) AS surfaceIndex, CAST(e.code AS DOUBLE) AS entryIndex,
+       CAST(label AS INTEGER) AS label
+FROM sides JOIN surface_codes s ON sides.surface = s.value
+JOIN entry_codes e ON sides.entry = e.value
+"""
