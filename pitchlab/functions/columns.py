@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after the start of the line or a comma: either a double-quoted
-# field (a doubled quote inside stands for one quote) or a run of non-commas.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: either a double-quoted field (a doubled quote
+# inside stands for one quote) or a run of non-commas. The line gets a leading
+# comma so that every match is non-empty, even for an empty first field.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _unquote(f: Column) -> Column:
@@ -23,7 +24,7 @@ def csv_fields(line: Column) -> Column:
     removed and doubled quotes inside it are undone. An empty line gives one
     empty field.
     """
-    text = F.regexp_replace(line, r"\r$", "")
+    text = F.concat(F.lit(","), F.regexp_replace(line, r"\r\z", ""))
     return F.transform(F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1), _unquote)
 
 
