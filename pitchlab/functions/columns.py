@@ -51,3 +51,36 @@ def truncated_int(value: Column) -> Column:
     """
     number = value.try_cast("double")
     return F.when(F.abs(number) < 2147483648.0, number.cast("int"))
+
+
+def _sql_literal(value, kind: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {kind})"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"CAST({value} AS {kind})"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS {kind})"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"CAST('{text}' AS {kind})"
+
+
+def literal_rows(spark, rows, schema: str):
+    """A small DataFrame of literal ``rows``, built by one SQL statement.
+
+    ``schema`` is a list of ``name TYPE`` pairs separated by ", ", such as
+    ``"k INT, v STRING"`` (simple types only). Unlike a DataFrame made from a
+    Python list, it is a local relation inside the JVM and needs no Python
+    worker; unlike one built column by column, it costs one call.
+    """
+    fields = [part.strip().rsplit(" ", 1) for part in schema.split(", ")]
+    fields = [(name.strip("`"), kind) for name, kind in fields]
+    names = ", ".join(f"`{n}`" for n, _ in fields)
+    if not rows:
+        cols = ", ".join(f"CAST(NULL AS {k}) AS `{n}`" for n, k in fields)
+        return spark.sql(f"SELECT {cols} WHERE FALSE")
+    values = ", ".join(
+        "(" + ", ".join(_sql_literal(v, k) for v, (_, k) in zip(row, fields)) + ")"
+        for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")

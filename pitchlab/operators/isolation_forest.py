@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchlab.functions.columns import literal_rows
+
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -309,7 +311,7 @@ def save(model: IsolationForestModel, path: str) -> None:
     spark = model.nodes.sparkSession
     model.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
     meta = dict(asdict(model.params), psi=model.psi, threshold=model.threshold)
-    spark.createDataFrame([(json.dumps(meta),)], "value STRING").write.mode(
+    literal_rows(spark, [(json.dumps(meta),)], "value STRING").write.mode(
         "overwrite").text(f"{path}/metadata")
 
 

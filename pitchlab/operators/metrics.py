@@ -14,7 +14,8 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from pitchlab.functions.columns import literal_rows
 
 
 def threshold_curve(scored: DataFrame, score_col: str = "prediction", label_col: str = "label",
@@ -173,8 +174,7 @@ def silhouette(points: DataFrame, feature_cols: Sequence[str], cluster_col: str)
 def silhouette_frame(points: DataFrame, feature_cols: Sequence[str], cluster_col: str) -> DataFrame:
     """:func:`silhouette` as a one-row DataFrame with column ``silhouette``."""
     value = silhouette(points, feature_cols, cluster_col)
-    schema = T.StructType([T.StructField("silhouette", T.DoubleType())])
-    return points.sparkSession.createDataFrame([(value,)], schema)
+    return literal_rows(points.sparkSession, [(value,)], "silhouette DOUBLE")
 
 
 def cluster_sizes(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:

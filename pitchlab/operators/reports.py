@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from pitchlab.functions.columns import literal_rows
 
 
 @dataclass(frozen=True)
@@ -142,11 +143,9 @@ def _catalogue(spark: SparkSession, reports: dict[str, ReportSpec], keys: list[s
         # grouping_id() sets a bit for every column left out of the grouping set.
         gid = (1 << n) - 1 - (1 << (n - 1 - keys.index(spec.key)))
         rows.append((name, gid, *[m in spec.measures for m in MEASURES], spec.order, spec.limit))
-    schema = T.StructType(
-        [T.StructField("report", T.StringType()), T.StructField("gid", T.LongType())]
-        + [T.StructField(f"has_{m}", T.BooleanType()) for m in MEASURES]
-        + [T.StructField("sort_by", T.StringType()), T.StructField("top", T.IntegerType())])
-    return spark.createDataFrame(rows, schema)
+    schema = ", ".join(["report STRING", "gid BIGINT"] + [f"has_{m} BOOLEAN" for m in MEASURES]
+                       + ["sort_by STRING", "top INT"])
+    return literal_rows(spark, rows, schema)
 
 
 def report_suite(players: DataFrame, reports: dict[str, ReportSpec] | None = None) -> DataFrame:
@@ -174,21 +173,21 @@ def report_suite(players: DataFrame, reports: dict[str, ReportSpec] | None = Non
     )
 
     def by_gid(value_of) -> Column:
-        expr = None
+        # One CASE over the grouping id, written as SQL text: a single call
+        # to build however many keys there are.
+        branches = []
         for i, k in enumerate(keys):
-            cond = F.col("gid") == F.lit((1 << n) - 1 - (1 << (n - 1 - i)))
             val = value_of(k)
-            if val is None:
-                continue
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-        return expr if expr is not None else F.lit(None)
+            if val is not None:
+                branches.append(f"WHEN gid = {(1 << n) - 1 - (1 << (n - 1 - i))} THEN {val}")
+        return F.expr(f"CASE {' '.join(branches)} END") if branches else F.lit(None)
 
     numeric = {k for k in keys if types[k] in ("int", "bigint", "smallint", "tinyint")}
     flat = grouped.select(
         "gid",
-        by_gid(lambda k: F.col(k).cast("string")).alias("group_value"),
-        by_gid(lambda k: F.col(k).cast("bigint") if k in numeric else None).alias("key_num"),
-        by_gid(lambda k: None if k in numeric else F.col(k)).alias("key_str"),
+        by_gid(lambda k: f"CAST(`{k}` AS STRING)").alias("group_value"),
+        by_gid(lambda k: f"CAST(`{k}` AS BIGINT)" if k in numeric else None).alias("key_num"),
+        by_gid(lambda k: None if k in numeric else f"`{k}`").alias("key_str"),
         F.col("n"), "avg_wage_eur", "avg_overall", "avg_potential",
     ).withColumn("players", F.when(F.col("group_value").isNull(), F.lit(0)).otherwise(F.col("n")))
 

@@ -7,8 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from pitchlab.functions.columns import literal_rows
 from pitchlab.operators import features as fx
 from pitchlab.operators import metrics, models
 from pitchlab.session import run_dir, stage
@@ -57,13 +57,12 @@ def sweep(points: DataFrame, ks=SWEEP, seed: int = SEED, parallel: int = 4) -> l
         return list(pool.map(one, ks))
 
 
-_SWEEP_SCHEMA = T.StructType([T.StructField("k", T.IntegerType()),
-                              T.StructField("silhouette", T.DoubleType())])
+_SWEEP_SCHEMA = "k INT, silhouette DOUBLE"
 
 
 def cluster_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Silhouette of the k-means clustering for each k from 2 to 10."""
-    return spark.createDataFrame(sweep(_points(spark, folder)), _SWEEP_SCHEMA)
+    return literal_rows(spark, sweep(_points(spark, folder)), _SWEEP_SCHEMA)
 
 
 def goalkeeper_clustering(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -72,7 +71,7 @@ def goalkeeper_clustering(spark: SparkSession, folder: str, out: str | None = No
     ``out``."""
     out = out or run_dir(spark, "goalkeeper_clustering")
     points = _points(spark, folder)
-    spark.createDataFrame(sweep(points), _SWEEP_SCHEMA).write.mode("overwrite").parquet(
+    literal_rows(spark, sweep(points), _SWEEP_SCHEMA).write.mode("overwrite").parquet(
         f"{out}/sweep")
     model = models.kmeans(points, POINT, k=K, seed=SEED)
     assigned_path = f"{out}/assignments"
