@@ -79,6 +79,17 @@ class IsolationForestModel:
     psi: int
     params: ForestParams
     threshold: float | None = None
+    local_nodes: pd.DataFrame | None = None
+
+    def node_frame(self) -> pd.DataFrame:
+        """The node table on the driver; its size is bounded by the parameters."""
+        if self.local_nodes is None:
+            max_nodes = self.params.num_trees * (2 ** (self.params.height_limit + 1) - 1)
+            local = self.nodes.limit(max_nodes + 1).toPandas()
+            if len(local) > max_nodes:
+                raise ValueError("node table is larger than the forest parameters allow")
+            self.local_nodes = local
+        return self.local_nodes
 
     def score(self, df: DataFrame, features_col: str = "features",
               out: str = "outlier_score") -> DataFrame:
@@ -178,13 +189,15 @@ def fit(rows: DataFrame, params: ForestParams = ForestParams(), key: str = "read
         features_col: str = "features") -> IsolationForestModel:
     """Fit a forest on ``rows`` (a key column and a numeric array column).
 
-    The node table is persisted once (it is small) so that scoring and
-    saving read the same trees without growing them again.
+    The trees are grown once and brought to the driver (at most
+    ``num_trees * (2 ** (height + 1) - 1)`` nodes, whatever the data size);
+    scoring and saving use that one copy.
     """
     samples, psi = draw_samples(rows, params, key, features_col)
-    nodes = grow_forest(samples, params).persist()
-    nodes.count()
-    return IsolationForestModel(nodes, psi, params)
+    grown = IsolationForestModel(grow_forest(samples, params), psi, params)
+    local = grown.node_frame()
+    nodes = rows.sparkSession.createDataFrame(local, NODE_SCHEMA)
+    return IsolationForestModel(nodes, psi, params, local_nodes=local)
 
 
 # ------------------------------------------------------------------ scoring
@@ -232,11 +245,14 @@ def score(model: IsolationForestModel, df: DataFrame, features_col: str = "featu
           out: str = "outlier_score") -> DataFrame:
     """Add the outlier score of each row's feature array."""
     spark = df.sparkSession
-    max_nodes = model.params.num_trees * (2 ** (model.params.height_limit + 1) - 1)
-    local = model.nodes.toPandas()
-    if len(local) > max_nodes:
-        raise ValueError("node table is larger than the forest parameters allow")
-    forest = spark.sparkContext.broadcast(_forest_arrays(local, model.params.height_limit))
+    if not df.isStreaming:
+        # Scoring is compute-heavy; spread an input that arrives in fewer
+        # partitions than the cluster has cores (a single small file).
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    forest = spark.sparkContext.broadcast(
+        _forest_arrays(model.node_frame(), model.params.height_limit))
     norm = float(average_path_length(model.psi))
 
     @F.pandas_udf(T.DoubleType())
@@ -253,9 +269,11 @@ def score(model: IsolationForestModel, df: DataFrame, features_col: str = "featu
 # ------------------------------------------------------------------ threshold
 
 
-def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1024,
-                 direct: int = 4096) -> float:
-    """The value at 1-based position ``k`` of ``col`` in ascending order, exactly.
+def kth_smallest(df: DataFrame, col: str, k: int | None = None, fraction: float | None = None,
+                 buckets: int = 1024, direct: int = 4096) -> tuple[float, int]:
+    """The value at 1-based position ``k`` of ``col`` in ascending order,
+    exactly, and the number of non-null values. With ``fraction`` instead of
+    ``k``, the position is ``ceil(fraction * n)``.
 
     Narrows the range by equal-width bucket counts (one small grouped
     aggregate per round) until few distinct values remain, then reads their
@@ -264,18 +282,23 @@ def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1024,
     """
     part = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
     skipped = 0
+    total = None
     for _ in range(80):
         stats = part.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
                          F.max("v").alias("hi"),
                          F.approx_count_distinct("v").alias("d")).first()
-        if stats["n"] == 0:
+        if total is None:
+            total = stats["n"]
+            if k is None:
+                k = max(1, math.ceil(fraction * total - 1e-9))
+        if stats["n"] == 0 or k > total:
             raise ValueError("position is beyond the rows")
         if stats["d"] <= direct or stats["lo"] == stats["hi"]:
             seen = skipped
             for row in part.groupBy("v").count().orderBy("v").toLocalIterator():
                 seen += row["count"]
                 if seen >= k:
-                    return float(row["v"])
+                    return float(row["v"]), total
             raise ValueError("position is beyond the rows")
         lo, hi = float(stats["lo"]), float(stats["hi"])
         width = (hi - lo) / buckets
@@ -296,10 +319,8 @@ def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 1024,
 def fix_threshold(scored: DataFrame, contamination: float = 0.1,
                   col: str = "outlier_score") -> tuple[float, int]:
     """The score at 1-based position ``ceil((1 - contamination) * n)`` in
-    ascending order, with ``n``: scores at or above it flag the outliers."""
-    n = scored.count()
-    k = max(1, math.ceil((1.0 - contamination) * n - 1e-9))
-    return kth_smallest(scored, col, k), n
+    ascending order, and ``n``: scores at or above it flag the outliers."""
+    return kth_smallest(scored, col, fraction=1.0 - contamination)
 
 
 # ------------------------------------------------------------------ storage

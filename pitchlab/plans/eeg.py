@@ -23,8 +23,9 @@ def sensor_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = fx.hash_split(sensor_feature_rows(spark, folder), "reading_id", TRAIN_SEED, TRAIN_SHARE)
-    return stage(rows, "eeg_rows", spark)
+    # Not staged: re-reading the pruned Parquet columns is cheaper than
+    # writing a copy of every reading.
+    return fx.hash_split(sensor_feature_rows(spark, folder), "reading_id", TRAIN_SEED, TRAIN_SHARE)
 
 
 def _fit(rows: DataFrame) -> iforest.IsolationForestModel:
@@ -32,7 +33,10 @@ def _fit(rows: DataFrame) -> iforest.IsolationForestModel:
 
 
 def _scored_with_threshold(rows: DataFrame, model: iforest.IsolationForestModel):
-    scored = stage(model.score(rows), "eeg_scores")
+    # The threshold search reads the scores several times, so the scores
+    # (not the features) are written once.
+    scored = stage(model.score(rows).select("reading_id", "in_training", "outlier_score"),
+                   "eeg_scores")
     threshold, n = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
     model.threshold = threshold
     return scored, n

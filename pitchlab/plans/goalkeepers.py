@@ -42,16 +42,17 @@ def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
     return models.kmeans_centers(spark, models.kmeans(points, POINT, k=K, seed=SEED), POINT)
 
 
-def sweep(points: DataFrame, ks=SWEEP, seed: int = SEED, parallel: int = 4) -> list[tuple[int, float]]:
+def sweep(points: DataFrame, ks=SWEEP, seed: int = SEED, parallel: int = 8):
     """Fit k-means for each k and measure the silhouette of its assignment.
 
-    The fits are independent Spark jobs, submitted from a few threads so the
-    cluster runs several at once instead of idling between small jobs.
+    Returns ``(k, silhouette, model)`` per k. The fits are independent Spark
+    jobs, submitted from several threads so the cluster runs them at once
+    instead of idling between the many small jobs each fit makes.
     """
-    def one(k: int) -> tuple[int, float]:
+    def one(k: int):
         model = models.kmeans(points, POINT, k=k, seed=seed)
         assigned = models.kmeans_assign(model, points, POINT)
-        return k, metrics.silhouette(assigned, POINT, "cluster")
+        return k, metrics.silhouette(assigned, POINT, "cluster"), model
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         return list(pool.map(one, ks))
@@ -62,7 +63,8 @@ _SWEEP_SCHEMA = "k INT, silhouette DOUBLE"
 
 def cluster_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Silhouette of the k-means clustering for each k from 2 to 10."""
-    return literal_rows(spark, sweep(_points(spark, folder)), _SWEEP_SCHEMA)
+    return literal_rows(spark, [(k, v) for k, v, _ in sweep(_points(spark, folder))],
+                        _SWEEP_SCHEMA)
 
 
 def goalkeeper_clustering(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -71,9 +73,11 @@ def goalkeeper_clustering(spark: SparkSession, folder: str, out: str | None = No
     ``out``."""
     out = out or run_dir(spark, "goalkeeper_clustering")
     points = _points(spark, folder)
-    literal_rows(spark, sweep(points), _SWEEP_SCHEMA).write.mode("overwrite").parquet(
-        f"{out}/sweep")
-    model = models.kmeans(points, POINT, k=K, seed=SEED)
+    swept = sweep(points)
+    literal_rows(spark, [(k, v) for k, v, _ in swept], _SWEEP_SCHEMA).write.mode(
+        "overwrite").parquet(f"{out}/sweep")
+    # The sweep's own k = 5 fit is the final model (same points, k and seed).
+    model = next(m for k, _, m in swept if k == K)
     assigned_path = f"{out}/assignments"
     models.kmeans_assign(model, points, POINT).write.mode("overwrite").parquet(assigned_path)
     sizes = metrics.cluster_sizes(spark.read.parquet(assigned_path)).withColumnRenamed(

@@ -62,9 +62,12 @@ def tennis_outcome_classification(spark: SparkSession, folder: str,
     header CSV of label and prediction under ``out/logistic_predictions``."""
     out = out or run_dir(spark, "tennis_outcome")
     rows = _prepared(spark, folder)
+    fitted = models.fit_all({kind: models.classifier(kind, MODEL_SEED) for kind in CLASSIFIERS},
+                            rows.where(F.col("in_training")), fx.TENNIS_FEATURES)
+    test = rows.where(~F.col("in_training"))
     scored = None
     for kind in CLASSIFIERS:
-        part = _fit_and_score(rows, kind)
+        part = models.score(fitted[kind], test, ["match_id", "label"])
         if kind == "logistic":
             write_predictions_csv(part, f"{out}/logistic_predictions", single_file=True)
         part = part.withColumn("model", F.lit(kind))

@@ -112,7 +112,8 @@ def test_threshold_is_exact_quantile(spark):
     df = spark.createDataFrame([(v,) for v in values], "outlier_score DOUBLE")
     ordered = sorted(values)
     for k in (1, 17, 1500, len(values)):
-        assert iforest.kth_smallest(df, "outlier_score", k, buckets=16, direct=8) == ordered[k - 1]
+        assert iforest.kth_smallest(df, "outlier_score", k, buckets=16, direct=8) == (
+            ordered[k - 1], len(values))
     threshold, n = iforest.fix_threshold(df, 0.1)
     assert n == len(values)
     assert threshold == ordered[math.ceil(0.9 * n) - 1]
