@@ -37,8 +37,8 @@ def threshold_curve(scored: DataFrame, score_col: str = "prediction", label_col:
         *by, "threshold",
         F.sum("n_pos").over(running).alias("tp"), F.sum("n_neg").over(running).alias("fp"),
         F.sum("n_pos").over(whole).alias("pos"), F.sum("n_neg").over(whole).alias("neg"))
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    recall = F.col("tp") / F.col("pos")
+    precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = F.try_divide(F.col("tp"), F.col("pos"))
     return curve.select(
         *by, "threshold", precision.alias("precision"), recall.alias("recall"),
         F.when(precision + recall == 0, F.lit(0.0))
@@ -73,8 +73,8 @@ def area_under_roc(scored: DataFrame, score_col: str = "prediction", label_col:
     curve = threshold_curve(scored, score_col, label_col, by)
     order = Window.partitionBy(*by).orderBy(F.desc("threshold"))
     steps = curve.select(*by, F.row_number().over(order).alias("step"),
-                         (F.col("fp") / F.col("neg")).alias("fpr"),
-                         (F.col("tp") / F.col("pos")).alias("tpr"))
+                         F.try_divide(F.col("fp"), F.col("neg")).alias("fpr"),
+                         F.try_divide(F.col("tp"), F.col("pos")).alias("tpr"))
     ends = steps.groupBy(*by).agg(F.max("step").alias("last"))
     first = ends.select(*by, F.lit(0).alias("step"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     last = ends.select(*by, (F.col("last") + 1).alias("step"), F.lit(1.0).alias("fpr"),
@@ -121,7 +121,8 @@ def regression_metrics(scored: DataFrame, prediction_col: str = "prediction",
     """R-squared, mean absolute error and root mean squared error, one pass.
 
     R-squared is 1 minus the squared error over the label's total sum of
-    squares (population variance times the row count).
+    squares (population variance times the row count); it is null when the
+    label does not vary, and every metric is null without rows.
     """
     err = F.col(prediction_col).cast("double") - F.col(label_col).cast("double")
     agg = scored.groupBy(*by).agg(
@@ -129,9 +130,9 @@ def regression_metrics(scored: DataFrame, prediction_col: str = "prediction",
         F.sum(err * err).alias("sse"), F.var_pop(F.col(label_col).cast("double")).alias("var"))
     return agg.select(
         *by,
-        (1.0 - F.col("sse") / (F.col("var") * F.col("n"))).alias("r2"),
-        (F.col("sae") / F.col("n")).alias("mae"),
-        F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
+        (1.0 - F.try_divide(F.col("sse"), F.col("var") * F.col("n"))).alias("r2"),
+        F.try_divide(F.col("sae"), F.col("n")).alias("mae"),
+        F.sqrt(F.try_divide(F.col("sse"), F.col("n"))).alias("rmse"))
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
