@@ -104,7 +104,7 @@ def _side(prefix_stat: str, prefix_player: str, label: int) -> Column:
     return F.struct(*fields)
 
 
-def tennis_player_rows(matches: DataFrame) -> DataFrame:
+def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> DataFrame:
     """Two rows per match: the winner's (label 1) and the loser's (label 0).
 
     Both share 15 feature names: nine serve statistics, seed, age, rank, rank
@@ -112,14 +112,28 @@ def tennis_player_rows(matches: DataFrame) -> DataFrame:
     Surfaces are coded by their count over matches; entries are coded once
     over all produced rows, so one code means one entry on both sides and the
     code cannot give away the label. Null category values code as ``"null"``.
+    ``per_side_index=True`` codes winner and loser entries separately, by
+    each side's own counts, so one code can mean two entries.
     """
     sides = matches.select(F.inline(F.array(_side("w", "winner", 1), _side("l", "loser", 0))))
     surface_codes = frequency_codes(matches.select("surface"), ["surface"], NULL_TOKEN_TENNIS)
-    entry_codes = frequency_codes(sides.select("entry"), ["entry"], NULL_TOKEN_TENNIS)
     coded = apply_codes(sides, surface_codes, ["surface"], NULL_TOKEN_TENNIS,
                         names={"surface": "surfaceIndex"})
-    coded = apply_codes(coded, entry_codes, ["entry"], NULL_TOKEN_TENNIS,
-                        names={"entry": "entryIndex"})
+    if per_side_index:
+        codes = (frequency_codes(matches.select(F.col("winner_entry").alias("w")), ["w"],
+                                 NULL_TOKEN_TENNIS)
+                 .unionByName(frequency_codes(matches.select(F.col("loser_entry").alias("l")),
+                                              ["l"], NULL_TOKEN_TENNIS)))
+        side = F.when(F.col("label") == 1, F.lit("w")).otherwise(F.lit("l"))
+        key = F.coalesce(F.col("entry"), F.lit(NULL_TOKEN_TENNIS))
+        coded = coded.join(
+            codes.select(F.col("column_name").alias("__side"), F.col("value").alias("__v"),
+                         F.col("code").cast("double").alias("entryIndex")),
+            (side == F.col("__side")) & (key == F.col("__v")), "left")
+    else:
+        entry_codes = frequency_codes(sides.select("entry"), ["entry"], NULL_TOKEN_TENNIS)
+        coded = apply_codes(coded, entry_codes, ["entry"], NULL_TOKEN_TENNIS,
+                            names={"entry": "entryIndex"})
     filled = fill_numeric(coded, SERVE_STATS + PLAYER_STATS, 0.0)
     return filled.select(*TENNIS_ROW_COLUMNS)
 

@@ -71,6 +71,30 @@ def pass_triplets(vertices: DataFrame, edges: DataFrame, by: Sequence[str] = ())
                     "dst_id", F.coalesce("dst_name", F.lit("")).alias("dst_name"), "label"))
 
 
+def pass_player_names(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (passer id, name) pairs; two spellings give two rows."""
+    return passes.select(*by, F.col("player_id").alias("id"),
+                         F.col("player_name").alias("name")).distinct()
+
+
+def pass_out_degree(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Passes made per player, from the edge table."""
+    return edges.groupBy(*by, F.col("src_id").alias("id")).agg(F.count(F.lit(1)).alias("passes"))
+
+
+def pass_mean_position(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Integer mean start position per passer: the sum of truncated
+    coordinates integer-divided by their count (null without coordinates)."""
+    x = F.col("x").try_cast("bigint")
+    y = F.col("y").try_cast("bigint")
+    agg = (passes.where(F.col("player_id").isNotNull())
+           .groupBy(*by, F.col("player_id").alias("id"))
+           .agg(F.sum(x).alias("sx"), F.count(x).alias("nx"),
+                F.sum(y).alias("sy"), F.count(y).alias("ny")))
+    return agg.select(*by, "id", F.expr("CASE WHEN nx > 0 THEN sx div nx END").alias("x"),
+                      F.expr("CASE WHEN ny > 0 THEN sy div ny END").alias("y"))
+
+
 def pass_network_nodes(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Network nodes: every passer's name, mean start position and passes made.
 

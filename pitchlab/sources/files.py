@@ -44,6 +44,16 @@ def read_text_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def sql_over_players(players: DataFrame, sql: str, view: str = "fifa") -> DataFrame:
+    """Answer SQL text over the player table, registered under ``view``.
+
+    The view is a temporary view of the session, so the query is planned by
+    Catalyst like any DataFrame code (pruning, pushdown, partial aggregation).
+    """
+    players.createOrReplaceTempView(view)
+    return players.sparkSession.sql(sql)
+
+
 def write_predictions_csv(scored: DataFrame, path: str, single_file: bool = False,
                           cols: tuple[str, ...] = ("label", "prediction")) -> None:
     """Write ``label, prediction`` as header CSV, overwriting ``path``.

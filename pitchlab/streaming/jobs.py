@@ -35,6 +35,23 @@ def run_to_parquet(stream: DataFrame, out: str, checkpoint: str, name: str | Non
     writer.start().awaitTermination()
 
 
+def start_sink(stream: DataFrame, checkpoint: str, sink: str = "parquet", path: str | None = None,
+               processing_time: str | None = "60 seconds", output_mode: str = "append"):
+    """Start a stream into ``sink`` (``parquet``, ``console`` or another
+    format) with a checkpoint; every ``processing_time`` a micro-batch runs,
+    or, with ``processing_time=None``, all available input is processed and
+    the query stops. Returns the running ``StreamingQuery``."""
+    writer = (stream.writeStream.format(sink).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
+    if path:
+        writer = writer.option("path", path)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Run a streaming aggregation in update mode, keeping each batch's
     changed rows in its own ``batch_id`` partition.

@@ -96,3 +96,30 @@ def test_goalkeeper_scores_are_exact(spark):
     got = fx.goalkeeper_scores(df).first()
     assert got.gk_score == 66.6 and got.overall_potential == 71.5
     assert fx.goalkeeper_scores(df.withColumn("club", F.lit(None).cast("string"))).count() == 0
+
+
+def test_per_side_entry_codes(spark):
+    # Made-up matches: winners mostly "Q", losers mostly "WC".
+    data = [(i, "Hard", "Q" if i < 3 else None, "WC" if i < 4 else "Q") for i in range(5)]
+    matches = spark.createDataFrame(data, "match_id BIGINT, surface STRING, winner_entry STRING, "
+                                          "loser_entry STRING")
+    for c in ("w", "l"):
+        for s in fx.SERVE_STATS:
+            matches = matches.withColumn(f"{c}_{s}", F.lit(1))
+    for c in ("winner", "loser"):
+        for s in fx.PLAYER_STATS:
+            matches = matches.withColumn(f"{c}_{s}", F.lit(1.0))
+    shared = {(r.label, r.entryIndex) for r in fx.tennis_player_rows(matches).collect()}
+    apart = fx.tennis_player_rows(matches, per_side_index=True).collect()
+    winners = {r.entryIndex for r in apart if r.label == 1}
+    losers = {r.entryIndex for r in apart if r.label == 0}
+    assert winners == {0.0, 1.0} and losers == {0.0, 1.0}
+    assert len({code for _, code in shared}) == 3
+
+
+def test_sql_over_players(spark, odd_dir):
+    from pitchlab.sources.files import sql_over_players
+    players = tables.players(spark, odd_dir)
+    got = sql_over_players(players, "SELECT preferred_foot, count(preferred_foot) AS n "
+                                    "FROM fifa GROUP BY preferred_foot").collect()
+    assert sum(r.n for r in got) == players.where("preferred_foot IS NOT NULL").count()

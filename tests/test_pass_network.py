@@ -172,3 +172,19 @@ def test_event_log_load_writes_both_tables(spark, odd_dir, scratch):
     quarantined = spark.read.parquet(out).where(F.col("outcome") == "quarantined").count()
     assert parsed.count() + quarantined == total
     assert parsed.columns == el.EVENT_LOG_COLUMNS
+
+
+def test_small_pass_operators(spark):
+    data = [(1, "Pass", 217, 1, "Ana", 10.0, 20.0, 2, "Bo", 1.0, 1.0),
+            (1, "Pass", 217, 1, "Anà", 13.0, None, 2, "Bo", 1.0, 1.0),
+            (1, "Pass", 217, 2, "Bo", None, None, 1, "Ana", 1.0, 1.0)]
+    passes = pn.kept_passes(_events(spark, data))
+    names = sorted(tuple(r) for r in pn.pass_player_names(passes).collect())
+    assert names == [(1, "Ana"), (1, "Anà"), (2, "Bo")]
+    degree = sorted(tuple(r) for r in pn.pass_out_degree(pn.pass_edges(passes)).collect())
+    assert degree == [(1, 2), (2, 1)]
+    means = {r.id: (r.x, r.y) for r in pn.pass_mean_position(passes).collect()}
+    assert means == {1: (11, 20), 2: (None, None)}
+    triplets = pn.pass_triplets(pn.pass_vertices(passes), pn.pass_edges(passes)).collect()
+    assert sorted((r.src_name, r.dst_name) for r in triplets) == [
+        ("Ana", "Bo"), ("Ana", "Bo"), ("Bo", "Ana")]

@@ -101,3 +101,12 @@ def test_alerts_survive_restart(spark, mid_dir, scratch):
     assert first > 0
     assert rows(streamed.collect()) == rows(batch.collect())
     assert streamed.groupBy("window_start", "token").count().where("count > 1").count() == 0
+
+
+def test_sink_with_trigger(spark, odd_dir, scratch):
+    from pitchlab.streaming.jobs import start_sink
+    tokens = msg.message_tokens(message_stream(spark, odd_dir))
+    query = start_sink(tokens, f"{scratch}/cp", "parquet", f"{scratch}/out", processing_time=None)
+    query.awaitTermination(120)
+    assert spark.read.parquet(f"{scratch}/out").count() == msg.message_tokens(
+        tables.eeg_messages(spark, odd_dir)).count()
