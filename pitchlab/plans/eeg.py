@@ -95,6 +95,21 @@ def build_and_save(spark: SparkSession, folder: str, path: str):
     return scored, model
 
 
+def eeg_recording_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording: complete readings, flagged readings and the flagged
+    share, under the forest and threshold of the model build; recordings
+    with many artefacts stand out."""
+    rows = fx.hash_split(
+        fx.sensor_features(tables.eeg_readings(spark, folder), keep=("reading_id", "source_file")),
+        "reading_id", TRAIN_SEED, TRAIN_SHARE)
+    model = _fit(rows)
+    _scored_with_threshold(rows.drop("source_file"), model)
+    flagged = (F.col("outlier_score") >= F.lit(model.threshold)).cast("bigint")
+    return (model.score(rows).groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum(flagged).alias("flagged"))
+            .withColumn("flagged_share", F.col("flagged") / F.col("readings")))
+
+
 def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Train the forest, fix the 10% contamination threshold, save the model
     and score every complete reading."""

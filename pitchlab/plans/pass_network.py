@@ -65,6 +65,20 @@ def match_pass_network_links(spark: SparkSession, folder: str) -> DataFrame:
     return pn.pass_network_links(_all_passes(spark, folder), by=MATCH_TEAM)
 
 
+def match_pass_node_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot-ready nodes of every team's network in every match."""
+    nodes = pn.pass_network_nodes(_all_passes(spark, folder), by=MATCH_TEAM)
+    return pn.pass_node_layout(nodes, by=MATCH_TEAM)
+
+
+def match_pass_link_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot-ready links of every team's network in every match; the nodes
+    and links come from one scan of the kept passes."""
+    passes = _all_passes(spark, folder)
+    return pn.pass_link_layout(pn.pass_network_nodes(passes, by=MATCH_TEAM),
+                               pn.pass_network_links(passes, by=MATCH_TEAM), by=MATCH_TEAM)
+
+
 def _read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*columns)
 
@@ -177,3 +191,25 @@ WITH kept AS ({_KEPT_ALL})
 SELECT match_id, team_id, player_id AS src_id, recipient_id AS dst_id, count(*) AS passes
 FROM kept WHERE player_id IS NOT NULL GROUP BY match_id, team_id, player_id, recipient_id
 """
+
+# Reference SQL: plot-ready nodes of every (match, team) network.
+MATCH_PASS_NODE_LAYOUT_SQL = f"""
+WITH nodes AS ({MATCH_PASS_NETWORK_NODES_SQL})
+SELECT match_id, team_id, id,
+       string_split(rtrim(name), ' ')[-1] AS label,
+       10 * x AS cx, 10 * y AS cy, passes // 5 AS radius, (2 * passes) // 5 AS diameter,
+       10 * x - passes // 5 AS box_x, 10 * y - passes // 5 AS box_y,
+       10 * x + passes // 5 AS label_x, 10 * y AS label_y
+FROM nodes
+"""
+
+# Reference SQL: plot-ready links of every (match, team) network.
+MATCH_PASS_LINK_LAYOUT_SQL = f"""
+WITH nodes AS ({MATCH_PASS_NETWORK_NODES_SQL}), links AS ({MATCH_PASS_NETWORK_LINKS_SQL})
+SELECT l.match_id, l.team_id, l.src_id, l.dst_id, l.passes,
+       10 * a.x AS x1, 10 * a.y AS y1, 10 * b.x AS x2, 10 * b.y AS y2,
+       least(255, 20 * l.passes) AS alpha
+FROM links l
+LEFT JOIN nodes a ON a.match_id = l.match_id AND a.team_id = l.team_id AND a.id = l.src_id
+LEFT JOIN nodes b ON b.match_id = l.match_id AND b.team_id = l.team_id AND b.id = l.dst_id
+"""

@@ -188,3 +188,11 @@ def test_small_pass_operators(spark):
     triplets = pn.pass_triplets(pn.pass_vertices(passes), pn.pass_edges(passes)).collect()
     assert sorted((r.src_name, r.dst_name) for r in triplets) == [
         ("Ana", "Bo"), ("Ana", "Bo"), ("Bo", "Ana")]
+
+
+@pytest.mark.parametrize("name", ["match_pass_node_layout", "match_pass_link_layout"])
+def test_match_layouts_match_sql(spark, odd_dir, mid_dir, name):
+    for folder in (odd_dir, mid_dir):
+        got = getattr(jobs, name)(spark, folder).collect()
+        expected = duck(folder).execute(getattr(jobs, name.upper() + "_SQL")).fetchall()
+        assert rows(got) == rows(expected)
