@@ -2,13 +2,13 @@
 
 Training is split into Spark steps:
 
-1. **Sampling.** Each tree takes the ``psi`` rows with the smallest seeded hash
-   ``u(seed, tree, key)``. Rows are first thinned by ``u < p`` with ``p`` a
-   little above ``psi / n``, which keeps about ``trees * psi`` candidates in
-   total; the bottom ``psi`` per tree among the candidates is exactly the
-   bottom ``psi`` among all rows whenever a tree has at least ``psi``
-   candidates, and ``p`` is raised until every tree has. The sample depends
-   only on keys, values and the seed, never on partitioning.
+1. **Sampling.** One seeded hash per row draws a pool of about
+   ``2 * trees * psi`` rows, written once; each tree then takes the ``psi``
+   pool rows with the smallest seeded hash ``u(seed, tree, key)``, found
+   exactly after thinning to about ``trees * psi`` candidates. Each tree's
+   sample is a uniform draw without replacement from all rows, the data is
+   hashed once per row (not once per tree), and nothing depends on
+   partitioning.
 2. **Growing.** ``groupBy(tree_id).applyInPandas`` grows each tree with NumPy
    from a generator seeded by ``(seed, tree_id)``. A tree has at most
    ``2 ** (max_depth + 1) - 1`` nodes, so the model is bounded by its
@@ -105,30 +105,61 @@ def _uniform(seed: int, tree: Column, key: Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
+POOL_FACTOR = 2.0
+POOL_SALT = -1
+
+
 def draw_samples(rows: DataFrame, params: ForestParams, key: str,
-                 features_col: str = "features") -> tuple[DataFrame, int]:
+                 features_col: str = "features", pool_dir: str | None = None
+                 ) -> tuple[DataFrame, int]:
     """Each tree's sample of ``psi = min(max_samples, n)`` rows, drawn without
-    replacement. Returns ``(tree_id, u, key, features)`` rows and ``psi``."""
+    replacement. Returns ``(tree_id, u, key, features)`` rows and ``psi``.
+
+    One seeded hash per row picks a pool of about ``POOL_FACTOR * trees * psi``
+    rows (all rows when there are fewer), written once to ``pool_dir`` (a new
+    folder under the shared checkpoint folder by default). Within the pool
+    each tree takes the ``psi`` rows with the smallest hash ``u(seed, tree,
+    key)``; candidates are first thinned by ``u < q`` with ``q`` a little above
+    ``psi / pool``, and ``q`` is raised until every tree has ``psi``
+    candidates, so the result is exactly the bottom ``psi``. Every step
+    depends on keys, values and the seed only, never on partitioning.
+    """
+    from pitchlab.session import run_dir
+
+    spark = rows.sparkSession
     n = rows.count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(params.max_samples, n)
     trees = params.num_trees
-    fraction = min(1.0, (psi + 6.0 * math.sqrt(psi) + 16.0) / n)
+    share = min(1.0, POOL_FACTOR * trees * psi / n)
+    picked = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
+    if share < 1.0:
+        picked = picked.where(_uniform(params.seed, F.lit(POOL_SALT), F.col("key")) < share)
+    pool_dir = pool_dir or run_dir(spark, "forest_pool")
+    picked.write.mode("overwrite").parquet(pool_dir)
+    pool = spark.read.parquet(pool_dir)
+    size = pool.count()
+    if size < psi:
+        # A pool short of psi rows (possible only by chance) falls back to all rows.
+        pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
+        size = n
+    fraction = min(1.0, (psi + 6.0 * math.sqrt(psi) + 16.0) / size)
     ids = F.sequence(F.lit(0), F.lit(trees - 1))
     while True:
-        picked = rows.select(
-            F.col(key).alias("key"), F.col(features_col).alias("features"),
-            F.explode(F.filter(ids, lambda t: _uniform(params.seed, t, F.col(key)) < fraction))
+        candidates = pool.select(
+            "key", "features",
+            F.explode(F.filter(ids, lambda t: _uniform(params.seed, t, F.col("key")) < fraction))
             .alias("tree_id"))
         if fraction < 1.0:
-            counts = picked.groupBy("tree_id").count().collect()
+            counts = candidates.groupBy("tree_id").count().collect()
             if len(counts) < trees or min(r["count"] for r in counts) < psi:
                 fraction = min(1.0, fraction * 2.0)
                 continue
-        picked = picked.withColumn("u", _uniform(params.seed, F.col("tree_id"), F.col("key")))
+        candidates = candidates.withColumn(
+            "u", _uniform(params.seed, F.col("tree_id"), F.col("key")))
         rank = F.row_number().over(Window.partitionBy("tree_id").orderBy("u", "key"))
-        sample = picked.withColumn("rank", rank).where(F.col("rank") <= psi).select(
+        sample = candidates.withColumn("rank", rank).where(F.col("rank") <= psi).select(
             F.col("tree_id").cast("int"), "u", "key", "features")
         return sample, psi
 

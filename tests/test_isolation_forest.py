@@ -132,3 +132,20 @@ def test_save_load_roundtrip(spark, blobs, scratch):
     assert loaded.threshold == 0.55 and loaded.psi == model.psi and loaded.params == model.params
     both = loaded.score(model.score(rows, out="a"), out="b")
     assert both.where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_pooled_samples_are_exact_and_stable(spark, scratch):
+    rows = spark.range(20000).select(F.col("id").alias("reading_id"),
+                                     F.array((F.col("id") % 97).cast("double"),
+                                             (F.col("id") % 13).cast("double")).alias("features"))
+    params = iforest.ForestParams(num_trees=5, max_samples=50, seed=4)
+    a, psi = iforest.draw_samples(rows, params, "reading_id", pool_dir=f"{scratch}/a")
+    b, _ = iforest.draw_samples(rows.repartition(7), params, "reading_id", pool_dir=f"{scratch}/b")
+    got_a = a.select("tree_id", "key").collect()
+    assert psi == 50 and len(got_a) == 5 * 50
+    per_tree = {}
+    for r in got_a:
+        per_tree.setdefault(r.tree_id, set()).add(r.key)
+    assert all(len(keys) == 50 for keys in per_tree.values())
+    assert sorted(map(tuple, got_a)) == sorted(map(tuple, b.select("tree_id", "key").collect()))
+    assert len(set().union(*per_tree.values())) > 50
