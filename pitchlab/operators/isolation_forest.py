@@ -116,8 +116,9 @@ def draw_samples(rows: DataFrame, params: ForestParams, key: str,
     replacement. Returns ``(tree_id, u, key, features)`` rows and ``psi``.
 
     One seeded hash per row picks a pool of about ``POOL_FACTOR * trees * psi``
-    rows (all rows when there are fewer), written once to ``pool_dir`` (a new
-    folder under the shared checkpoint folder by default). Within the pool
+    rows, written once to ``pool_dir`` (a new folder under the shared
+    checkpoint folder by default); when that is not fewer than all rows, the
+    rows themselves are the pool. Within the pool
     each tree takes the ``psi`` rows with the smallest hash ``u(seed, tree,
     key)``; candidates are first thinned by ``u < q`` with ``q`` a little above
     ``psi / pool``, and ``q`` is raised until every tree has ``psi``
@@ -133,13 +134,14 @@ def draw_samples(rows: DataFrame, params: ForestParams, key: str,
     psi = min(params.max_samples, n)
     trees = params.num_trees
     share = min(1.0, POOL_FACTOR * trees * psi / n)
-    picked = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
+    pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
+    size = n
     if share < 1.0:
-        picked = picked.where(_uniform(params.seed, F.lit(POOL_SALT), F.col("key")) < share)
-    pool_dir = pool_dir or run_dir(spark, "forest_pool")
-    picked.write.mode("overwrite").parquet(pool_dir)
-    pool = spark.read.parquet(pool_dir)
-    size = pool.count()
+        picked = pool.where(_uniform(params.seed, F.lit(POOL_SALT), F.col("key")) < share)
+        pool_dir = pool_dir or run_dir(spark, "forest_pool")
+        picked.write.mode("overwrite").parquet(pool_dir)
+        pool = spark.read.parquet(pool_dir)
+        size = pool.count()
     if size < psi:
         # A pool short of psi rows (possible only by chance) falls back to all rows.
         pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
