@@ -31,10 +31,11 @@ def cast_numeric(df: DataFrame, cols: Sequence[str], to: str = "double") -> Data
     targets instead of null.
     """
     wanted = set(cols)
+    types = dict(df.dtypes)
 
     def cast(c: str) -> Column:
         col = F.col(f"`{c}`")
-        if dict(df.dtypes)[c] == "string":
+        if types[c] == "string":
             col = col.try_cast("double")
         return col.try_cast(to).alias(c)
 

@@ -26,7 +26,6 @@ Placement operators (:func:`rebalance`, :func:`by_key`,
 
 from __future__ import annotations
 
-import math
 import os
 import shutil
 import subprocess

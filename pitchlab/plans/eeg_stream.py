@@ -61,12 +61,16 @@ def alerts(messages: DataFrame, model: iforest.IsolationForestModel,
         "window_start", "token", "outlier_score", F.lit(1.0).alias("predicted_label"))
 
 
-def eeg_stream_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build and save the EEG model, load it, and stream alerts from the
-    headset messages into a checkpointed Parquet table."""
+def eeg_stream_alerts(spark: SparkSession, folder: str, out: str | None = None,
+                      model_path: str | None = None) -> DataFrame:
+    """Stream alerts from the headset messages into a checkpointed Parquet
+    table, scored by a saved model: the one at ``model_path``, or else one
+    built from the readings and saved under ``out/model`` first."""
     out = out or run_dir(spark, "eeg_stream_alerts")
-    eeg.build_and_save(spark, folder, f"{out}/model")
-    model = iforest.load(spark, f"{out}/model")
+    if model_path is None:
+        model_path = f"{out}/model"
+        eeg.build_and_save(spark, folder, model_path)
+    model = iforest.load(spark, model_path)
     run_to_parquet(alerts(message_stream(spark, folder), model), f"{out}/alerts",
                    f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/alerts")

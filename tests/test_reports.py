@@ -1,7 +1,6 @@
 """Grouped player reports: worked cases, order rules, the suite, and SQL."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import duck, rows
 from pitchlab.operators.reports import REPORTS, grouped_report, report_suite, run_report

@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from pitchlab.sources import files
 from pitchlab.sources.tables import EEG_CHANNELS
 
