@@ -14,6 +14,8 @@ def build_session(master: str | None = None, app_name: str = "pitchlab",
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time, and skew-join splitting handles hot keys such as one busy team.
+    Streaming state lives in RocksDB, so de-duplication state can outgrow
+    executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "pitchlab",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
