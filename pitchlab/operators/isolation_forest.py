@@ -30,6 +30,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,18 +80,21 @@ class IsolationForestModel:
     psi: int
     params: ForestParams
     threshold: float | None = None
-    local_nodes: pd.DataFrame | None = None
+    local_nodes: pa.Table | None = None
 
-    def node_frame(self) -> pd.DataFrame:
+    def node_table(self) -> pa.Table:
         """The node table on the driver; its size is bounded by the parameters."""
         if self.local_nodes is None:
             max_nodes = self.params.num_trees * (2 ** (self.params.height_limit + 1) - 1)
-            local = self.nodes.limit(max_nodes + 1).toPandas()
-            if len(local) > max_nodes:
+            local = self.nodes.limit(max_nodes + 1).toArrow()
+            if local.num_rows > max_nodes:
                 raise ValueError("node table is larger than the forest parameters allow")
             self.local_nodes = local
         return self.local_nodes
 
+    def node_frame(self) -> pd.DataFrame:
+        return self.node_table().to_pandas()
+
     def score(self, df: DataFrame, features_col: str = "features",
               out: str = "outlier_score") -> DataFrame:
         return score(self, df, features_col, out)
@@ -228,8 +232,8 @@ def fit(rows: DataFrame, params: ForestParams = ForestParams(), key: str = "read
     """
     samples, psi = draw_samples(rows, params, key, features_col)
     grown = IsolationForestModel(grow_forest(samples, params), psi, params)
-    local = grown.node_frame()
-    nodes = rows.sparkSession.createDataFrame(local, NODE_SCHEMA)
+    local = grown.node_table()
+    nodes = rows.sparkSession.createDataFrame(local)
     return IsolationForestModel(nodes, psi, params, local_nodes=local)
 
 
