@@ -84,3 +84,20 @@ def literal_rows(spark, rows, schema: str):
         "(" + ", ".join(_sql_literal(v, k) for v, (_, k) in zip(row, fields)) + ")"
         for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
+
+
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    ``df`` is persisted and counted first, so the size check is exact and the
+    join reuses the counted rows; a larger ``df`` is returned unmarked and the
+    join falls back to a shuffle join (with skew splitting under adaptive
+    execution). Meant for small derived tables such as category codes.
+    """
+    df = df.persist()
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -2,8 +2,8 @@
 
 Everything here is a projection, filter, join or grouped count, so it stays in
 whole-stage code generation. Category codes are a small grouped table joined
-back by value; adaptive execution measures that table at run time and
-broadcasts it when it is small, falling back to a shuffle join otherwise.
+back by value; it is counted and broadcast when small, with a shuffle join
+beyond that size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlab.functions.columns import broadcast_if_small
 from pitchlab.sources.tables import EEG_CHANNELS, PLAYER_RATINGS
 
 # ---------------------------------------------------------------- fills, casts
@@ -73,9 +74,12 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], null_token
     """Add a double code column for each category column, from ``codes``.
 
     A value missing from ``codes`` gets a null code. The output column is
-    ``<col><suffix>`` unless ``names`` gives another name.
+    ``<col><suffix>`` unless ``names`` gives another name. The code table is
+    counted and broadcast when small, so rows are never shuffled by category
+    value (one value can hold most rows).
     """
     names = names or {}
+    codes = broadcast_if_small(codes)
     out = df
     for c in cols:
         key = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_token))
@@ -127,10 +131,10 @@ def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> Data
                                               ["l"], NULL_TOKEN_TENNIS)))
         side = F.when(F.col("label") == 1, F.lit("w")).otherwise(F.lit("l"))
         key = F.coalesce(F.col("entry"), F.lit(NULL_TOKEN_TENNIS))
-        coded = coded.join(
+        lookup = broadcast_if_small(
             codes.select(F.col("column_name").alias("__side"), F.col("value").alias("__v"),
-                         F.col("code").cast("double").alias("entryIndex")),
-            (side == F.col("__side")) & (key == F.col("__v")), "left")
+                         F.col("code").cast("double").alias("entryIndex")))
+        coded = coded.join(lookup, (side == F.col("__side")) & (key == F.col("__v")), "left")
     else:
         entry_codes = frequency_codes(sides.select("entry"), ["entry"], NULL_TOKEN_TENNIS)
         coded = apply_codes(coded, entry_codes, ["entry"], NULL_TOKEN_TENNIS,

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlab.functions.columns import broadcast_if_small
+
 
 def kept_passes(events: DataFrame, team_id: int | None = 217) -> DataFrame:
     """Events of type exactly ``Pass`` that have a recipient, for one team.
@@ -63,7 +65,12 @@ def pass_edges(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def pass_triplets(vertices: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each edge with both vertex names (empty text for an unknown vertex)."""
+    """Each edge with both vertex names (empty text for an unknown vertex).
+
+    Edges are one row per pass, so a busy passer is a hot join key; the
+    vertex table (one row per player) is broadcast when small.
+    """
+    vertices = broadcast_if_small(vertices)
     src = vertices.select(*by, F.col("id").alias("src_id"), F.col("name").alias("src_name"))
     dst = vertices.select(*by, F.col("id").alias("dst_id"), F.col("name").alias("dst_name"))
     return (edges.join(src, [*by, "src_id"], "left").join(dst, [*by, "dst_id"], "left")
