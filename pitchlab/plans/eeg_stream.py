@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlab.functions.columns import literal_rows
 from pitchlab.operators import isolation_forest as iforest
 from pitchlab.plans import eeg
 from pitchlab.session import run_dir
 from pitchlab.streaming import messages as msg
-from pitchlab.streaming.jobs import latest_updates, message_stream, run_to_parquet, run_updates
+from pitchlab.streaming.jobs import message_stream, run_batches, run_to_parquet, summed_batches
 
 DIM = 25
 
@@ -26,12 +27,14 @@ def stream_tokens(spark: SparkSession, folder: str, out: str | None = None) -> D
 def stream_window_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Count equal tokens per one-minute arrival window, as a stream.
 
-    No watermark: windows follow arrival time and no row is dropped as late.
+    Each micro-batch counts its own tokens (combined before shuffling) into
+    its own partition; the result sums them per window and token. No state is
+    kept and no row is dropped as late, since windows follow arrival time.
     """
     out = out or run_dir(spark, "stream_window_dedup")
-    counts = msg.window_token_counts(msg.message_tokens(message_stream(spark, folder)))
-    run_updates(counts, f"{out}/data", f"{out}/checkpoint")
-    return latest_updates(spark, f"{out}/data", ["window_start", "token"], ["count"],
+    tokens = msg.message_tokens(message_stream(spark, folder))
+    run_batches(tokens, msg.window_token_counts, f"{out}/data", f"{out}/checkpoint")
+    return summed_batches(spark, f"{out}/data", ["window_start", "token"], ["count"],
                           "window_start TIMESTAMP, token STRING, count BIGINT")
 
 
@@ -48,7 +51,8 @@ def alerts(messages: DataFrame, model: iforest.IsolationForestModel,
 
     De-duplication keeps the (window, token) pairs it has seen as state. With
     ``late_tolerance`` (such as ``"1 hour"``) a watermark on the window start
-    bounds that state, at the price of ignoring rows later than that.
+    bounds that state, at the price of ignoring rows later than that. For
+    large or skewed streams :func:`alert_batches` keeps no such state.
     """
     tokens = msg.message_tokens(messages).withColumn(
         "window_start", msg.minute_window(F.col("publish_ts")))
@@ -61,6 +65,52 @@ def alerts(messages: DataFrame, model: iforest.IsolationForestModel,
         "window_start", "token", "outlier_score", F.lit(1.0).alias("predicted_label"))
 
 
+ALERT_COLUMNS = ["window_start", "token", "outlier_score", "predicted_label"]
+ALERT_SCHEMA = ("window_start TIMESTAMP, token STRING, outlier_score DOUBLE, "
+                "predicted_label DOUBLE, batch_id BIGINT")
+
+
+def alert_batches(messages: DataFrame, model: iforest.IsolationForestModel, out: str,
+                  checkpoint: str) -> None:
+    """Run the alert stream into ``out``, one ``batch_id`` partition per
+    micro-batch, until the available input is processed.
+
+    Per micro-batch: tokens that are not valid vectors are dropped, the rest
+    are de-duplicated per (window, token) by a grouped aggregation that
+    combines copies before shuffling, pairs that already alerted in an
+    earlier batch are removed with an anti-join against ``out`` (a token
+    always gets the same score, so pairs that did not alert need no memory),
+    and the rest are scored and kept above the threshold. A replayed batch
+    overwrites only its own partition and ignores its own earlier output, so
+    restarts add no row twice and lose none; the alert table itself is the
+    only state.
+    """
+    spark = messages.sparkSession
+    literal_rows(spark, [], ALERT_SCHEMA).write.mode("append").parquet(out)
+    tokens = msg.message_tokens(messages).withColumn(
+        "window_start", msg.minute_window(F.col("publish_ts")))
+    valid = tokens.where(msg.parse_vector(F.col("token"), DIM).isNotNull()).select(
+        "window_start", "token")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        pairs = batch.distinct()
+        earlier = (spark.read.schema(ALERT_SCHEMA).parquet(out)
+                   .where(F.col("batch_id") < batch_id).select("window_start", "token"))
+        fresh = pairs.join(earlier, ["window_start", "token"], "left_anti")
+        scored = model.score(msg.token_vectors(fresh, DIM))
+        (scored.where(F.col("outlier_score") >= F.lit(model.threshold))
+         .select("window_start", "token", "outlier_score", F.lit(1.0).alias("predicted_label"))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    (valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts written by :func:`alert_batches`."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(out).select(*ALERT_COLUMNS)
+
+
 def eeg_stream_alerts(spark: SparkSession, folder: str, out: str | None = None,
                       model_path: str | None = None) -> DataFrame:
     """Stream alerts from the headset messages into a checkpointed Parquet
@@ -71,6 +121,5 @@ def eeg_stream_alerts(spark: SparkSession, folder: str, out: str | None = None,
         model_path = f"{out}/model"
         eeg.build_and_save(spark, folder, model_path)
     model = iforest.load(spark, model_path)
-    run_to_parquet(alerts(message_stream(spark, folder), model), f"{out}/alerts",
-                   f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/alerts")
+    alert_batches(message_stream(spark, folder), model, f"{out}/alerts", f"{out}/checkpoint")
+    return read_alerts(spark, f"{out}/alerts")

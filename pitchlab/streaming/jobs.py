@@ -52,26 +52,23 @@ def start_sink(stream: DataFrame, checkpoint: str, sink: str = "parquet", path:
     return writer.start()
 
 
-def run_updates(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode, keeping each batch's
-    changed rows in its own ``batch_id`` partition.
+def run_batches(stream: DataFrame, per_batch, out: str, checkpoint: str) -> None:
+    """Apply ``per_batch`` (a batch DataFrame function) to every micro-batch
+    and keep each result in its own ``batch_id`` partition of ``out``, until
+    the available input is processed.
 
-    Rewriting a batch after a failure overwrites only that batch's partition,
-    so replays are idempotent; :func:`latest_updates` reads the current rows.
+    Nothing is kept as streaming state. A batch replayed after a failure
+    overwrites only its own partition, so replays are idempotent.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        per_batch(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    (stream.writeStream.outputMode("update").foreachBatch(write)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-     .start().awaitTermination())
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def latest_updates(spark: SparkSession, out: str, keys: list[str], values: list[str],
+def summed_batches(spark: SparkSession, out: str, keys: list[str], counts: list[str],
                    schema: str) -> DataFrame:
-    """The newest row per key of a table written by :func:`run_updates`."""
+    """Per key, the sum of the per-batch counts written by :func:`run_batches`."""
     data = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(out)
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return data.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[f"v.{c}" for c in values])
-
-
+    return data.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])

@@ -110,3 +110,52 @@ def test_sink_with_trigger(spark, odd_dir, scratch):
     query.awaitTermination(120)
     assert spark.read.parquet(f"{scratch}/out").count() == msg.message_tokens(
         tables.eeg_messages(spark, odd_dir)).count()
+
+
+def test_alert_batches_exact_across_restarts(spark, mid_dir, scratch):
+    source = pq.read_table(os.path.join(mid_dir, "eeg_messages.parquet"))
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    third = source.num_rows // 3
+    model = _fixed_model(spark)
+    out, checkpoint = f"{scratch}/alerts", f"{scratch}/checkpoint"
+    # Copies of the first messages arrive again in the last file.
+    parts = [source.slice(0, third), source.slice(third, third),
+             pa_concat([source.slice(2 * third), source.slice(0, 50)])]
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{inbox}/part-{i}.parquet")
+        stream = message_stream(spark, inbox, table="part-*", max_files_per_trigger=1)
+        eeg_stream.alert_batches(stream, model, out, checkpoint)
+    eeg_stream.alert_batches(message_stream(spark, inbox, table="part-*"), model, out, checkpoint)
+    streamed = eeg_stream.read_alerts(spark, out)
+    batch = eeg_stream.alerts(spark.read.parquet(inbox), model)
+    assert streamed.count() > 0
+    assert rows(streamed.collect()) == rows(batch.collect())
+    # Replaying every batch (as after a lost checkpoint) rewrites the same rows.
+    replay = message_stream(spark, inbox, table="part-*", max_files_per_trigger=1)
+    eeg_stream.alert_batches(replay, model, out, f"{scratch}/checkpoint-again")
+    assert rows(eeg_stream.read_alerts(spark, out).collect()) == rows(batch.collect())
+
+
+def pa_concat(tables_):
+    import pyarrow as pa
+    return pa.concat_tables(tables_)
+
+
+def test_window_counts_sum_over_batches(spark, mid_dir, scratch):
+    source = pq.read_table(os.path.join(mid_dir, "eeg_messages.parquet"))
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    half = source.num_rows // 2
+    # The same minute can span both files; copies arrive again in the second.
+    pq.write_table(source.slice(0, half), f"{inbox}/part-0.parquet")
+    pq.write_table(pa_concat([source.slice(half - 5), source.slice(0, 20)]), f"{inbox}/part-1.parquet")
+    from pitchlab.streaming.jobs import run_batches, summed_batches
+    out = f"{scratch}/counts"
+    stream = msg.message_tokens(message_stream(spark, inbox, table="part-*", max_files_per_trigger=1))
+    run_batches(stream, msg.window_token_counts, out, f"{scratch}/cp")
+    got = summed_batches(spark, out, ["window_start", "token"], ["count"],
+                         "window_start TIMESTAMP, token STRING, count BIGINT")
+    expected = msg.window_token_counts(msg.message_tokens(spark.read.parquet(inbox)))
+    assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
+    assert rows(got.collect()) == rows(expected.collect())
