@@ -93,14 +93,20 @@ def alert_batches(messages: DataFrame, model: iforest.IsolationForestModel, out:
         "window_start", "token")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.distinct()
+        pairs = batch.distinct().persist()
+        lo, hi = pairs.agg(F.min("window_start"), F.max("window_start")).first()
+        # Only earlier alerts in this batch's window range can match; the
+        # range filter lets Parquet statistics skip the rest of the table.
         earlier = (spark.read.schema(ALERT_SCHEMA).parquet(out)
-                   .where(F.col("batch_id") < batch_id).select("window_start", "token"))
+                   .where((F.col("batch_id") < batch_id)
+                          & F.col("window_start").between(F.lit(lo), F.lit(hi)))
+                   .select("window_start", "token"))
         fresh = pairs.join(earlier, ["window_start", "token"], "left_anti")
         scored = model.score(msg.token_vectors(fresh, DIM))
         (scored.where(F.col("outlier_score") >= F.lit(model.threshold))
          .select("window_start", "token", "outlier_score", F.lit(1.0).alias("predicted_label"))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        pairs.unpersist()
 
     (valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
