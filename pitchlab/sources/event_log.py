@@ -25,34 +25,41 @@ EVENT_LOG_COLUMNS = ["file_name", "line_no", "event_type", "team_id", "player_id
                      "x", "y", "recipient_id", "recipient_name", "end_x", "end_y"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "reason"]
 
-TOO_FEW_FIELDS = "fewer than 87 fields"
 
+DEFAULT_POSITIONS = {
+    "event_type": EVENT_TYPE, "team_id": TEAM_ID, "player_id": PLAYER_ID,
+    "player_name": PLAYER_NAME, "x": X, "y": Y, "recipient_id": RECIPIENT_ID,
+    "recipient_name": RECIPIENT_NAME, "end_x": END_X, "end_y": END_Y,
+}
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
+
+def parse_event_lines(lines: DataFrame, positions: dict[str, int] | None = None,
+                      min_fields: int = MIN_FIELDS) -> DataFrame:
     """Type every non-header line; ``reason`` is set for lines that cannot be read.
 
     ``lines`` has ``file_name``, ``line_no`` (1-based) and ``line``. Line 1 of
-    each file is its header and yields nothing. Empty fields and numbers that
-    do not parse become null; coordinates are decimals truncated toward zero.
+    each file is its header and yields nothing. ``positions`` overrides the
+    field position of any output column. Empty fields and numbers that do not
+    parse become null; coordinates are decimals truncated toward zero; a line
+    with fewer than ``min_fields`` fields gets a reason.
     """
+    pos = {**DEFAULT_POSITIONS, **(positions or {})}
     split = lines.where(F.col("line_no") != 1).select(
         "file_name", "line_no", csv_fields(F.col("line")).alias("f"))
     f = F.col("f")
     return split.select(
         "file_name", "line_no",
-        field(f, EVENT_TYPE).alias("event_type"),
-        to_int(field(f, TEAM_ID)).alias("team_id"),
-        to_long(field(f, PLAYER_ID)).alias("player_id"),
-        field(f, PLAYER_NAME).alias("player_name"),
-        truncated_int(field(f, X)).alias("x"),
-        truncated_int(field(f, Y)).alias("y"),
-        to_long(field(f, RECIPIENT_ID)).alias("recipient_id"),
-        field(f, RECIPIENT_NAME).alias("recipient_name"),
-        truncated_int(field(f, END_X)).alias("end_x"),
-        truncated_int(field(f, END_Y)).alias("end_y"),
-        field(f, PLAYER_ID).alias("player_id_text"),
-        field(f, RECIPIENT_ID).alias("recipient_id_text"),
-        F.when(F.size(f) < MIN_FIELDS, F.lit(TOO_FEW_FIELDS)).alias("reason"),
+        field(f, pos["event_type"]).alias("event_type"),
+        to_int(field(f, pos["team_id"])).alias("team_id"),
+        to_long(field(f, pos["player_id"])).alias("player_id"),
+        field(f, pos["player_name"]).alias("player_name"),
+        truncated_int(field(f, pos["x"])).alias("x"),
+        truncated_int(field(f, pos["y"])).alias("y"),
+        to_long(field(f, pos["recipient_id"])).alias("recipient_id"),
+        field(f, pos["recipient_name"]).alias("recipient_name"),
+        truncated_int(field(f, pos["end_x"])).alias("end_x"),
+        truncated_int(field(f, pos["end_y"])).alias("end_y"),
+        F.when(F.size(f) < min_fields, F.lit(f"fewer than {min_fields} fields")).alias("reason"),
     )
 
 
