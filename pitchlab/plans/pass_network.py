@@ -85,11 +85,11 @@ def _read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str
 
 def event_log_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse raw export lines into typed events; unreadable lines are
-    quarantined with a reason. Both tables are written under ``out``; the
-    parsed rows are returned."""
+    quarantined with a reason. Both tables are written under ``out``
+    (``events`` and ``quarantine``); the parsed rows are returned."""
     out = out or run_dir(spark, "event_log")
-    el.write_outcomes(el.parse_event_lines(tables.event_lines(spark, folder)), out)
-    return _read_outcome(spark, out, "parsed", el.EVENT_LOG_COLUMNS)
+    events, _ = el.write_event_log(tables.event_lines(spark, folder), out)
+    return spark.read.parquet(events)
 
 
 NOT_AN_ID = "player id is not an integer"

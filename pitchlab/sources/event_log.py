@@ -73,13 +73,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parse_event_lines(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def write_outcomes(parsed: DataFrame, out: str) -> tuple[str, str]:
-    """Write parsed rows and quarantined lines in one pass over the input.
-
-    The rows go to one table partitioned by outcome, so ``out/outcome=parsed``
-    and ``out/outcome=quarantined`` are the two tables; returns their paths.
-    """
-    (parsed.withColumn("outcome", F.when(F.col("reason").isNull(), "parsed")
-                       .otherwise("quarantined"))
-     .write.mode("overwrite").partitionBy("outcome").parquet(out))
-    return f"{out}/outcome=parsed", f"{out}/outcome=quarantined"
+def write_event_log(lines: DataFrame, out: str, positions: dict[str, int] | None = None) -> tuple[str, str]:
+    """Write the parsed rows to ``out/events`` and the quarantined lines
+    (file, line number, reason) to ``out/quarantine``, overwriting; returns
+    both paths. Each write computes only what its table needs: the
+    quarantine pass splits lines to count fields and types nothing."""
+    parsed = parse_event_lines(lines, positions)
+    events, held = f"{out}/events", f"{out}/quarantine"
+    parsed.where(F.col("reason").isNull()).select(*EVENT_LOG_COLUMNS).write.mode(
+        "overwrite").parquet(events)
+    parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
+        "overwrite").parquet(held)
+    return events, held

@@ -169,8 +169,9 @@ def test_event_log_load_writes_both_tables(spark, odd_dir, scratch):
     out = f"{scratch}/log"
     parsed = jobs.event_log_load(spark, odd_dir, out)
     total = jobs.tables.event_lines(spark, odd_dir).where(F.col("line_no") != 1).count()
-    quarantined = spark.read.parquet(out).where(F.col("outcome") == "quarantined").count()
-    assert parsed.count() + quarantined == total
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.columns == el.QUARANTINE_COLUMNS
+    assert parsed.count() + quarantined.count() == total
     assert parsed.columns == el.EVENT_LOG_COLUMNS
 
 
