@@ -149,3 +149,30 @@ def test_pooled_samples_are_exact_and_stable(spark, scratch):
     assert all(len(keys) == 50 for keys in per_tree.values())
     assert sorted(map(tuple, got_a)) == sorted(map(tuple, b.select("tree_id", "key").collect()))
     assert len(set().union(*per_tree.values())) > 50
+
+
+def test_nodes_agree_with_their_samples(spark, blobs, scratch):
+    rows, _ = blobs
+    params = iforest.ForestParams(num_trees=6, max_samples=128, seed=9)
+    samples, psi = iforest.draw_samples(rows, params, "reading_id", pool_dir=f"{scratch}/pool")
+    nodes = iforest.grow_forest(samples, params).collect()
+    by_tree = {}
+    for r in samples.collect():
+        by_tree.setdefault(r.tree_id, []).append(r.features)
+    table = {(n.tree_id, n.node_id): n for n in nodes}
+    for tree_id, points in by_tree.items():
+        assert len(points) == psi
+
+        def visit(node_id, members):
+            node = table[(tree_id, node_id)]
+            assert node.size == len(members)
+            if node.feature is None:
+                distinct = {tuple(p) for p in members}
+                assert node.depth == params.height_limit or len(distinct) <= 1
+                return
+            values = [p[node.feature] for p in members]
+            assert min(values) <= node.split <= max(values)
+            visit(node.left, [p for p in members if p[node.feature] < node.split])
+            visit(node.right, [p for p in members if p[node.feature] >= node.split])
+
+        visit(0, points)
