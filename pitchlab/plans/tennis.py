@@ -58,8 +58,9 @@ def classify_forest(spark: SparkSession, folder: str) -> DataFrame:
 def tennis_outcome_classification(spark: SparkSession, folder: str,
                                   out: str | None = None) -> DataFrame:
     """Fit the three classifiers on one prepared split and report hold-out
-    metrics per model. The logistic model's predictions are written as one
-    header CSV of label and prediction under ``out/logistic_predictions``."""
+    metrics per model. The logistic model's predictions are written as a
+    header CSV table of label and prediction under
+    ``out/logistic_predictions`` (one part per task, each with the header)."""
     out = out or run_dir(spark, "tennis_outcome")
     rows = _prepared(spark, folder)
     fitted = models.fit_all({kind: models.classifier(kind, MODEL_SEED) for kind in CLASSIFIERS},
@@ -69,7 +70,7 @@ def tennis_outcome_classification(spark: SparkSession, folder: str,
     for kind in CLASSIFIERS:
         part = models.score(fitted[kind], test, ["match_id", "label"])
         if kind == "logistic":
-            write_predictions_csv(part, f"{out}/logistic_predictions", single_file=True)
+            write_predictions_csv(part, f"{out}/logistic_predictions")
         part = part.withColumn("model", F.lit(kind))
         scored = part if scored is None else scored.unionByName(part)
     scored = stage(scored, "tennis_scored", spark)

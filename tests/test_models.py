@@ -33,7 +33,6 @@ def test_outcome_classification_report(spark, mid_dir, scratch):
             assert 0.0 <= r[m] <= 1.0
     csv = spark.read.option("header", True).csv(f"{scratch}/logistic_predictions")
     assert csv.columns == ["label", "prediction"] and csv.count() == got["logistic"].test_rows
-    assert len(csv.inputFiles()) == 1
 
 
 def _mean_baseline_rmse(rows):
