@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions.columns import broadcast_if_small
+from pitchlab.functions.ranking import ranked
 from pitchlab.sources.tables import EEG_CHANNELS, PLAYER_RATINGS
 
 # ---------------------------------------------------------------- fills, casts
@@ -57,7 +58,8 @@ def frequency_codes(df: DataFrame, cols: Sequence[str], null_token: str) -> Data
     Returns ``(column_name, value, rows, code)``: null becomes ``null_token``;
     code 0 is the most frequent value, then 1, 2, ... by falling count, ties in
     ascending code-point order. The columns are stacked into (name, value)
-    pairs and counted by one grouped aggregation; numbering runs per column.
+    pairs and counted by one grouped aggregation; numbering runs per column
+    without putting a column's values in one task.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                F.coalesce(F.col(f"`{c}`").cast("string"),
@@ -65,8 +67,8 @@ def frequency_codes(df: DataFrame, cols: Sequence[str], null_token: str) -> Data
                       for c in cols])
     counts = (df.select(F.inline(pairs)).groupBy("column_name", "value")
               .agg(F.count(F.lit(1)).alias("rows")))
-    order = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
-    return counts.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
+    numbered = ranked(counts, ["column_name"], [F.desc("rows"), F.asc("value")], rank_col="code")
+    return numbered.select("column_name", "value", "rows", (F.col("code") - 1).cast("int").alias("code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], null_token: str,

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions.columns import literal_rows
+from pitchlab.functions.ranking import ranked
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,8 @@ def report_suite(players: DataFrame, reports: dict[str, ReportSpec] | None = Non
     One scan feeds one grouping-sets aggregation (one grouping set per distinct
     report key), so the player table is read and shuffled once however many
     reports there are. The small aggregate is then matched with the catalogue
-    (a broadcast of one row per report), ranked per report and cut to each
+    (a broadcast of one row per report), ranked per report (a range-sorted
+    ranking, so no report's groups need fit one task) and cut to each
     report's limit. ``group_value`` is the group key as text.
     """
     reports = reports or REPORTS
@@ -197,11 +199,10 @@ def report_suite(players: DataFrame, reports: dict[str, ReportSpec] | None = Non
                   .when(F.col("sort_by") == "avg_wage_eur", F.col("avg_wage_eur"))
                   .when(F.col("sort_by") == "avg_overall", F.col("avg_overall"))
                   .when(F.col("sort_by") == "avg_potential", F.col("avg_potential")))
-    window = Window.partitionBy("report").orderBy(
-        sort_value.desc_nulls_last(), F.col("key_num").asc_nulls_first(),
-        F.col("key_str").asc_nulls_first())
-    ranked = joined.withColumn("report_rank", F.row_number().over(window))
-    return ranked.where(F.col("top").isNull() | (F.col("report_rank") <= F.col("top"))).select(
+    ranks = ranked(joined.withColumn("sort_value", sort_value), ["report"],
+                   [F.col("sort_value").desc_nulls_last(), F.col("key_num").asc_nulls_first(),
+                    F.col("key_str").asc_nulls_first()], rank_col="report_rank")
+    return ranks.where(F.col("top").isNull() | (F.col("report_rank") <= F.col("top"))).select(
         "report", "group_value",
         *[F.when(F.col(f"has_{m}"), F.col(m)).cast("bigint" if m == "players" else "double").alias(m)
           for m in MEASURES],

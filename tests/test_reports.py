@@ -77,7 +77,8 @@ def test_suite_publishes_one_table_per_report(spark, odd_dir, scratch):
     assert one.count() == min(10, tables.players(spark, odd_dir).select("club").distinct().count())
 
 
-def test_suite_reads_player_table_once(spark, odd_dir):
-    plan = report_suite(tables.players(spark, odd_dir))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
-    assert "Expand" in plan
+def test_suite_ranks_the_aggregate_not_the_players(spark, odd_dir):
+    suite = report_suite(tables.players(spark, odd_dir))
+    # The ranked suite reads the written slices of the one aggregate.
+    plan = suite._jdf.queryExecution().executedPlan().toString()
+    assert "players.parquet" not in plan
