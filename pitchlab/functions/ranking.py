@@ -17,19 +17,34 @@ from pyspark.sql import functions as F
 from pitchlab.functions.columns import broadcast_if_small
 
 
+LOCAL_MAX_ROWS = 200_000
+
+
 def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column],
            sums: Sequence[str] = (), rank_col: str = "rank",
-           partitions: int | None = None) -> DataFrame:
+           partitions: int | None = None, local_max_rows: int = LOCAL_MAX_ROWS) -> DataFrame:
     """Add ``rank_col`` (1, 2, ... in ``order`` within each ``group``) and, for
     each column in ``sums``, its running total up to and including the row
-    (column ``running_<name>``).
+    (column ``running_<name>``) and its group total (``total_<name>``).
 
     ``order`` must be a total order within a group (end it with a unique
-    column) so that ranks are repeatable.
+    column) so that ranks are repeatable. ``df`` is counted first: up to
+    ``local_max_rows`` rows in all, no group can outgrow a task and a plain
+    window is used; above that the range-sorted path runs.
     """
     from pitchlab.session import stage
 
     group = list(group)
+    df = df.persist()
+    if df.count() <= local_max_rows:
+        window = Window.partitionBy(*group).orderBy(*order)
+        out = df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+        running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*group)
+        for c in sums:
+            out = out.withColumn(f"running_{c}", F.sum(c).over(running))
+            out = out.withColumn(f"total_{c}", F.sum(c).over(whole))
+        return out
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The slice a row lands in is fixed by writing it down once: the local
@@ -46,10 +61,12 @@ def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         F.count(F.lit(1)).alias("__n"), *[F.sum(c).alias(f"__t_{c}") for c in sums])
     before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
     offsets = totals.select(
         "__slice", *group,
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
-        *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sums])
+        *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sums],
+        *[F.sum(f"__t_{c}").over(whole).alias(f"total_{c}") for c in sums])
     joined = sliced.join(broadcast_if_small(offsets), ["__slice", *group], "left")
     out = joined.withColumn(rank_col, (F.col("__off_n") + F.col("__local_rank")).cast("bigint"))
     for c in sums:

@@ -2,7 +2,9 @@
 
 Classification metrics group the scored rows by distinct score first, so the
 running sums behind the threshold curve and both areas run over one row per
-distinct score (two rows for hard 0/1 predictions), not over the data. Every
+distinct score (two rows for hard 0/1 predictions), not over the data; the
+running sums use a range-sorted ranking and each curve row carries its own
+trapezoid segments, so no step needs a whole group in one task. Every
 metric accepts ``by`` columns to evaluate several models in one job.
 """
 
@@ -12,10 +14,54 @@ from collections.abc import Sequence
 
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions.columns import literal_rows
+from pitchlab.functions.ranking import ranked
+
+
+def _keyed(scored: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Group columns to use: ``by``, or a constant key when there are none."""
+    if by:
+        return scored, list(by)
+    return scored.withColumn("__all", F.lit(0)), ["__all"]
+
+
+def _curve(scored: DataFrame, score_col: str, label_col: str, keys: list[str]) -> DataFrame:
+    """The threshold curve with, on every row, the trapezoid segments that end
+    at its point.
+
+    The point before step ``i`` has this row's running counts minus this
+    score's own counts, so both segments are computed from the row itself;
+    the previous point's values come out bit for bit as on the previous row.
+    """
+    is_pos = (F.col(label_col) == 1).cast("bigint")
+    right = (F.col(score_col) == F.col(label_col).cast("double")).cast("bigint")
+    per_score = scored.groupBy(*keys, F.col(score_col).cast("double").alias("threshold")).agg(
+        F.sum(is_pos).alias("n_pos"), F.sum(1 - is_pos).alias("n_neg"),
+        F.sum(right).alias("n_right"))
+    curve = ranked(per_score, keys, [F.desc("threshold")], sums=["n_pos", "n_neg", "n_right"],
+                   rank_col="step").select(
+        *keys, "step", "threshold", "n_pos", "n_neg", F.col("running_n_pos").alias("tp"),
+        F.col("running_n_neg").alias("fp"), F.col("total_n_pos").alias("pos"),
+        F.col("total_n_neg").alias("neg"), F.col("total_n_right").alias("right"))
+    tp, fp, pos, neg = F.col("tp"), F.col("fp"), F.col("pos"), F.col("neg")
+    tp0, fp0 = tp - F.col("n_pos"), fp - F.col("n_neg")
+    precision = F.try_divide(tp, tp + fp)
+    recall = F.try_divide(tp, pos)
+    # Before the first step the curve starts at (0, first precision).
+    precision0 = F.coalesce(F.try_divide(tp0, tp0 + fp0), precision)
+    recall0 = F.try_divide(tp0, pos)
+    fpr, tpr = F.try_divide(fp, neg), F.try_divide(tp, pos)
+    fpr0, tpr0 = F.try_divide(fp0, neg), F.try_divide(tp0, pos)
+    return curve.select(
+        *keys, "step", "threshold", precision.alias("precision"), recall.alias("recall"),
+        F.when(precision + recall == 0, F.lit(0.0))
+        .otherwise(2 * precision * recall / (precision + recall)).alias("f1"),
+        "tp", "fp", "pos", "neg", "right",
+        ((recall - recall0) * (precision + precision0) / 2.0).alias("pr_segment"),
+        ((fpr - fpr0) * (tpr + tpr0) / 2.0).alias("roc_segment"))
 
 
 def threshold_curve(scored: DataFrame, score_col: str = "prediction", label_col: str = "label",
@@ -24,62 +70,37 @@ def threshold_curve(scored: DataFrame, score_col: str = "prediction", label_col:
 
     At threshold t, true positives are label-1 rows scored at least t and false
     positives label-0 rows scored at least t. F1 is 0 when precision plus
-    recall is 0. Also returns the running counts ``tp``, ``fp`` and the class
-    totals ``pos`` and ``neg`` for the area operators.
+    recall is 0. Also returns ``step`` (1 for the highest threshold), the
+    running counts ``tp`` and ``fp`` and the class totals ``pos`` and ``neg``.
+    Rows are counted per distinct score first; the running counts come from a
+    range-sorted ranking, so many distinct scores never meet in one task.
     """
-    is_pos = (F.col(label_col) == 1).cast("bigint")
-    per_score = scored.groupBy(*by, F.col(score_col).cast("double").alias("threshold")).agg(
-        F.sum(is_pos).alias("n_pos"), F.sum(1 - is_pos).alias("n_neg"))
-    running = Window.partitionBy(*by).orderBy(F.desc("threshold")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    curve = per_score.select(
-        *by, "threshold",
-        F.sum("n_pos").over(running).alias("tp"), F.sum("n_neg").over(running).alias("fp"),
-        F.sum("n_pos").over(whole).alias("pos"), F.sum("n_neg").over(whole).alias("neg"))
-    precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
-    recall = F.try_divide(F.col("tp"), F.col("pos"))
-    return curve.select(
-        *by, "threshold", precision.alias("precision"), recall.alias("recall"),
-        F.when(precision + recall == 0, F.lit(0.0))
-        .otherwise(2 * precision * recall / (precision + recall)).alias("f1"),
-        "tp", "fp", "pos", "neg")
+    data, keys = _keyed(scored, by)
+    curve = _curve(data, score_col, label_col, keys).drop("right", "pr_segment", "roc_segment")
+    return curve if by else curve.drop("__all")
 
 
-def _trapezoid_area(points: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    order = Window.partitionBy(*by).orderBy("step")
-    segments = points.select(
-        *by, ((F.col(x) - F.lag(x).over(order)) * (F.col(y) + F.lag(y).over(order)) / 2.0)
-        .alias("segment"))
-    return segments.groupBy(*by).agg(F.coalesce(F.sum("segment"), F.lit(0.0)).alias("area"))
+def _area(scored: DataFrame, score_col: str, label_col: str, by: Sequence[str],
+          segment: str) -> DataFrame:
+    data, keys = _keyed(scored, by)
+    area = _curve(data, score_col, label_col, keys).groupBy(*keys).agg(
+        F.coalesce(F.sum(segment), F.lit(0.0)).alias("area"))
+    return area if by else area.drop("__all")
 
 
 def area_under_pr(scored: DataFrame, score_col: str = "prediction", label_col: str = "label",
                   by: Sequence[str] = ()) -> DataFrame:
     """Trapezoid area under (recall, precision), by falling threshold, starting
     from (0, precision at the highest threshold)."""
-    curve = threshold_curve(scored, score_col, label_col, by)
-    order = Window.partitionBy(*by).orderBy(F.desc("threshold"))
-    steps = curve.select(*by, F.row_number().over(order).alias("step"), "recall", "precision")
-    start = steps.where(F.col("step") == 1).select(
-        *by, F.lit(0).alias("step"), F.lit(0.0).alias("recall"), "precision")
-    return _trapezoid_area(steps.unionByName(start), "recall", "precision", by)
+    return _area(scored, score_col, label_col, by, "pr_segment")
 
 
 def area_under_roc(scored: DataFrame, score_col: str = "prediction", label_col: str = "label",
                    by: Sequence[str] = ()) -> DataFrame:
     """Trapezoid area under (false positive rate, true positive rate), from
-    (0, 0) through each threshold by falling value to (1, 1)."""
-    curve = threshold_curve(scored, score_col, label_col, by)
-    order = Window.partitionBy(*by).orderBy(F.desc("threshold"))
-    steps = curve.select(*by, F.row_number().over(order).alias("step"),
-                         F.try_divide(F.col("fp"), F.col("neg")).alias("fpr"),
-                         F.try_divide(F.col("tp"), F.col("pos")).alias("tpr"))
-    ends = steps.groupBy(*by).agg(F.max("step").alias("last"))
-    first = ends.select(*by, F.lit(0).alias("step"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    last = ends.select(*by, (F.col("last") + 1).alias("step"), F.lit(1.0).alias("fpr"),
-                       F.lit(1.0).alias("tpr"))
-    return _trapezoid_area(steps.unionByName(first).unionByName(last), "fpr", "tpr", by)
+    (0, 0) through each threshold by falling value; the lowest threshold
+    reaches (1, 1)."""
+    return _area(scored, score_col, label_col, by, "roc_segment")
 
 
 def prediction_correctness(scored: DataFrame, prediction_col: str = "prediction",
@@ -94,25 +115,17 @@ def classification_summary(scored: DataFrame, prediction_col: str = "prediction"
     """Per group: test rows, correct rows, precision, recall and F1 at the
     highest threshold (prediction 1 for hard predictions), and both areas.
 
-    All parts are keyed by the ``by`` columns (a constant key when there are
-    none) and joined on that key; each part has one row per group.
+    One per-score aggregate (which also counts right predictions) feeds one
+    grouped aggregation of the curve, so the scored rows are read once.
     """
-    keys = list(by) or ["__all"]
-    if not by:
-        scored = scored.withColumn("__all", F.lit(0))
-    curve = threshold_curve(scored, prediction_col, label_col, keys)
-    top = curve.withColumn("step", F.row_number().over(
-        Window.partitionBy(*keys).orderBy(F.desc("threshold")))).where(F.col("step") == 1)
-    correct = (F.col(prediction_col) == F.col(label_col).cast("double")).cast("bigint")
-    counts = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("test_rows"),
-                                       F.sum(correct).alias("correct"))
-    pr = area_under_pr(scored, prediction_col, label_col, keys).withColumnRenamed(
-        "area", "area_under_pr")
-    roc = area_under_roc(scored, prediction_col, label_col, keys).withColumnRenamed(
-        "area", "area_under_roc")
-    out = (counts.join(top.select(*keys, "precision", "recall", "f1"), keys, "left")
-           .join(pr, keys, "left").join(roc, keys, "left"))
-    return out.select(*by, "test_rows", "correct", "precision", "recall", "f1",
+    data, keys = _keyed(scored, by)
+    top = F.min_by(F.struct("precision", "recall", "f1"), F.col("step"))
+    out = _curve(data, prediction_col, label_col, keys).groupBy(*keys).agg(
+        F.first(F.col("pos") + F.col("neg")).alias("test_rows"),
+        F.first("right").alias("correct"), top.alias("top"),
+        F.coalesce(F.sum("pr_segment"), F.lit(0.0)).alias("area_under_pr"),
+        F.coalesce(F.sum("roc_segment"), F.lit(0.0)).alias("area_under_roc"))
+    return out.select(*by, "test_rows", "correct", "top.precision", "top.recall", "top.f1",
                       "area_under_pr", "area_under_roc")
 
 
