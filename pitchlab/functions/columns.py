@@ -92,12 +92,16 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    ``df`` is persisted and counted first, so the size check is exact and the
-    join reuses the counted rows; a larger ``df`` is returned unmarked and the
-    join falls back to a shuffle join (with skew splitting under adaptive
-    execution). Meant for small derived tables such as category codes.
+    ``df`` is written once to the shared folder and read back, so the size
+    check is exact, the join reads the counted rows instead of computing them
+    again, and no cached table is left behind; a larger ``df`` is returned
+    unmarked and the join falls back to a shuffle join (with skew splitting
+    under adaptive execution). Meant for small derived tables such as
+    category codes.
     """
-    df = df.persist()
+    from pitchlab.session import stage
+
+    df = stage(df, "small_table")
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -28,14 +28,15 @@ def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     (column ``running_<name>``) and its group total (``total_<name>``).
 
     ``order`` must be a total order within a group (end it with a unique
-    column) so that ranks are repeatable. ``df`` is counted first: up to
-    ``local_max_rows`` rows in all, no group can outgrow a task and a plain
-    window is used; above that the range-sorted path runs.
+    column) so that ranks are repeatable. ``df`` is written once and counted:
+    up to ``local_max_rows`` rows in all, no group can outgrow a task and a
+    plain window is used; above that the range-sorted path runs.
     """
     from pitchlab.session import stage
 
     group = list(group)
-    df = df.persist()
+    spark = df.sparkSession
+    df = stage(df, "ranked_input", spark)
     if df.count() <= local_max_rows:
         window = Window.partitionBy(*group).orderBy(*order)
         out = df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
@@ -45,7 +46,6 @@ def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column],
             out = out.withColumn(f"running_{c}", F.sum(c).over(running))
             out = out.withColumn(f"total_{c}", F.sum(c).over(whole))
         return out
-    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The slice a row lands in is fixed by writing it down once: the local
     # windows and the offset table must agree on it, even after a retry.

@@ -79,6 +79,6 @@ def test_suite_publishes_one_table_per_report(spark, odd_dir, scratch):
 
 def test_suite_ranks_the_aggregate_not_the_players(spark, odd_dir):
     suite = report_suite(tables.players(spark, odd_dir))
-    # The ranked suite reads the written slices of the one aggregate.
+    # The ranking reads the written aggregate, never the player table again.
     plan = suite._jdf.queryExecution().executedPlan().toString()
     assert "players.parquet" not in plan
