@@ -89,19 +89,21 @@ def literal_rows(spark, rows, schema: str):
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS, write_first: bool = True):
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    ``df`` is written once to the shared folder and read back, so the size
-    check is exact, the join reads the counted rows instead of computing them
-    again, and no cached table is left behind; a larger ``df`` is returned
-    unmarked and the join falls back to a shuffle join (with skew splitting
-    under adaptive execution). Meant for small derived tables such as
-    category codes.
+    With ``write_first`` the table is written once to the shared folder and
+    read back, so the size check is exact, the join reads the counted rows
+    instead of computing them again, and no cached table is left behind;
+    without it ``df`` must be cheap to compute twice (for example a window
+    over an already written table). A larger ``df`` is returned unmarked and
+    the join falls back to a shuffle join (with skew splitting under adaptive
+    execution). Meant for small derived tables such as category codes.
     """
     from pitchlab.session import stage
 
-    df = stage(df, "small_table")
+    if write_first:
+        df = stage(df, "small_table")
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

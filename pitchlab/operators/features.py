@@ -78,10 +78,11 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], null_token
     A value missing from ``codes`` gets a null code. The output column is
     ``<col><suffix>`` unless ``names`` gives another name. The code table is
     counted and broadcast when small, so rows are never shuffled by category
-    value (one value can hold most rows).
+    value (one value can hold most rows). ``codes`` should be cheap to read
+    twice, as the output of :func:`frequency_codes` is.
     """
     names = names or {}
-    codes = broadcast_if_small(codes)
+    codes = broadcast_if_small(codes, write_first=False)
     out = df
     for c in cols:
         key = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_token))
@@ -133,9 +134,9 @@ def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> Data
                                               ["l"], NULL_TOKEN_TENNIS)))
         side = F.when(F.col("label") == 1, F.lit("w")).otherwise(F.lit("l"))
         key = F.coalesce(F.col("entry"), F.lit(NULL_TOKEN_TENNIS))
-        lookup = broadcast_if_small(
-            codes.select(F.col("column_name").alias("__side"), F.col("value").alias("__v"),
-                         F.col("code").cast("double").alias("entryIndex")))
+        lookup = codes.select(F.col("column_name").alias("__side"), F.col("value").alias("__v"),
+                              F.col("code").cast("double").alias("entryIndex"))
+        lookup = broadcast_if_small(lookup, write_first=False)
         coded = coded.join(lookup, (side == F.col("__side")) & (key == F.col("__v")), "left")
     else:
         entry_codes = frequency_codes(sides.select("entry"), ["entry"], NULL_TOKEN_TENNIS)
