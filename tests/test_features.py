@@ -123,3 +123,20 @@ def test_sql_over_players(spark, odd_dir):
     got = sql_over_players(players, "SELECT preferred_foot, count(preferred_foot) AS n "
                                     "FROM fifa GROUP BY preferred_foot").collect()
     assert sum(r.n for r in got) == players.where("preferred_foot IS NOT NULL").count()
+
+
+def test_fill_cast_and_assemble(spark):
+    df = spark.createDataFrame([("61.5", None, "x", 1), ("junk", "Hard", None, 2)],
+                               "a STRING, s STRING, t STRING, n INT")
+    filled = fx.fill_categories(df, ["s", "t"], "na").collect()
+    assert [(r.s, r.t) for r in filled] == [("na", "x"), ("Hard", "na")]
+    doubles = fx.cast_numeric(df, ["a", "n"]).collect()
+    assert [(r.a, r.n) for r in doubles] == [(61.5, 1.0), (None, 2.0)]
+    ints = fx.cast_numeric(df, ["a"], "int").collect()
+    assert [r.a for r in ints] == [61, None]
+    nums = spark.createDataFrame([(1.0, 2.0, 3.0)], "x DOUBLE, y DOUBLE, z DOUBLE")
+    vec = fx.assemble_features(nums, ["z", "x"]).first().features
+    assert list(vec) == [3.0, 1.0]
+    filled_numbers = fx.fill_numeric(spark.createDataFrame([(None,), (float("nan"),), (4.0,)],
+                                                           "v DOUBLE"), ["v"]).collect()
+    assert [r.v for r in filled_numbers] == [0.0, 0.0, 4.0]

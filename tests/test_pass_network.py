@@ -197,3 +197,21 @@ def test_match_layouts_match_sql(spark, odd_dir, mid_dir, name):
         got = getattr(jobs, name)(spark, folder).collect()
         expected = duck(folder).execute(getattr(jobs, name.upper() + "_SQL")).fetchall()
         assert rows(got) == rows(expected)
+
+
+def test_pass_endpoints_keep_both_ends(spark):
+    data = [(1, "Pass", 217, 1, "Ana", 10.0, 20.0, 2, "Bo", 50.0, 40.0),
+            (1, "Pass", 217, 1, "Ana", 10.0, 20.0, 2, "Bo", 50.0, 40.0)]
+    ends = pn.pass_endpoints(pn.kept_passes(_events(spark, data))).collect()
+    assert sorted((r.id, r.name, r.x, r.y, r.role) for r in ends) == [
+        (1, "Ana", 10.0, 20.0, "passer"), (1, "Ana", 10.0, 20.0, "passer"),
+        (2, "Bo", 50.0, 40.0, "recipient"), (2, "Bo", 50.0, 40.0, "recipient")]
+
+
+def test_parsed_and_quarantined_views(spark):
+    data = [("events/1.csv", 1, "header"), ("events/1.csv", 2, "short,line"),
+            ("events/1.csv", 3, _line(f7="Pass", f13="217", f73="5", f79="6"))]
+    lines = _lines(spark, data)
+    assert [r.line_no for r in el.event_log(lines).collect()] == [3]
+    held = el.quarantine(lines).collect()
+    assert [(r.line_no, r.reason) for r in held] == [(2, "fewer than 87 fields")]
