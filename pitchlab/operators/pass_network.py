@@ -102,6 +102,24 @@ def pass_mean_position(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                       F.expr("CASE WHEN ny > 0 THEN sy div ny END").alias("y"))
 
 
+def pass_involvement(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per player: kept passes made, passes received, and the share of the
+    network's passes the player made. Both ends come from one scan; counts
+    are combined before shuffling, and the per-network totals are joined on
+    the network key."""
+    ends = pass_endpoints(passes, by).where(F.col("id").isNotNull())
+    counts = ends.groupBy(*by, "id").agg(
+        F.sum((F.col("role") == "passer").cast("bigint")).alias("made"),
+        F.sum((F.col("role") == "recipient").cast("bigint")).alias("received"))
+    totals = (passes.where(F.col("player_id").isNotNull()).groupBy(*by)
+              .agg(F.count(F.lit(1)).alias("network_passes")))
+    keyed = counts if by else counts.withColumn("__all", F.lit(0))
+    totals = totals if by else totals.withColumn("__all", F.lit(0))
+    joined = keyed.join(totals, list(by) or ["__all"], "left")
+    return joined.select(*by, "id", "made", "received",
+                         F.try_divide(F.col("made"), F.col("network_passes")).alias("made_share"))
+
+
 def pass_network_nodes(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Network nodes: every passer's name, mean start position and passes made.
 

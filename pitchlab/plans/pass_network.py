@@ -79,6 +79,12 @@ def match_pass_link_layout(spark: SparkSession, folder: str) -> DataFrame:
                                pn.pass_network_links(passes, by=MATCH_TEAM), by=MATCH_TEAM)
 
 
+def match_pass_involvement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per player per match and team: kept passes made and received, and the
+    share of the team's passes in that match the player made."""
+    return pn.pass_involvement(_all_passes(spark, folder), by=MATCH_TEAM)
+
+
 def _read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*columns)
 
@@ -213,3 +219,19 @@ FROM links l
 LEFT JOIN nodes a ON a.match_id = l.match_id AND a.team_id = l.team_id AND a.id = l.src_id
 LEFT JOIN nodes b ON b.match_id = l.match_id AND b.team_id = l.team_id AND b.id = l.dst_id
 """
+
+# Reference SQL: passes made and received per player per (match, team) network.
+MATCH_PASS_INVOLVEMENT_SQL = f"""
+WITH kept AS ({_KEPT_ALL}),
+ends AS (SELECT match_id, team_id, player_id AS id, 1 AS made, 0 AS received FROM kept
+         UNION ALL
+         SELECT match_id, team_id, recipient_id, 0, 1 FROM kept),
+counts AS (SELECT match_id, team_id, id, sum(made) AS made, sum(received) AS received
+           FROM ends WHERE id IS NOT NULL GROUP BY match_id, team_id, id),
+totals AS (SELECT match_id, team_id, count(*) AS network_passes FROM kept
+           WHERE player_id IS NOT NULL GROUP BY match_id, team_id)
+SELECT c.match_id, c.team_id, c.id, CAST(c.made AS BIGINT) AS made,
+       CAST(c.received AS BIGINT) AS received,
+       CAST(c.made AS DOUBLE) / t.network_passes AS made_share
+FROM counts c LEFT JOIN totals t ON c.match_id = t.match_id AND c.team_id = t.team_id
+"""

@@ -191,7 +191,8 @@ def test_small_pass_operators(spark):
         ("Ana", "Bo"), ("Ana", "Bo"), ("Bo", "Ana")]
 
 
-@pytest.mark.parametrize("name", ["match_pass_node_layout", "match_pass_link_layout"])
+@pytest.mark.parametrize("name", ["match_pass_node_layout", "match_pass_link_layout",
+                                  "match_pass_involvement"])
 def test_match_layouts_match_sql(spark, odd_dir, mid_dir, name):
     for folder in (odd_dir, mid_dir):
         got = getattr(jobs, name)(spark, folder).collect()
@@ -215,3 +216,13 @@ def test_parsed_and_quarantined_views(spark):
     assert [r.line_no for r in el.event_log(lines).collect()] == [3]
     held = el.quarantine(lines).collect()
     assert [(r.line_no, r.reason) for r in held] == [(2, "fewer than 87 fields")]
+
+
+def test_pass_involvement_worked_case(spark):
+    data = [(1, "Pass", 217, 1, "Ana", 10.0, 20.0, 2, "Bo", 1.0, 1.0),
+            (1, "Pass", 217, 1, "Ana", 10.0, 20.0, 3, "Cy", 1.0, 1.0),
+            (1, "Pass", 217, 2, "Bo", 10.0, 20.0, 1, "Ana", 1.0, 1.0),
+            (1, "Pass", 217, 2, "Bo", 10.0, 20.0, 1, "Ana", 1.0, 1.0)]
+    got = {r.id: (r.made, r.received, r.made_share)
+           for r in pn.pass_involvement(pn.kept_passes(_events(spark, data))).collect()}
+    assert got == {1: (2, 2, 0.5), 2: (2, 1, 0.5), 3: (0, 1, 0.0)}
