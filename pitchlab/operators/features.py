@@ -65,8 +65,13 @@ def frequency_codes(df: DataFrame, cols: Sequence[str], null_token: str) -> Data
                                F.coalesce(F.col(f"`{c}`").cast("string"),
                                           F.lit(null_token)).alias("value"))
                       for c in cols])
-    counts = (df.select(F.inline(pairs)).groupBy("column_name", "value")
-              .agg(F.count(F.lit(1)).alias("rows")))
+    return codes_from_pairs(df.select(F.inline(pairs)))
+
+
+def codes_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Frequency codes from ``(column_name, value)`` rows, one row per
+    occurrence: ``(column_name, value, rows, code)``, numbered per column."""
+    counts = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     numbered = ranked(counts, ["column_name"], [F.desc("rows"), F.asc("value")], rank_col="code")
     return numbered.select("column_name", "value", "rows", (F.col("code") - 1).cast("int").alias("code"))
 
@@ -124,8 +129,16 @@ def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> Data
     each side's own counts, so one code can mean two entries.
     """
     sides = matches.select(F.inline(F.array(_side("w", "winner", 1), _side("l", "loser", 0))))
-    surface_codes = frequency_codes(matches.select("surface"), ["surface"], NULL_TOKEN_TENNIS)
-    coded = apply_codes(sides, surface_codes, ["surface"], NULL_TOKEN_TENNIS,
+
+    def pair(name: str, col: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"),
+                        F.coalesce(F.col(col), F.lit(NULL_TOKEN_TENNIS)).alias("value"))
+
+    # One pass over the matches counts surfaces once per match and entries
+    # once per side.
+    codes = codes_from_pairs(matches.select(F.inline(F.array(
+        pair("surface", "surface"), pair("entry", "winner_entry"), pair("entry", "loser_entry")))))
+    coded = apply_codes(sides, codes, ["surface"], NULL_TOKEN_TENNIS,
                         names={"surface": "surfaceIndex"})
     if per_side_index:
         codes = (frequency_codes(matches.select(F.col("winner_entry").alias("w")), ["w"],
@@ -139,8 +152,7 @@ def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> Data
         lookup = broadcast_if_small(lookup, write_first=False)
         coded = coded.join(lookup, (side == F.col("__side")) & (key == F.col("__v")), "left")
     else:
-        entry_codes = frequency_codes(sides.select("entry"), ["entry"], NULL_TOKEN_TENNIS)
-        coded = apply_codes(coded, entry_codes, ["entry"], NULL_TOKEN_TENNIS,
+        coded = apply_codes(coded, codes, ["entry"], NULL_TOKEN_TENNIS,
                             names={"entry": "entryIndex"})
     filled = fill_numeric(coded, SERVE_STATS + PLAYER_STATS, 0.0)
     return filled.select(*TENNIS_ROW_COLUMNS)
