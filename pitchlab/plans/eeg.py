@@ -102,9 +102,13 @@ def eeg_recording_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
         fx.sensor_features(tables.eeg_readings(spark, folder), keep=("reading_id", "source_file")),
         "reading_id", TRAIN_SEED, TRAIN_SHARE)
     model = _fit(rows)
-    _scored_with_threshold(rows.drop("source_file"), model)
-    flagged = (F.col("outlier_score") >= F.lit(model.threshold)).cast("bigint")
-    return (model.score(rows).groupBy("source_file")
+    # Every reading is scored once; the threshold and the rates read the
+    # same written scores.
+    scored = stage(model.score(rows).select("source_file", "in_training", "outlier_score"),
+                   "eeg_recording_scores")
+    threshold, _ = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
+    flagged = (F.col("outlier_score") >= F.lit(threshold)).cast("bigint")
+    return (scored.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("readings"), F.sum(flagged).alias("flagged"))
             .withColumn("flagged_share", F.col("flagged") / F.col("readings")))
 
