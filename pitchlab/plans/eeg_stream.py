@@ -86,7 +86,9 @@ def alert_batches(messages: DataFrame, model: iforest.IsolationForestModel, out:
     only state.
     """
     spark = messages.sparkSession
-    literal_rows(spark, [], ALERT_SCHEMA).write.mode("append").parquet(out)
+    # An empty partition makes the table readable before the first batch.
+    empty = literal_rows(spark, [], ALERT_SCHEMA).drop("batch_id")
+    empty.write.mode("overwrite").parquet(f"{out}/batch_id=-1")
     tokens = msg.message_tokens(messages).withColumn(
         "window_start", msg.minute_window(F.col("publish_ts")))
     valid = tokens.where(msg.parse_vector(F.col("token"), DIM).isNotNull()).select(
