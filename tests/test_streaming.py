@@ -159,3 +159,15 @@ def test_window_counts_sum_over_batches(spark, mid_dir, scratch):
     expected = msg.window_token_counts(msg.message_tokens(spark.read.parquet(inbox)))
     assert spark.read.parquet(out).select("batch_id").distinct().count() == 2
     assert rows(got.collect()) == rows(expected.collect())
+
+
+def test_sink_with_processing_time_trigger(spark, odd_dir, scratch):
+    from pitchlab.streaming.jobs import start_sink
+    tokens = msg.message_tokens(message_stream(spark, odd_dir))
+    query = start_sink(tokens, f"{scratch}/cp", "parquet", f"{scratch}/out", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{scratch}/out").count() == msg.message_tokens(
+        tables.eeg_messages(spark, odd_dir)).count()
