@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # One CSV field after its comma: either a double-quoted field (a doubled quote
 # inside stands for one quote) or a run of non-commas. The line gets a leading
-# comma so that every match is non-empty, even for an empty first field.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# comma so that every match is non-empty, even for an empty first field. The
+# possessive repeats keep the matcher's stack flat however long a field is.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def _unquote(f: Column) -> Column:
@@ -84,26 +85,3 @@ def literal_rows(spark, rows, schema: str):
         "(" + ", ".join(_sql_literal(v, k) for v, (_, k) in zip(row, fields)) + ")"
         for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")
-
-
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS, write_first: bool = True):
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    With ``write_first`` the table is written once to the shared folder and
-    read back, so the size check is exact, the join reads the counted rows
-    instead of computing them again, and no cached table is left behind;
-    without it ``df`` must be cheap to compute twice (for example a window
-    over an already written table). A larger ``df`` is returned unmarked and
-    the join falls back to a shuffle join (with skew splitting under adaptive
-    execution). Meant for small derived tables such as category codes.
-    """
-    from pitchlab.session import stage
-
-    if write_first:
-        df = stage(df, "small_table")
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -10,66 +10,50 @@ per-slice totals (one row per slice and group) gives every slice its offset.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlab.functions.columns import broadcast_if_small
-
-
-LOCAL_MAX_ROWS = 200_000
-
 
 def ranked(df: DataFrame, group: Sequence[str], order: Sequence[Column],
            sums: Sequence[str] = (), rank_col: str = "rank",
-           partitions: int | None = None, local_max_rows: int = LOCAL_MAX_ROWS) -> DataFrame:
+           partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` (1, 2, ... in ``order`` within each ``group``) and, for
     each column in ``sums``, its running total up to and including the row
     (column ``running_<name>``) and its group total (``total_<name>``).
 
     ``order`` must be a total order within a group (end it with a unique
-    column) so that ranks are repeatable. ``df`` is written once and counted:
-    up to ``local_max_rows`` rows in all, no group can outgrow a task and a
-    plain window is used; above that the range-sorted path runs.
+    column) so that ranks are repeatable. Rows whose group columns are null
+    form a group of their own. An empty ``group`` ranks the whole table.
     """
     from pitchlab.session import stage
 
     group = list(group)
-    spark = df.sparkSession
-    df = stage(df, "ranked_input", spark)
-    if df.count() <= local_max_rows:
-        window = Window.partitionBy(*group).orderBy(*order)
-        out = df.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
-        running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*group)
-        for c in sums:
-            out = out.withColumn(f"running_{c}", F.sum(c).over(running))
-            out = out.withColumn(f"total_{c}", F.sum(c).over(whole))
-        return out
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice a row lands in is fixed by writing it down once: the local
     # windows and the offset table must agree on it, even after a retry.
     sliced = stage(df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-                   .withColumn("__slice", F.spark_partition_id()), "ranked_slices", spark)
-    local = Window.partitionBy("__slice", *group).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    sliced = sliced.withColumn("__local_rank", F.row_number().over(
-        Window.partitionBy("__slice", *group).orderBy(*order)))
-    for c in sums:
-        sliced = sliced.withColumn(f"__local_{c}", F.sum(c).over(local))
+                   .withColumn("__slice", F.spark_partition_id()), "ranked_slices")
+    local = Window.partitionBy("__slice", *group).orderBy(*order)
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = sliced.groupBy("__slice", *group).agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(c).alias(f"__t_{c}") for c in sums])
     before = Window.partitionBy(*group).orderBy("__slice").rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
     offsets = totals.select(
-        "__slice", *group,
+        F.col("__slice").alias("__at"), *[F.col(g).alias(f"__g_{g}") for g in group],
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
         *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sums],
         *[F.sum(f"__t_{c}").over(whole).alias(f"total_{c}") for c in sums])
-    joined = sliced.join(broadcast_if_small(offsets), ["__slice", *group], "left")
-    out = joined.withColumn(rank_col, (F.col("__off_n") + F.col("__local_rank")).cast("bigint"))
-    for c in sums:
-        out = out.withColumn(f"running_{c}", F.col(f"__off_{c}") + F.col(f"__local_{c}"))
-    return out.drop("__slice", "__local_rank", "__n", "__off_n",
+    same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group],
+                  F.col("__slice") == F.col("__at"))
+    numbered = sliced.withColumns(
+        {"__local_rank": F.row_number().over(local)}
+        | {f"__local_{c}": F.sum(c).over(upto) for c in sums})
+    out = numbered.join(offsets, same, "left").withColumns(
+        {rank_col: (F.col("__off_n") + F.col("__local_rank")).cast("bigint")}
+        | {f"running_{c}": F.col(f"__off_{c}") + F.col(f"__local_{c}") for c in sums})
+    return out.drop("__slice", "__at", "__local_rank", "__off_n", *[f"__g_{g}" for g in group],
                     *[f"__local_{c}" for c in sums], *[f"__off_{c}" for c in sums])

@@ -14,7 +14,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.functions.columns import broadcast_if_small
 from pitchlab.functions.ranking import ranked
 from pitchlab.sources.tables import EEG_CHANNELS, PLAYER_RATINGS
 
@@ -82,12 +81,12 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], null_token
 
     A value missing from ``codes`` gets a null code. The output column is
     ``<col><suffix>`` unless ``names`` gives another name. The code table is
-    counted and broadcast when small, so rows are never shuffled by category
-    value (one value can hold most rows). ``codes`` should be cheap to read
-    twice, as the output of :func:`frequency_codes` is.
+    written first: Spark then knows its size in bytes and broadcasts it under
+    the session's threshold, so rows are not shuffled by category value (one
+    value can hold most rows); a larger one is joined with skew splitting.
     """
     names = names or {}
-    codes = broadcast_if_small(codes, write_first=False)
+    codes = stage(codes, "category_codes")
     out = df
     for c in cols:
         key = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_token))
@@ -149,7 +148,7 @@ def tennis_player_rows(matches: DataFrame, per_side_index: bool = False) -> Data
         key = F.coalesce(F.col("entry"), F.lit(NULL_TOKEN_TENNIS))
         lookup = codes.select(F.col("column_name").alias("__side"), F.col("value").alias("__v"),
                               F.col("code").cast("double").alias("entryIndex"))
-        lookup = broadcast_if_small(lookup, write_first=False)
+        lookup = stage(lookup, "category_codes")
         coded = coded.join(lookup, (side == F.col("__side")) & (key == F.col("__v")), "left")
     else:
         coded = apply_codes(coded, codes, ["entry"], NULL_TOKEN_TENNIS,

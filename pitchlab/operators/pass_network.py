@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.functions.columns import broadcast_if_small
+from pitchlab.session import stage
 
 
 def kept_passes(events: DataFrame, team_id: int | None = 217) -> DataFrame:
@@ -68,9 +68,10 @@ def pass_triplets(vertices: DataFrame, edges: DataFrame, by: Sequence[str] = ())
     """Each edge with both vertex names (empty text for an unknown vertex).
 
     Edges are one row per pass, so a busy passer is a hot join key; the
-    vertex table (one row per player) is broadcast when small.
+    vertex table (one row per player) is written first, so that Spark knows its
+    size and broadcasts it under the session's threshold.
     """
-    vertices = broadcast_if_small(vertices)
+    vertices = stage(vertices, "vertices")
     src = vertices.select(*by, F.col("id").alias("src_id"), F.col("name").alias("src_name"))
     dst = vertices.select(*by, F.col("id").alias("dst_id"), F.col("name").alias("dst_name"))
     return (edges.join(src, [*by, "src_id"], "left").join(dst, [*by, "dst_id"], "left")

@@ -99,35 +99,28 @@ def test_vector_parser_agrees_with_python(spark):
     assert valid > 50
 
 
-def test_ranked_paths_agree_with_brute_force(spark):
+def test_ranks_and_running_sums_agree_with_brute_force(spark):
     from pitchlab.functions.ranking import ranked
     rng = random.Random(3)
-    data = [(rng.choice(["a", "b", "c"]), rng.randrange(40), i, rng.randrange(9)) for i in range(2500)]
+    groups = ["a", "b", None]
+    data = [(rng.choice(groups), rng.randrange(40), i, rng.randrange(9)) for i in range(2500)]
     df = spark.createDataFrame(data, "g STRING, v INT, id INT, w INT")
-    expected = {}
-    for g in "abc":
-        run = 0
-        members = sorted((d for d in data if d[0] == g), key=lambda d: (-d[1], d[2]))
-        total = sum(d[3] for d in members)
-        for i, d in enumerate(members):
-            run += d[3]
-            expected[d[2]] = (i + 1, run, total)
-    for limit in (10, 10_000):  # the range-sorted path, then the plain window
-        out = ranked(df, ["g"], [F.desc("v"), F.asc("id")], sums=["w"], partitions=7,
-                     local_max_rows=limit).collect()
+    for group, members_of in ((["g"], groups), ([], [...])):
+        expected = {}
+        for g in members_of:
+            run = 0
+            members = sorted((d for d in data if g is ... or d[0] == g), key=lambda d: (-d[1], d[2]))
+            total = sum(d[3] for d in members)
+            for i, d in enumerate(members):
+                run += d[3]
+                expected[d[2]] = (i + 1, run, total)
+        out = ranked(df, group, [F.desc("v"), F.asc("id")], sums=["w"], partitions=7).collect()
         assert {r.id: (r["rank"], r.running_w, r.total_w) for r in out} == expected
 
 
-def test_broadcast_only_under_the_bound(spark):
-    from pitchlab.functions.columns import broadcast_if_small
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        marked = big.join(broadcast_if_small(small, max_rows=10), "k")
-        plain = big.join(broadcast_if_small(small, max_rows=2), "k")
-        assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert marked.count() == plain.count() == 5
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_very_long_quoted_field(spark):
+    from pitchlab.functions.columns import csv_fields
+    long = "x," * 50_000 + '""'
+    row = spark.createDataFrame([(f'a,"{long}",b',)], "line STRING").select(
+        csv_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["a", long.replace('""', '"'), "b"]
