@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pitchlab.llm.words import Words, as_bytes, mix, word_batches
 from pitchlab.session import run_dir
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 MIN_BLOCKS = 8
 HELD_EVERY = 8
 CONTEXT_BUCKETS = 24
