@@ -11,8 +11,8 @@ full sets.
 Groups of copies can be huge, so no group is ever compared pair by pair.
 Documents with equal sets are one node. In each table every node meets the
 node with the most exact copies, the likely original; what is still apart
-after that is compared with the neighbour that agrees in further tables,
-until a round confirms no new link.
+after that is compared with neighbours that agree in a further table, until a
+round confirms no new link (four rounds at most).
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MINS = 2 * BANDS * BAND_ROWS
 PERCENT = 80
 _LIKELY = MINS // 2  # equal minima; a pair at 80 % has fewer once in 100,000
 _SEEDS = mix(np.arange(1, 2 * MINS + 1, dtype=np.uint64)) | np.uint64(1)
-_MAX_ROUNDS = 6
+_MAX_ROUNDS = 4
 
 
 def _shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -81,37 +81,49 @@ def _table_keys() -> Column:
                      for i in range(BANDS) for j in range(BANDS)])
 
 
-def _pairs_with_originals(nodes: DataFrame) -> DataFrame:
-    """In each table, every node beside the one with the most exact copies."""
-    rows = nodes.select("id", "copies", F.explode(_table_keys()).alias("key"))
+def _shared_tables(nodes: DataFrame) -> DataFrame:
+    """The rows of all tables whose key at least two nodes have.
+
+    ``first`` is the node of that key with the most exact copies; ``further``
+    holds the node's keys in the tables that later rounds order by. Most keys
+    belong to one node only, so this is small beside the tables themselves.
+    """
+    tables = BANDS * BANDS
+    rows = nodes.select("id", "copies", F.posexplode(_table_keys()).alias("at", "key"))
     first = rows.groupBy("key").agg(
         F.min(F.struct((-F.col("copies")).alias("c"), F.col("id"))).alias("first"),
-        F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.col("first.id").alias("other"))
-    return rows.join(first, "key").select("id", "other")
+        F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.col("first.id").alias("first"))
+    shared = stage(rows.select("id", "at", "key").join(first, "key"), "shared_tables")
+    keyed = nodes.select("id", _table_keys().alias("keys"))
+    return stage(shared.join(keyed, "id").select("key", "id", "first", F.transform(
+        F.sequence(F.lit(1), F.lit(_MAX_ROUNDS)),
+        lambda k: F.get("keys", F.pmod(F.col("at") + k * (BANDS + 1), F.lit(tables)))
+    ).alias("further")), "shared_tables")
 
 
-def _pairs_of_neighbours(nodes: DataFrame, step: int) -> DataFrame:
-    """In each table, nodes of different components that also agree elsewhere.
+def _pairs_with_originals(tables: DataFrame) -> DataFrame:
+    """Every node beside the likely originals that it meets in two tables."""
+    return tables.filter("id != first").groupBy("id", F.col("first").alias("other")).agg(
+        F.count(F.lit(1)).alias("n")).filter("n > 1").select("id", "other")
 
-    Rows of one table key are put in the order of the key they have in another
-    table (``step`` tells which); neighbours in that order are paired. Ranges of
-    the order are dealt to tasks, so a frequent key is shared by many.
-    """
-    tables = BANDS * BANDS
-    keyed = nodes.select("id", "component", _table_keys().alias("keys"))
-    rows = keyed.select("id", "component", "keys", F.posexplode("keys").alias("at", "key"))
 
-    def further(k: int) -> Column:
-        return F.get("keys", F.pmod(F.col("at") + k * (BANDS + 1), F.lit(tables)))
+def _pairs_of_neighbours(tables: DataFrame, joined: DataFrame, step: int) -> DataFrame:
+    """Nodes of different components that agree in a table and in a further one.
 
-    rows = rows.select("key", further(step).alias("next"), further(step + 1).alias("last"),
-                       "id", "component")
+    Rows of a table key are put in the order of the key they have in the other
+    table (``step`` tells which); equal neighbours in that order are paired.
+    Ranges of the order are dealt to tasks, so a frequent key is shared by many.
+    """
+    rows = tables.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
+        F.xxhash64("key", F.get("further", F.lit(step - 1))).alias("key"), "id",
+        F.get("further", F.lit(step % _MAX_ROUNDS)).alias("next"),
+        F.coalesce("component", "id").alias("component"))
     mixed = rows.groupBy("key").agg(
         F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("key")
-    n = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = stage(rows.join(mixed, "key", "left_semi"), "open_tables").repartitionByRange(
-        n, "key", "next", "last", "id").sortWithinPartitions("key", "next", "last", "id")
-    kind = nodes.schema["id"].dataType.simpleString()
+        n, "key", "next", "id").sortWithinPartitions("key", "next", "id")
+    kind = tables.schema["id"].dataType.simpleString()
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
@@ -194,14 +206,13 @@ def groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     nodes = stage(found.join(sets.select(F.col("node").alias("id"), "copies"), "id").select(
         "id", "copies", "n_shingles", "mins").dropDuplicates(["id"]), "distinct_signatures")
 
-    links = stage(_confirmed(_pairs_with_originals(nodes), nodes, docs, words, id_col, text_col),
+    tables = _shared_tables(nodes)
+    links = stage(_confirmed(_pairs_with_originals(tables), nodes, docs, words, id_col, text_col),
                   "confirmed_links")
     joined = components(links)
-    for step in range(1, _MAX_ROUNDS):
-        placed = nodes.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        more = stage(_confirmed(_pairs_of_neighbours(placed, step), nodes, docs, words, id_col,
-                                text_col), "confirmed_links")
+    for step in range(1, _MAX_ROUNDS + 1):
+        more = stage(_confirmed(_pairs_of_neighbours(tables, joined, step), nodes, docs, words,
+                                id_col, text_col), "confirmed_links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
