@@ -172,7 +172,7 @@ def screen(docs: DataFrame, host_col: str = "source", text_col: str = "text",
     The text is read once; measures, not texts, are written down and joined.
     Other columns of ``docs`` are kept unless they share a name with a measure.
     """
-    light = measure(docs.drop(*MEASURES, "n_lines"), text_col)
+    light = measure(docs.drop(*MEASURES, "n_lines", "host_rate", "host_rejected"), text_col)
     failures = stage(with_failures(light.drop(text_col), rules), "rule_failures")
     return judge(failures, host_verdicts(failures, host_col, rules), host_col)
 

@@ -8,6 +8,8 @@ covers its domain and all sub-domains.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,17 +62,17 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     active in, so that a capture meets only the entries of its own month.
     A capture without a host or a date is matched by nothing.
     """
-    seen = captures.withColumn("host", host(F.col(url_col)))
+    seen = captures.drop("matches", "blocked").withColumn("host", host(F.col(url_col)))
     day = F.to_date(F.col(fetched_col))
     visits = seen.select("host", day.alias("__day")).filter(
         F.col("host").isNotNull() & F.col("__day").isNotNull()).distinct()
-    last = visits.agg(F.max("__day")).first()[0]
+    last = visits.agg(F.max("__day")).first()[0] or date.min
     month = F.trunc("__day", "month")
     entries = validity(changes).filter(F.col("active_from") <= F.lit(last)).withColumn(
         "__month", F.explode(F.sequence(
             F.trunc("active_from", "month"),
-            F.trunc(F.least(F.coalesce("active_to", F.lit(last)), F.greatest(
-                F.lit(last), F.col("active_from"))), "month"),
+            F.trunc(F.greatest(F.least(F.coalesce("active_to", F.lit(last)), F.lit(last)),
+                               F.col("active_from")), "month"),
             F.expr("interval 1 month"))))
     asked = visits.withColumn("domain", F.explode(parent_domains(F.col("host")))).withColumn(
         "__month", month)
