@@ -66,7 +66,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame, url_col: str = "url"
     day = F.to_date(F.col(fetched_col))
     visits = seen.select("host", day.alias("__day")).filter(
         F.col("host").isNotNull() & F.col("__day").isNotNull()).distinct()
-    last = visits.agg(F.max("__day")).first()[0] or date.min
+    last = visits.agg(F.max("__day")).first()[0] or date(1970, 1, 1)
     month = F.trunc("__day", "month")
     entries = validity(changes).filter(F.col("active_from") <= F.lit(last)).withColumn(
         "__month", F.explode(F.sequence(
