@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.session import stage
@@ -178,3 +178,54 @@ def pass_link_layout(nodes: DataFrame, links: DataFrame, scale: int = 10,
     return (links.join(src, [*by, "src_id"], "left").join(dst, [*by, "dst_id"], "left")
             .select(*by, "src_id", "dst_id", "passes", "x1", "y1", "x2", "y2",
                     F.least(F.lit(255).cast("bigint"), F.col("passes") * 20).alias("alpha")))
+
+
+def _pass_ends(passes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Two rows per pass, one for each player in it, from one scan."""
+    both = F.array(
+        F.struct(F.col("player_id").alias("player_id"), F.col("player_name").alias("name"),
+                 F.lit(1).alias("is_made")),
+        F.struct(F.col("recipient_id").alias("player_id"), F.col("recipient_name").alias("name"),
+                 F.lit(0).alias("is_made")))
+    return passes.select(*by, F.inline(both))
+
+
+def centrality(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per network and player: name, passes ``made`` and ``received``, their
+    ``total`` and ``hub_rank`` (equal totals share a rank)."""
+    players = _pass_ends(passes.where(F.col("player_id").isNotNull()), by).groupBy(*by, "player_id").agg(
+        F.min("name").alias("name"), F.sum("is_made").alias("made"),
+        F.sum(1 - F.col("is_made")).alias("received"), F.count(F.lit(1)).alias("total"))
+    # A network has a squad's worth of rows, so ranking one is a small sort.
+    return players.withColumn(
+        "hub_rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("total"))).cast("int"))
+
+
+def named_links(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Passes per ordered pair of players, with the smallest name that each
+    player carries in the network.
+
+    Passes are first counted per pair with the smallest name at either end; the
+    names are then completed from those few rows, not from the passes.
+    """
+    links = stage(passes.where(F.col("player_id").isNotNull()).groupBy(
+        *by, F.col("player_id").alias("src_id"), F.col("recipient_id").alias("dst_id")).agg(
+        F.min("player_name").alias("from_name"), F.min("recipient_name").alias("to_name"),
+        F.count(F.lit(1)).alias("passes")), "pass_links")
+    names = links.select(*by, F.inline(F.array(
+        F.struct(F.col("src_id").alias("id"), F.col("from_name").alias("name")),
+        F.struct(F.col("dst_id").alias("id"), F.col("to_name").alias("name"))))).groupBy(
+        *by, "id").agg(F.min("name").alias("name"))
+    for side in ("src", "dst"):
+        links = links.join(names.select(*by, F.col("id").alias(f"{side}_id"),
+                                        F.col("name").alias(f"{side}_name")), [*by, f"{side}_id"])
+    return links.select(*by, "src_id", "src_name", "dst_id", "dst_name", "passes")
+
+
+def name_variants(events: DataFrame) -> DataFrame:
+    """Every spelling, with its number of uses, of players who have several."""
+    uses = _pass_ends(events, ()).where(
+        F.col("player_id").isNotNull() & F.col("name").isNotNull()).groupBy("player_id", "name").agg(
+        F.count(F.lit(1)).alias("uses"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
+    return uses.withColumn("n", spellings).where("n > 1").drop("n")

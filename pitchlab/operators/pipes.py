@@ -222,7 +222,7 @@ def _ceil_root(n: int, d: int) -> int:
 
 
 def tree_reduce(df: DataFrame, command: str, depth: int = 2, fmt: str = "text",
-                **options) -> DataFrame:
+                parts: int | None = None, **options) -> DataFrame:
     """Reduce all records to the output of one final command run.
 
     The command runs on every partition first. With ``P`` partitions and
@@ -231,17 +231,19 @@ def tree_reduce(df: DataFrame, command: str, depth: int = 2, fmt: str = "text",
     ``depth - 1``; at depth 2 the results are merged into one partition and
     the command runs once more, unless only one partition was reduced. The
     command must be associative and commutative and accept its own output.
+    ``parts`` is the number of partitions of ``df`` where it is known: asking a
+    shuffled DataFrame for it runs everything before the shuffle.
     """
     if depth < 2:
         raise ValueError(f"depth must be at least 2, got {depth}")
-    parts = df.rdd.getNumPartitions()
+    parts = df.rdd.getNumPartitions() if parts is None else parts
     reduced = pipe(df, command, fmt, fmt, **options)
     if parts <= 1:
         return reduced
     if depth > 2:
         scale = max(_ceil_root(parts, depth), 2)
-        return tree_reduce(reduced.repartition(max(parts // scale, 1)), command, depth - 1,
-                           fmt, **options)
+        fewer = max(parts // scale, 1)
+        return tree_reduce(reduced.repartition(fewer), command, depth - 1, fmt, fewer, **options)
     return pipe(reduced.repartition(1), command, fmt, fmt, **options)
 
 

@@ -71,9 +71,12 @@ ALERT_SCHEMA = ("window_start TIMESTAMP, token STRING, outlier_score DOUBLE, "
 
 
 def alert_batches(messages: DataFrame, model: iforest.IsolationForestModel, out: str,
-                  checkpoint: str) -> None:
+                  checkpoint: str, processing_time: str | None = None):
     """Run the alert stream into ``out``, one ``batch_id`` partition per
-    micro-batch, until the available input is processed.
+    micro-batch, until the available input is processed. With
+    ``processing_time`` (such as ``"60 seconds"``) it goes on watching for new
+    messages at that interval. Returns the ``StreamingQuery``, which is still
+    running in that case.
 
     Per micro-batch: tokens that are not valid vectors are dropped, the rest
     are de-duplicated per (window, token) by a grouped aggregation that
@@ -110,8 +113,12 @@ def alert_batches(messages: DataFrame, model: iforest.IsolationForestModel, out:
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
         pairs.unpersist()
 
-    (valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    writer = valid.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:

@@ -85,6 +85,59 @@ def match_pass_involvement(spark: SparkSession, folder: str) -> DataFrame:
     return pn.pass_involvement(_all_passes(spark, folder), by=MATCH_TEAM)
 
 
+def match_pass_named_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Passes per ordered pair of players with both names, for every team in
+    every match."""
+    return pn.named_links(_all_passes(spark, folder), by=MATCH_TEAM)
+
+
+def pass_network_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """Players of every team in every match ranked by passes made and received;
+    rank 1 is the team's hub."""
+    return pn.centrality(_all_passes(spark, folder), by=MATCH_TEAM)
+
+
+def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Players whom the match events record under more than one name."""
+    return pn.name_variants(tables.match_events(spark, folder))
+
+
+# Reference SQL: named links of every team in every match.
+MATCH_PASS_NAMED_LINKS_SQL = """
+WITH kept AS (SELECT * FROM match_events WHERE event_type = 'Pass' AND player_id IS NOT NULL
+              AND recipient_id IS NOT NULL),
+names AS (SELECT match_id, team_id, id, min(name) AS name FROM (
+            SELECT match_id, team_id, player_id AS id, player_name AS name FROM kept
+            UNION ALL SELECT match_id, team_id, recipient_id, recipient_name FROM kept)
+          GROUP BY ALL)
+SELECT k.match_id, k.team_id, k.player_id, s.name, k.recipient_id, d.name, count(*)
+FROM kept k JOIN names s ON (k.match_id, k.team_id, k.player_id) = (s.match_id, s.team_id, s.id)
+JOIN names d ON (k.match_id, k.team_id, k.recipient_id) = (d.match_id, d.team_id, d.id)
+GROUP BY ALL
+"""
+
+# Reference SQL: passes made and received with each team's ranking per match.
+PASS_NETWORK_CENTRALITY_SQL = """
+WITH kept AS (SELECT * FROM match_events WHERE event_type = 'Pass' AND player_id IS NOT NULL
+              AND recipient_id IS NOT NULL),
+ends AS (SELECT match_id, team_id, player_id AS id, player_name AS name, 1 AS made, 0 AS got FROM kept
+         UNION ALL SELECT match_id, team_id, recipient_id, recipient_name, 0, 1 FROM kept),
+sums AS (SELECT match_id, team_id, id, min(name) AS name, sum(made)::BIGINT AS made,
+                sum(got)::BIGINT AS received, count(*) AS total FROM ends GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY match_id, team_id ORDER BY total DESC)::INT FROM (
+  SELECT match_id, team_id, id, name, made, received, total FROM sums)
+"""
+
+# Reference SQL: every spelling of players who have several.
+PLAYER_NAME_VARIANTS_SQL = """
+WITH uses AS (SELECT player_id AS id, player_name AS name FROM match_events
+              UNION ALL SELECT recipient_id, recipient_name FROM match_events),
+pairs AS (SELECT id, name, count(*) AS n FROM uses WHERE id IS NOT NULL AND name IS NOT NULL
+          GROUP BY ALL)
+SELECT id, name, n FROM pairs WHERE id IN (SELECT id FROM pairs GROUP BY id HAVING count(*) > 1)
+"""
+
+
 def _read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(out).where(F.col("outcome") == outcome).select(*columns)
 
@@ -107,7 +160,8 @@ def team_pass_network(spark: SparkSession, folder: str, out: str | None = None,
 
     A kept pass line has enough fields, type exactly ``Pass``, the team's id
     and an integer recipient id. Short lines, and kept passes whose passer id
-    is not an integer, are quarantined with file and line number. Writes
+    is not an integer, are quarantined with file and line number, and so are pass
+    lines whose team or recipient id is there but unreadable. Writes
     ``out/nodes``, ``out/links`` and ``out/quarantine``; returns the links.
     """
     out = out or run_dir(spark, "team_pass_network")
@@ -116,7 +170,11 @@ def team_pass_network(spark: SparkSession, folder: str, out: str | None = None,
                & F.col("recipient_id").isNotNull())
     classified = parsed.withColumn(
         "reason", F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(is_pass & F.col("player_id").isNull(), F.lit(NOT_AN_ID)))
+        .when((F.col("event_type") == "Pass") & F.coalesce(
+            F.col("team_id") == F.lit(team_id), F.lit(True)), F.col("unread_id"))
+        )
+    classified = classified.withColumn("reason", F.coalesce(
+        "reason", F.when(is_pass & F.col("player_id").isNull(), F.lit(NOT_AN_ID))))
     # One scan and one write: kept passes and quarantined lines, split by outcome.
     staged = classified.where(F.col("reason").isNotNull() | is_pass).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "pass").otherwise("quarantined"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.operators import pipes
+from pitchlab.session import stage
 from pitchlab.sources import tables
 
 # Shell commands; each reads "$INPUT" and writes "$OUTPUT".
@@ -20,7 +21,7 @@ SUM_INTEGERS = "awk '{ s += $1 } END { printf \"%.0f\\n\", s + 0 }' \"$INPUT\" >
 COUNT_PER_VALUE = "sort \"$INPUT\" | uniq -c | awk '{ print $2 \" \" $1 }' > \"$OUTPUT\""
 COUNT_MIN_MAX = ("awk 'BEGIN { n = 0 } { if (n == 0 || $1 + 0 < lo) lo = $1 + 0; "
                  "if (n == 0 || $1 + 0 > hi) hi = $1 + 0; n++ } "
-                 "END { if (n == 0) print \"0  \"; else print n \" \" lo \" \" hi }' "
+                 "END { if (n == 0) print \"0  \"; else printf \"%.0f %.0f %.0f\\n\", n, lo, hi }' "
                  "\"$INPUT\" > \"$OUTPUT\"")
 NEWLINES_PER_FILE = ("for f in \"$INPUT\"/*; do [ -f \"$f\" ] || continue; "
                      "n=$(wc -l < \"$f\" | tr -d ' '); "
@@ -92,7 +93,10 @@ def file_digests(files: DataFrame) -> DataFrame:
 
 
 def require_unique_names(files: DataFrame, col: str = "name") -> DataFrame:
-    """Fail when two output files share a name; otherwise return ``files``."""
+    """Fail when two output files share a name; otherwise return ``files``.
+
+    The files are written first, so the command that makes them runs once."""
+    files = stage(files, "output_files")
     clash = files.groupBy(col).count().where(F.col("count") > 1).limit(1).collect()
     if clash:
         raise ValueError(f"two output files are named {clash[0][col]!r}")

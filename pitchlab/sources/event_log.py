@@ -8,7 +8,7 @@ quarantine with a reason instead of failing the job or dropping them silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.functions.columns import csv_fields, field, to_int, to_long, truncated_int
@@ -41,12 +41,18 @@ def parse_event_lines(lines: DataFrame, positions: dict[str, int] | None = None,
     each file is its header and yields nothing. ``positions`` overrides the
     field position of any output column. Empty fields and numbers that do not
     parse become null; coordinates are decimals truncated toward zero; a line
-    with fewer than ``min_fields`` fields gets a reason.
+    with fewer than ``min_fields`` fields gets a reason. ``unread_id`` names a
+    team or recipient id that is there but is not an integer.
     """
     pos = {**DEFAULT_POSITIONS, **(positions or {})}
     split = lines.where(F.col("line_no") != 1).select(
         "file_name", "line_no", csv_fields(F.col("line")).alias("f"))
     f = F.col("f")
+
+    def unread(column: str, parse) -> Column:
+        text = field(f, pos[column])
+        return text.isNotNull() & parse(text).isNull()
+
     return split.select(
         "file_name", "line_no",
         field(f, pos["event_type"]).alias("event_type"),
@@ -59,6 +65,8 @@ def parse_event_lines(lines: DataFrame, positions: dict[str, int] | None = None,
         field(f, pos["recipient_name"]).alias("recipient_name"),
         truncated_int(field(f, pos["end_x"])).alias("end_x"),
         truncated_int(field(f, pos["end_y"])).alias("end_y"),
+        F.when(unread("team_id", to_int), F.lit("team id is not an integer")).when(
+            unread("recipient_id", to_long), F.lit("recipient id is not an integer")).alias("unread_id"),
         F.when(F.size(f) < min_fields, F.lit(f"fewer than {min_fields} fields")).alias("reason"),
     )
 

@@ -35,6 +35,8 @@ def read_sensor_recordings(spark: SparkSession, root: str, depth: int = 3,
     df = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
           .option("nanValue", "NaN").option("mode", "PERMISSIVE").csv(glob))
     path = F.col("_metadata.file_path")
+    # The path comes as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     relative = F.regexp_extract(path, r"([^/]+(?:/[^/]+){%d})$" % depth, 1)
     return df.select(relative.alias("source_file"), *df.columns)
 

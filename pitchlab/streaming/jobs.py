@@ -11,14 +11,16 @@ from pitchlab.sources.tables import EEG_MESSAGES_SCHEMA
 
 
 def message_stream(spark: SparkSession, folder: str, table: str = "eeg_messages",
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Read the Parquet files of ``table`` in ``folder`` as a stream, oldest
-    file first. Any streaming source with the same columns can replace it."""
-    reader = (spark.readStream.schema(EEG_MESSAGES_SCHEMA)
-              .option("pathGlobFilter", f"{table}.parquet"))
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``table`` in ``folder`` as a stream, oldest file first, whether it
+    is one Parquet file or a folder of them. All files there are make one
+    micro-batch unless ``max_files_per_trigger`` says otherwise. Any streaming
+    source with the same columns can replace it."""
+    reader = spark.readStream.schema(EEG_MESSAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern, unlike a plain path, takes a single file as well as a folder.
+    return reader.parquet(f"{folder}/{table}.parque[t]")
 
 
 def run_to_parquet(stream: DataFrame, out: str, checkpoint: str, name: str | None = None) -> None:

@@ -226,3 +226,27 @@ def test_pass_involvement_worked_case(spark):
     got = {r.id: (r.made, r.received, r.made_share)
            for r in pn.pass_involvement(pn.kept_passes(_events(spark, data))).collect()}
     assert got == {1: (2, 2, 0.5), 2: (2, 1, 0.5), 3: (0, 1, 0.0)}
+
+
+@pytest.mark.parametrize("name", ["match_pass_named_links", "pass_network_centrality",
+                                  "player_name_variants"])
+def test_named_pass_queries_match_sql(spark, odd_dir, mid_dir, name):
+    for folder in (odd_dir, mid_dir):
+        expected = duck(folder).execute(getattr(jobs, f"{name.upper()}_SQL")).fetchall()
+        assert rows(getattr(jobs, name)(spark, folder).collect()) == rows(expected)
+
+
+def test_unreadable_recipient_is_quarantined(spark, scratch):
+    def line(recipient):
+        fields = [""] * 90
+        fields[7], fields[13], fields[73], fields[79] = "Pass", "217", "5", recipient
+        return ",".join(fields)
+
+    lines = [("e/1.csv", 1, "header"), ("e/1.csv", 2, line("x9")), ("e/1.csv", 3, line("9")),
+             ("e/1.csv", 4, line(""))]
+    spark.createDataFrame(lines, "file_name STRING, line_no LONG, line STRING").write.parquet(
+        f"{scratch}/event_lines.parquet")
+    links = jobs.team_pass_network(spark, scratch, out=f"{scratch}/out").collect()
+    held = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert [(r.src_id, r.dst_id) for r in links] == [(5, 9)]
+    assert [(r.line_no, r.reason) for r in held] == [(2, "recipient id is not an integer")]

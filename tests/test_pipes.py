@@ -131,3 +131,11 @@ def test_file_name_clashes_fail(spark):
     dup = spark.createDataFrame([("a.txt", "1\n")], "name STRING, content STRING")
     with pytest.raises(ValueError, match="two output files"):
         jobs.require_unique_names(dup.unionByName(dup))
+
+
+def test_reduce_runs_the_command_once_per_partition_and_level(spark, scratch):
+    command = f'echo x >> "{scratch}/runs"; awk \'{{ s += $1 }} END {{ printf "%.0f\\n", s + 0 }}\' "$INPUT" > "$OUTPUT"'
+    numbers = spark.range(1, 101, numPartitions=16).selectExpr("CAST(id AS STRING) AS value")
+    assert pipes.tree_reduce(numbers, command, 3).first().value == "5050"
+    with open(f"{scratch}/runs") as runs:
+        assert len(runs.readlines()) == sum(pipes.reduce_plan(16, 3))

@@ -44,3 +44,14 @@ def test_header_csv_typed_by_position(spark, scratch):
     assert [tuple(r) for r in got] == [(1, "x"), (2, None)]
     text = files.read_text_records(spark, path).collect()
     assert [r.value for r in text] == ["a,b", "1,x", "2,"]
+
+
+def test_recording_paths_with_special_characters(spark, scratch):
+    import os
+
+    from pitchlab.sources.files import read_sensor_recordings
+    name = "s 1/day+1/é%20/rec_1.csv"
+    os.makedirs(os.path.dirname(f"{scratch}/{name}"))
+    with open(f"{scratch}/{name}", "w") as out:
+        out.write(",".join(f"c{i}" for i in range(26)) + "\n" + ",".join(["1.0"] * 26) + "\n")
+    assert read_sensor_recordings(spark, scratch).first().source_file == name

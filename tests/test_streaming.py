@@ -171,3 +171,10 @@ def test_sink_with_processing_time_trigger(spark, odd_dir, scratch):
         query.stop()
     assert spark.read.parquet(f"{scratch}/out").count() == msg.message_tokens(
         tables.eeg_messages(spark, odd_dir)).count()
+
+
+def test_table_stored_as_a_folder_is_read_whole(spark, odd_dir, scratch):
+    table = spark.read.parquet(f"{odd_dir}/eeg_messages.parquet")
+    table.repartition(5).write.parquet(f"{scratch}/in/eeg_messages.parquet")
+    run_to_parquet(message_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/out").count() == table.count()
