@@ -13,6 +13,8 @@ lanes that their differing paragraphs do not touch, which gives a likeness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,25 +30,31 @@ def paragraphs(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
 
 
-def _lane(digest: Column, lane: int | Column) -> Column:
-    return F.pmod(F.xxhash64(digest, F.lit(lane) if isinstance(lane, int) else lane),
-                  F.lit(MODULUS))
+def _lane(digest: Column, lane: int) -> Column:
+    return F.pmod(F.xxhash64(digest, F.lit(lane)), F.lit(MODULUS))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def multiset_sum(items: Column) -> Column:
     """The lane sums of an array of texts (array of ``LANES`` bigints)."""
+    def total(values: Column, value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0).cast("bigint"),
+                           lambda so_far, v: F.pmod(so_far + value(v), F.lit(MODULUS)))
+
+    def lanes(hashed: Column) -> Column:
+        dense = [total(hashed, lambda h: _lane(h["digest"], k)) for k in range(DENSE)]
+        sparse = [total(F.filter(hashed, lambda h: h["spot"] == k), lambda h: h["value"])
+                  for k in range(SPARSE)]
+        return F.array(*dense, *sparse)
+
     digests = F.transform(items, lambda p: F.sha2(p, 256))
-    dense = [F.aggregate(digests, F.lit(0).cast("bigint"),
-                         lambda total, d: F.pmod(total + _lane(d, k), F.lit(MODULUS)))
-             for k in range(DENSE)]
-    # (lane, value) of each paragraph as one number, so a lane's sum is one pass.
-    spots = F.transform(digests, lambda d: F.struct(
-        F.pmod(F.xxhash64(d, F.lit(-1)), F.lit(SPARSE)).cast("int").alias("lane"),
-        _lane(d, -2).alias("value")))
-    sparse = F.transform(F.sequence(F.lit(0), F.lit(SPARSE - 1)), lambda lane: F.aggregate(
-        F.filter(spots, lambda s: s["lane"] == lane), F.lit(0).cast("bigint"),
-        lambda total, s: F.pmod(total + s["value"], F.lit(MODULUS))))
-    return F.concat(F.array(*dense), sparse)
+    return _once(F.transform(digests, lambda d: F.struct(
+        d.alias("digest"), F.pmod(F.xxhash64(d, F.lit(-1)), F.lit(SPARSE)).alias("spot"),
+        _lane(d, -2).alias("value"))), lanes)
 
 
 def add(left: Column, right: Column) -> Column:
