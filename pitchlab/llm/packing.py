@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.llm.tokens import encoder
+from pitchlab.llm.tokens import TextEncoder
 from pitchlab.llm.words import as_bytes
 from pitchlab.session import run_dir
 
@@ -132,7 +132,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 2048, open_windows: i
         windows, schema = Windows(capacity, open_windows, TaskContext.get().partitionId() << 32), None
 
         def rows():
-            for piece in pieces(source, encoder(vocabulary).encode):
+            for piece in pieces(source, TextEncoder(vocabulary).encode):
                 yield windows.add(piece)
             yield from windows.leave()
 

@@ -13,7 +13,6 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -204,17 +203,12 @@ class TreeModel:
         return chance
 
 
-@lru_cache(maxsize=1)
-def default_model() -> TreeModel:
-    return TreeModel(labelled_pages())
-
-
-def main_text(html: str | None, model: TreeModel | None = None) -> str:
+def main_text(html: str | None, model: TreeModel) -> str:
     """The blocks of main text in page order, one per line; empty if none."""
     if not html:
         return ""
     page = Page(html)
-    chance = (model or default_model()).marginals(page)
+    chance = model.marginals(page)
     return "\n".join(text for node, text in page.texts if chance[node] >= 0.5)
 
 
@@ -224,12 +218,13 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     Pages are read whole. A null or empty page has an empty text.
     """
+    model = TreeModel(labelled_pages())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                texts = [main_text(h) for h in part.column(2).to_pylist()]
+                texts = [main_text(h, model) for h in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.string()),
                      pa.array(map(len, texts), pa.int64())],

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
-from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
@@ -131,9 +130,3 @@ class TextEncoder:
             cuts = upto[words.first]
             out.extend(ids[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
         return out
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """One encoder per vocabulary file and Python process."""
-    return TextEncoder(path)

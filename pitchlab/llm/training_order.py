@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlab.llm.tokens import encoder
+from pitchlab.llm.tokens import TextEncoder
 from pitchlab.llm.words import as_bytes, mix
 from pitchlab.session import run_dir
 
@@ -60,7 +60,7 @@ def token_sequences(docs: DataFrame, vocabulary: str, length: int, end_id: int,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = TextEncoder(vocabulary)
         width = "<u2" if encode.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         part, place = TaskContext.get().partitionId(), 0
         rest = np.zeros(0, dtype=width)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm import (fingerprints, host_rules, language_model, mixing, near_duplicates, packing,
                           toxicity, training_order, words)
-from pitchlab.llm.tokens import encoder, vocabulary_path
+from pitchlab.llm.tokens import TextEncoder, vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -181,9 +181,9 @@ def test_training_order_round_trip(odd_docs, no_docs, scratch):
     got = Counter()
     for r in rows:
         got.update(np.frombuffer(r.ids, dtype="<u2")[:r.n_tokens].tolist())
-    expected = Counter()
+    expected, encoder = Counter(), TextEncoder(path)
     for r in odd_docs.collect():
-        expected.update(encoder(path)._whole(r.text or "") + [1])
+        expected.update(encoder._whole(r.text or "") + [1])
     assert got == expected
     rest = training_order.read_from(odd_docs.sparkSession, f"{scratch}/shards", 150, stride=100)
     assert {r.slot for r in rest.collect()} == set(range(150, len(rows)))
@@ -205,19 +205,20 @@ def test_packing_holds_every_token_once(odd_docs, no_docs):
     assert sum(sum(r.length for r in m) < 256 for m in sequences.values()) <= 2
     for r in rows:
         pieces[r.doc_id, r.start, bytes(r.ids)] += 1
+    encoder = TextEncoder(path)
     for r in odd_docs.dropDuplicates(["doc_id"]).collect():
         own = sorted((start, ids, n) for (i, start, ids), n in pieces.items() if i == r.doc_id)
         ids = np.concatenate([np.frombuffer(x, dtype="<u4") for _, x, _ in own]).tolist()
-        assert ids == encoder(path)._whole(r.text or "") + [1]
+        assert ids == encoder._whole(r.text or "") + [1]
         assert all(n == (2 if r.doc_id == 8 else 1) for *_, n in own)
     assert packing.pack(no_docs, path).count() == 0
 
 
 def test_encoder_without_word_boundaries():
-    path = vocabulary_path("byte_bpe_50k.json")
+    encoder = TextEncoder(vocabulary_path("byte_bpe_50k.json"))
     text = "It's a  test, é."
-    assert not encoder(path).by_word
-    assert encoder(path).encode([text.encode()])[0].tolist() == encoder(path)._whole(text)
+    assert not encoder.by_word
+    assert encoder.encode([text.encode()])[0].tolist() == encoder._whole(text)
 
 
 def test_toxicity_on_held_out_texts(spark, data_root, odd_docs):

@@ -4,6 +4,8 @@ import pytest
 
 from pitchlab.llm import labelled_pages, page_text, url_lists
 
+MODEL = page_text.TreeModel(page_text.labelled_pages())
+
 # Invented pages for the tests.
 ARTICLE = "The river rose again overnight and the ferry stayed in the harbour until noon."
 PAGES = [
@@ -18,15 +20,14 @@ PAGES = [
 
 @pytest.mark.parametrize("html,expected", PAGES)
 def test_main_text(html, expected):
-    assert page_text.main_text(html) == expected
+    assert page_text.main_text(html, MODEL) == expected
 
 
 def test_model_explains_its_labelled_pages():
-    model = page_text.default_model()
     wrong = total = 0
     for held in range(len(labelled_pages.LAYOUTS)):
         page, main = page_text.Page(labelled_pages.pages()[held]), []
-        for node, chance in enumerate(model.marginals(page)):
+        for node, chance in enumerate(MODEL.marginals(page)):
             above = main[page.parent[node]] if node else False
             marks = page.marks[node]
             main.append("data-main" in marks or (above and "data-extra" not in marks))
@@ -36,19 +37,18 @@ def test_model_explains_its_labelled_pages():
 
 
 def test_marginals_match_enumeration():
-    model = page_text.default_model()
     page = page_text.Page("<body><div class=post><p>One two three</p></div><p>x</p>")
     n = len(page.tag)
-    evidence = [sum(model.evidence.get(f, 0.0) for f in found) for found in page_text.features(page)]
+    evidence = [sum(MODEL.evidence.get(f, 0.0) for f in found) for found in page_text.features(page)]
     weight, main = 0.0, [0.0] * n
     for case in range(0, 1 << n, 2):  # the root is never main text
         state = [case >> v & 1 for v in range(n)]
         w = 2.718281828459045 ** sum(e for e, s in zip(evidence, state) if s)
         for v in range(1, n):
-            w *= model.step[state[page.parent[v]]][state[v]]
+            w *= MODEL.step[state[page.parent[v]]][state[v]]
         weight += w
         main = [m + w * s for m, s in zip(main, state)]
-    assert model.marginals(page) == pytest.approx([m / weight for m in main])
+    assert MODEL.marginals(page) == pytest.approx([m / weight for m in main])
 
 
 def test_extract_keeps_every_row(spark):
