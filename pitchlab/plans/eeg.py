@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlab.operators import episodes
 from pitchlab.operators import features as fx
 from pitchlab.operators import isolation_forest as iforest
 from pitchlab.session import run_dir, stage
@@ -113,6 +114,18 @@ def eeg_recording_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("flagged_share", F.col("flagged") / F.col("readings")))
 
 
+def eeg_artefact_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of neighbouring flagged readings in every recording, with start,
+    end and peak score, so that an annotator knows what to cut."""
+    rows = fx.hash_split(
+        fx.sensor_features(tables.eeg_readings(spark, folder),
+                           keep=("reading_id", "source_file", "time")),
+        "reading_id", TRAIN_SEED, TRAIN_SHARE)
+    scored = stage(_fit(rows).score(rows).drop("features"), "eeg_timed_scores")
+    threshold, _ = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
+    return episodes.flagged_episodes(scored.drop("in_training"), threshold)
+
+
 def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Train the forest, fix the 10% contamination threshold, save the model
     and score every complete reading."""
