@@ -8,11 +8,12 @@ the key of one hash table: 2 x 8 bands make 64 tables, where plain banding
 would have to compute 64 pairs of bands. Candidates are then confirmed on the
 full sets.
 
-Groups of copies can be huge, so no group is ever compared pair by pair.
-Documents with equal sets are one node. In each table every node meets the
-node with the most exact copies, the likely original; what is still apart
-after that is compared with neighbours that agree in a further table, until a
-round confirms no new link (four rounds at most).
+Groups of copies can be huge, so nodes (documents with equal sets count as one)
+first meet only the node with the most exact copies in each table, the likely
+original. That joins most of a group at little cost but may miss links, so an
+exact search follows among nodes that are still apart. Sets that overlap enough
+share one of their rarest shingles (the prefix filter): every pair that does and
+is not joined yet is compared, unless sizes or sketches prove it too different.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ BANDS = 8
 BAND_ROWS = 2
 MINS = 2 * BANDS * BAND_ROWS
 PERCENT = 80
-_LIKELY = MINS // 2  # equal minima; a pair at 80 % has fewer once in 100,000
 _SEEDS = mix(np.arange(1, 2 * MINS + 1, dtype=np.uint64)) | np.uint64(1)
-_MAX_ROUNDS = 4
+_SKETCH_BITS = 1024
+_SAMPLED_TEXTS, _MOST_COMMON = 10_000, 200_000
+_FEW_PAIRS = 8  # pairs per row up to which comparing all of them at once is cheap
 
 
 def _shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -49,27 +51,75 @@ def _shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield np.unique(runs(own, min(words, len(own)))) if len(own) else own
 
 
+def _common_shingles(docs: DataFrame, words: int, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a sample of the texts repeats, sorted, and their counts.
+
+    They only decide which shingles count as rare. Any order finds the same
+    links, so a sample is enough.
+    """
+    every = max(1, docs.count() // _SAMPLED_TEXTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shingles in _shingle_sets(as_bytes(batch.column(0)), words):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
+
+    seen = docs.filter(F.pmod(F.xxhash64(id_col, F.lit(23)), F.lit(every)) == 0).select(text_col).mapInArrow(
+        run, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 2").orderBy(
+        F.desc("n"), "shingle").limit(_MOST_COMMON).toArrow()
+    shingles = seen["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], seen["n"].to_numpy()[order]
+
+
+def _rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many of the rarest shingles that each set that overlaps enough has one
+    of them among its own."""
+    size = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
+    if not len(common) or not len(shingles):
+        return shingles[:size]
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    seen = np.where(common[at] == shingles, counts[at], 0)
+    return shingles[np.argsort(seen, kind="stable")[:size]]
+
+
 def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, two sums that identify the set, and its minima."""
+    """``id``, ``n_shingles``, two sums that identify the set, its minima, its
+    rarest shingles (rarest first) and a sketch.
+
+    A bit of the sketch tells whether an odd number of shingles falls on it, so
+    two sets differ in at least as many shingles as their sketches do in bits.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
+    common, counts = _common_shingles(docs, words, id_col, text_col)
+    shift = np.uint64(64 - (_SKETCH_BITS - 1).bit_length())
+
+    def lists(values: list[np.ndarray]) -> pa.ListArray:
+        ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(values) if values else np.zeros(0, np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, mins = [], [], []
+            sizes, sums, mins, rare, sketches = [], [], [], [], []
             for shingles in _shingle_sets(as_bytes(batch.column(1)), words):
                 sizes.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mix(shingles ^ _SEEDS[0]).sum(dtype=np.uint64)))
                 mins.append([((shingles ^ a) * b).min() >> np.uint64(32) for a, b in zip(
                     _SEEDS[:MINS], _SEEDS[MINS:])] if len(shingles) else [0] * MINS)
+                rare.append(_rarest(shingles, common, counts).view(np.int64))
+                odd = np.bincount((shingles >> shift).astype(np.int64), minlength=_SKETCH_BITS) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             one, two = np.array(sums, dtype=np.uint64).reshape(-1, 2).T.astype(np.int64)
             flat = np.array(mins, dtype=np.uint64).astype(np.uint32).reshape(-1).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
-                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, MINS, dtype=np.int32), flat)],
-                names=["id", "n_shingles", "set_a", "set_b", "mins"])
+                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, MINS, dtype=np.int32), flat),
+                 lists(rare), lists(sketches)],
+                names=["id", "n_shingles", "set_a", "set_b", "mins", "rare", "sketch"])
 
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, n_shingles long, set_a long, set_b long, mins array<int>")
+        run, f"id {kind}, n_shingles long, set_a long, set_b long, mins array<int>, rare array<long>, "
+        "sketch array<long>")
 
 
 def _table_keys() -> Column:
@@ -81,84 +131,79 @@ def _table_keys() -> Column:
                      for i in range(BANDS) for j in range(BANDS)])
 
 
-def _shared_tables(nodes: DataFrame) -> DataFrame:
-    """The rows of all tables whose key at least two nodes have.
-
-    ``first`` is the node of that key with the most exact copies; ``further``
-    holds the node's keys in the tables that later rounds order by. Most keys
-    belong to one node only, so this is small beside the tables themselves.
-    """
-    tables = BANDS * BANDS
-    rows = nodes.select("id", "copies", F.posexplode(_table_keys()).alias("at", "key"))
-    first = rows.groupBy("key").agg(
+def _pairs_with_originals(nodes: DataFrame) -> DataFrame:
+    """Every node beside the likely originals that it meets in two tables: of
+    each table key, the node with the most exact copies."""
+    rows = nodes.select("id", "copies", F.explode(_table_keys()).alias("key"))
+    first = stage(rows.groupBy("key").agg(
         F.min(F.struct((-F.col("copies")).alias("c"), F.col("id"))).alias("first"),
-        F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.col("first.id").alias("first"))
-    shared = stage(rows.select("id", "at", "key").join(first, "key"), "shared_tables")
-    keyed = nodes.select("id", _table_keys().alias("keys"))
-    return stage(shared.join(keyed, "id").select("key", "id", "first", F.transform(
-        F.sequence(F.lit(1), F.lit(_MAX_ROUNDS)),
-        lambda k: F.get("keys", F.pmod(F.col("at") + k * (BANDS + 1), F.lit(tables)))
-    ).alias("further")), "shared_tables")
-
-
-def _pairs_with_originals(tables: DataFrame) -> DataFrame:
-    """Every node beside the likely originals that it meets in two tables."""
-    return tables.filter("id != first").groupBy("id", F.col("first").alias("other")).agg(
+        F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.col("first.id").alias("other")), "originals")
+    return rows.join(first, "key").filter("id != other").groupBy("id", "other").agg(
         F.count(F.lit(1)).alias("n")).filter("n > 1").select("id", "other")
 
 
-def _pairs_of_neighbours(tables: DataFrame, joined: DataFrame, step: int) -> DataFrame:
-    """Nodes of different components that agree in a table and in a further one.
+def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return rows.join(joined.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
 
-    Rows of a table key are put in the order of the key they have in the other
-    table (``step`` tells which); equal neighbours in that order are paired.
-    Ranges of the order are dealt to tasks, so a frequent key is shared by many.
-    """
-    rows = tables.join(joined.withColumnRenamed("node", "id"), "id", "left").select(
-        F.xxhash64("key", F.get("further", F.lit(step - 1))).alias("key"), "id",
-        F.get("further", F.lit(step % _MAX_ROUNDS)).alias("next"),
-        F.coalesce("component", "id").alias("component"))
-    mixed = rows.groupBy("key").agg(
-        F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("key")
-    n = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = stage(rows.join(mixed, "key", "left_semi"), "open_tables").repartitionByRange(
-        n, "key", "next", "id").sortWithinPartitions("key", "next", "id")
-    kind = tables.schema["id"].dataType.simpleString()
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch]).select(["key", "id", "component"])
-            if before is not None:
-                rows = pa.concat_tables([before, rows])
-            before = rows.slice(rows.num_rows - 1)
-            key, group = rows["key"].to_numpy(), rows["component"].to_numpy()
-            at = np.flatnonzero((key[1:] == key[:-1]) & (group[1:] != group[:-1]))
-            yield pa.RecordBatch.from_arrays(
-                [rows["id"].take(at).combine_chunks(), rows["id"].take(at + 1).combine_chunks()],
-                names=["id", "other"])
 
-    return ordered.select("key", "id", "component").mapInArrow(
-        neighbours, f"id {kind}, other {kind}")
+def _open_rows(nodes: DataFrame, joined: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``n_shingles`` and ``at`` (the place in the node's order)
+    of all rare shingles that nodes of different components share."""
+    rows = _with_component(nodes.select("id", "n_shingles", "rare"), joined).select(
+        "id", "n_shingles", "component", F.posexplode("rare").alias("at", "key"))
+    mixed = stage(rows.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter(
+        "a < b").select("key"), "open_keys")
+    return stage(rows.join(mixed, "key", "left_semi").select("key", "id", "n_shingles", "at"), "open_rows")
+
+
+def _main_parts(rows: DataFrame, step: int) -> DataFrame:
+    """For each key with several components its number of rows ``n``, the
+    component with most of them (``main``, ``n_main``) and one node of that."""
+    parts = rows.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "key", F.lit(step)), "id")).alias("one"))
+    return stage(parts.groupBy("key").agg(
+        F.max(F.struct("n", "component", F.col("one.id").alias("id"))).alias("most"), F.sum("n").alias("n")).filter(
+        "n > most.n").select("key", "n", F.col("most.n").alias("n_main"), F.col("most.component").alias("main"),
+                             F.col("most.id").alias("other")), "main_parts")
+
+
+def _all_open_pairs(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs of different components that share a key and can overlap enough.
+
+    One side of such a pair is outside the key's main component, so the many
+    nodes of a large group are never held against each other.
+    """
+    rows = rows.join(parts.select("key", "main"), "key")
+    a = rows.filter("component != main").select("key", *(F.col(c).alias(f"{c}_a") for c in (
+        "id", "n_shingles", "at", "component")))
+    both = F.col("n_shingles_a") + F.col("n_shingles")
+    # Nothing before the first shared shingle is shared, so the rest must be enough.
+    rest = F.least(F.col("n_shingles_a") - F.col("at_a"), F.col("n_shingles") - F.col("at"))
+    return a.join(rows, "key").filter(
+        (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (
+            F.col("id_a") < F.col("id"))) & ((100 + PERCENT) * rest >= PERCENT * both)).select(
+        F.col("id_a").alias("id"), F.col("id").alias("other"))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, id_col: str,
                text_col: str) -> DataFrame:
     """The pairs whose full shingle sets overlap enough, as ``u`` and ``v``.
 
-    Pairs whose sizes or minima rule a link out are dropped before any set is
+    Pairs whose sizes or sketches rule a link out are dropped before any set is
     built; the sets come from the whole texts.
     """
     pairs = pairs.filter("id != other").select(
         F.least("id", "other").alias("u"), F.greatest("id", "other").alias("v")).distinct()
-    light = nodes.select("id", "n_shingles", "mins")
+    light = nodes.select("id", "n_shingles", "sketch")
     for side in ("u", "v"):
         pairs = pairs.join(light.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("mins").alias(f"mins_{side}")), side)
-    equal = F.size(F.filter(F.zip_with("mins_u", "mins_v", lambda a, b: a == b), lambda x: x))
+                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    differ = F.aggregate(F.zip_with("sketch_u", "sketch_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+                         F.lit(0), lambda so_far, n: so_far + n)
     small, large = F.least("n_u", "n_v"), F.greatest("n_u", "n_v")
-    pairs = stage(pairs.filter((100 * small >= PERCENT * large) & (equal >= _LIKELY)).select(
-        "u", "v"), "candidate_pairs")
+    pairs = stage(pairs.filter((100 * small >= PERCENT * large) & (
+        (100 + PERCENT) * differ <= (100 - PERCENT) * (small + large))).select("u", "v"), "candidate_pairs")
 
     wanted = pairs.select(F.col("u").alias("id")).unionByName(
         pairs.select(F.col("v").alias("id"))).distinct()
@@ -204,19 +249,28 @@ def groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     sets = stage(found.filter("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct_sets")
     nodes = stage(found.join(sets.select(F.col("node").alias("id"), "copies"), "id").select(
-        "id", "copies", "n_shingles", "mins").dropDuplicates(["id"]), "distinct_signatures")
+        "id", "copies", "n_shingles", "mins", "rare", "sketch").dropDuplicates(["id"]), "distinct_signatures")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stage(_confirmed(pairs, nodes, docs, words, id_col, text_col), "confirmed_links")
 
-    tables = _shared_tables(nodes)
-    links = stage(_confirmed(_pairs_with_originals(tables), nodes, docs, words, id_col, text_col),
-                  "confirmed_links")
+    links = confirmed(_pairs_with_originals(nodes))
     joined = components(links)
-    for step in range(1, _MAX_ROUNDS + 1):
-        more = stage(_confirmed(_pairs_of_neighbours(tables, joined, step), nodes, docs, words,
-                                id_col, text_col), "confirmed_links")
-        if more.isEmpty():
+    shared, step, whole = _open_rows(nodes, joined), 0, False
+    while not whole:
+        rows = _with_component(shared, joined)
+        parts = _main_parts(rows, step)
+        n, pairs = parts.agg(F.sum("n"), F.sum(F.expr("n * (n - n_main)"))).first()
+        if not n:
             break
+        whole = pairs <= _FEW_PAIRS * n
+        if not whole:  # first try one node of the main component per key
+            more = confirmed(rows.join(parts, "key").filter("component != main").select("id", "other"))
+            whole = more.isEmpty()
+        if whole:
+            more = confirmed(_all_open_pairs(rows, parts))
         links = links.unionByName(more)
-        joined = components(links)
+        joined, step = components(links), step + 1
     labels = sets.join(joined, "node", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     rows = found.select("id", "n_shingles", "set_a", "set_b").join(

@@ -264,6 +264,23 @@ def test_near_duplicates_match_brute_force(spark, small_dir, odd_docs, no_docs):
     assert near_duplicates.groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("n_groups, n_variants, most_edits", [(1, 600, 7)])
+def test_near_duplicates_without_the_original(spark, n_groups, n_variants, most_edits):
+    # Texts made up for the test: edited variants of a text that is not in the table.
+    rng = np.random.default_rng(11)
+    texts = {}
+    for g in range(n_groups):
+        for _ in range(n_variants):
+            ws = [f"g{g}w{k}" for k in range(100)]
+            for k in rng.integers(0, 100, rng.integers(1, most_edits + 1)):
+                ws[k] = f"edit{rng.integers(1 << 40)}"
+            texts[len(texts)] = " ".join(ws)
+    expected, _ = brute_groups(texts, 4)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
+    got = {r.doc_id: r.component_id for r in near_duplicates.groups(docs, words=4).collect()}
+    assert got == expected
+
+
 def test_components_of_a_long_chain(spark):
     from pitchlab.llm.components import components
     chain = spark.range(1, 40).selectExpr("id AS u", "id + 1 AS v")
