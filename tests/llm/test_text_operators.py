@@ -264,7 +264,7 @@ def test_near_duplicates_match_brute_force(spark, small_dir, odd_docs, no_docs):
     assert near_duplicates.groups(no_docs).count() == 0
 
 
-@pytest.mark.parametrize("n_groups, n_variants, most_edits", [(1, 600, 7)])
+@pytest.mark.parametrize("n_groups, n_variants, most_edits", [(20, 20, 4), (1, 600, 7)])
 def test_near_duplicates_without_the_original(spark, n_groups, n_variants, most_edits):
     # Texts made up for the test: edited variants of a text that is not in the table.
     rng = np.random.default_rng(11)
