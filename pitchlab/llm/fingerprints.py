@@ -5,14 +5,16 @@ of its paragraphs' vectors, each lane modulo 2**32. Sums do not depend on the
 order of paragraphs, and a paragraph can be added to or taken from a
 fingerprint without reading the rest of the document.
 
-The vector has two parts. Every paragraph changes all the dense lanes, which
-make equal fingerprints of different texts practically impossible. It changes
-only one of the sparse lanes, so two versions of a document still agree in the
-lanes that their differing paragraphs do not touch, which gives a likeness.
+The vector has three parts. Every paragraph changes all the dense lanes, which
+make equal fingerprints of different texts practically impossible, and adds one
+to the count lane. It changes only one of the many sparse lanes, so the share of
+sparse lanes in which two documents agree tells how many paragraphs differ, and
+with the counts how many they have in common.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from pitchlab.session import stage
 
-DENSE, SPARSE = 4, 32
-LANES = DENSE + SPARSE
+DENSE = 4
+_DIGITS, _BASE = 3, 8  # a sparse lane is found digit by digit
+SPARSE = _BASE ** _DIGITS
+LANES = DENSE + 1 + SPARSE
 MODULUS = 1 << 32
 
 
@@ -45,11 +49,22 @@ def multiset_sum(items: Column) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"),
                            lambda so_far, v: F.pmod(so_far + value(v), F.lit(MODULUS)))
 
+    def sparse(hashed: Column, digits: int) -> Column:
+        if not digits:
+            return F.array(total(hashed, lambda h: h["value"]))
+        below = _BASE ** (digits - 1)
+
+        def part(digit: Column) -> Column:
+            own = F.filter(hashed, lambda h: F.floor(h["spot"] / below) % _BASE == digit)
+            return _once(own, lambda found: F.when(
+                F.size(found) == 0, F.array_repeat(F.lit(0).cast("bigint"), below)).otherwise(
+                sparse(found, digits - 1)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_BASE - 1)), part))
+
     def lanes(hashed: Column) -> Column:
         dense = [total(hashed, lambda h: _lane(h["digest"], k)) for k in range(DENSE)]
-        sparse = [total(F.filter(hashed, lambda h: h["spot"] == k), lambda h: h["value"])
-                  for k in range(SPARSE)]
-        return F.array(*dense, *sparse)
+        return F.concat(F.array(*dense, F.size(hashed).cast("bigint")), sparse(hashed, _DIGITS))
 
     digests = F.transform(items, lambda p: F.sha2(p, 256))
     return _once(F.transform(digests, lambda d: F.struct(
@@ -73,15 +88,20 @@ def to_text(lanes: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of equal lanes among the sparse lanes that either side uses, 0 to 1.
+    """Estimated share of common paragraphs among all of both sides, 0 to 1.
 
-    Equal fingerprints give 1; two documents without paragraphs are equal.
+    Differing paragraphs fall on sparse lanes at random, so the share of lanes
+    they leave untouched gives their number, up to about 3,000 of them. Equal
+    fingerprints give 1; two documents without paragraphs are equal.
     """
-    pairs = F.slice(F.arrays_zip(left.alias("a"), right.alias("b")), DENSE + 1, SPARSE)
-    used = F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0))
-    equal = F.size(F.filter(used, lambda p: p["a"] == p["b"]))
+    touched = F.aggregate(
+        F.slice(F.zip_with(left, right, lambda a, b: (a != b).cast("int")), DENSE + 2, SPARSE),
+        F.lit(0), lambda so_far, one: so_far + one)
+    untouched = F.greatest(1 - touched / SPARSE, F.lit(0.5 / SPARSE))
+    n, m = F.get(left, F.lit(DENSE)), F.get(right, F.lit(DENSE))
+    differ = F.greatest(F.log(untouched) / math.log(1 - 1 / SPARSE), F.abs(n - m).cast("double"))
     return F.when(left == right, F.lit(1.0)).otherwise(
-        F.coalesce(F.try_divide(equal.cast("double"), F.size(used)), F.lit(0.0)))
+        F.greatest((n + m - differ) / (n + m + differ), F.lit(0.0)))
 
 
 def beside_next(df: DataFrame, id_col: str, carried: list[str], rows_per_slice: int = 2000,

@@ -143,6 +143,16 @@ def test_fingerprints_ignore_order_and_allow_updates(spark):
     assert tuple(row) == (True, True, True, False)
 
 
+@pytest.mark.parametrize("size", [4, 40, 400, 1500])
+def test_likeness_does_not_fade_with_length(spark, size):
+    own = [f"paragraph {i}" for i in range(size)]
+    other = own[:size // 2] + [f"changed {i}" for i in range(size - size // 2)]
+    x, y = (fingerprints.multiset_sum(F.col(c)) for c in "xy")
+    df = spark.createDataFrame([(own, other)], "x ARRAY<STRING>, y ARRAY<STRING>")
+    lanes = df.select(x.alias("x"), y.alias("y"))
+    assert lanes.select(fingerprints.likeness(F.col("x"), F.col("y"))).first()[0] == pytest.approx(1 / 3, abs=0.06)
+
+
 def test_edited_copies(odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     text = sorted(texts_of(docs).items())
