@@ -25,6 +25,7 @@ from pitchlab.llm.words import Words, as_bytes, word_batches
 from pitchlab.session import stage
 
 SLOTS = 1 << 22
+_IMAGINED = 5
 _BEGINNINGS = (None, 5, 6, 7, 8)
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -86,7 +87,9 @@ def train(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float,
     """Minimise the non-negative risk of a linear classifier with logistic loss.
 
     Text ``i`` has the next ``sizes[i]`` entries of ``slots``. Every text counts as
-    unlabelled, the confirmed ones (``toxic``) as toxic besides.
+    unlabelled, the confirmed ones (``toxic``) as toxic besides. A feature gets
+    a weight if toxic texts have it ``min_lift`` times as often as harmless ones,
+    which are the unlabelled texts less the toxic ones that the prior expects.
     """
     prior = min(max(prior, 1e-4), 0.99)
     bias = float(np.log(prior / (1 - prior)))
@@ -96,7 +99,10 @@ def train(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float,
     text = np.repeat(np.arange(n, dtype=np.int32), sizes)
     in_toxic = np.bincount(slots[toxic[text]], minlength=SLOTS)
     in_all = np.bincount(slots, minlength=SLOTS)
-    lift = ((in_toxic + 0.1) / (n_toxic + 1)) / ((in_all + 1) / (n + 1))
+    in_harmless = np.maximum(in_all - prior * n / n_toxic * in_toxic, 0)
+    # A few imagined texts at the class share keep chance finds in rare features out.
+    lift = ((in_toxic + _IMAGINED * prior) / n_toxic) / (
+        (in_harmless + _IMAGINED * (1 - prior)) / ((1 - prior) * n))
     chosen = np.flatnonzero((in_toxic >= min_texts) & (lift > min_lift))
     place = np.full(SLOTS, -1)
     place[chosen] = np.arange(len(chosen))

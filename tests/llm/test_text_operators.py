@@ -247,6 +247,19 @@ def test_toxicity_on_held_out_texts(spark, data_root, odd_docs):
     assert toxicity.score(odd_docs, none).filter("score > 0.01").count() == 0
 
 
+def test_toxicity_learns_from_balanced_labels(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    toxic = labels.filter("toxic = 1")
+    balanced = toxic.unionByName(labels.filter("toxic = 0").orderBy("doc_id").limit(toxic.count()))
+    held = F.col("doc_id") % 4 == 2
+    model = toxicity.learn(docs, balanced.filter(~held))
+    rows = toxicity.score(docs.join(balanced.filter(held), "doc_id"), model).select("toxic", "score").collect()
+    right = sum((r.score >= 0.3) == (r.toxic == 1) for r in rows)
+    assert right >= 0.85 * len(rows)
+
+
 def brute_groups(texts, n):
     sets = {}
     for i, t in texts.items():
