@@ -27,6 +27,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SILENT = frozenset("button canvas datalist head iframe math noscript object option script select "
                    "style svg template textarea title".split())
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                "td": ("td", "th"), "th": ("td", "th")}
 _STOPS = frozenset("article aside body div dl main ol section table ul".split())
@@ -52,6 +53,7 @@ class Page(HTMLParser):
         self.stack = [("html", 0)]
         self.run: list[str] = []
         self.silent: str | None = None
+        self.in_head = False
         self.links = 0
         self.feed(html)
         self.close()
@@ -81,11 +83,15 @@ class Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag, attrs):
-        if self.silent:
-            return
-        if tag in SILENT:
+        # A head may lack its end tag: what cannot stand in it ends it.
+        if self.in_head and (tag == "body" or self.silent == "head" and tag not in IN_HEAD):
+            self.silent, self.in_head = None, False
+        if self.silent in (None, "head") and tag in SILENT:
+            self.in_head = self.in_head or tag == "head"
             self.silent = tag
             return
+        if self.silent:
+            return
         if tag == "body" and self.find(("body",), frozenset()):
             return
         if tag in BLOCKS:
@@ -117,12 +123,14 @@ class Page(HTMLParser):
         if tag not in VOID and tag not in SILENT:
             self.handle_endtag(tag)
         elif tag == self.silent:
-            self.silent = None
+            self.silent = "head" if self.in_head else None
 
     def handle_endtag(self, tag):
         if self.silent:
-            if tag == self.silent or tag == "html":
-                self.silent = None
+            if tag == "html" or self.in_head and tag == "head":
+                self.silent, self.in_head = None, False
+            elif tag == self.silent:
+                self.silent = "head" if self.in_head else None
             return
         depth = self.find((tag,), frozenset() if tag in _STOPS else _STOPS)
         if depth:

@@ -14,6 +14,9 @@ PAGES = [
     (f"<div class='menu'><a href=1>x</a></div><div class='content post'><p>{ARTICLE}</p><p>a &lt; b"
      f"\n\n c</p><script>var p='<p>no</p>'</script></div><div class='comments'><p>{ARTICLE}</p></div>",
      f"{ARTICLE}\na < b c"),
+    *((f"<html><head><title>T</title><noscript><img src=x></noscript><style>p {{}}</style>{start}"
+       f"<article><h1>Flood</h1><p>{ARTICLE}</p></article>", f"Flood\n{ARTICLE}")
+      for start in ("<body>", "", "</head><body>")),
     ("", ""), (None, ""), ("no markup at all", ""), ("<p", ""),
 ]
 
