@@ -23,11 +23,11 @@ def host(url: Column) -> Column:
     return F.when(name != "", name)
 
 
-def parent_domains(name: Column, most: int = 10) -> Column:
+def parent_domains(name: Column, most: int = 127) -> Column:
     """A host and its parent domains, such as ``a.b.org``, ``b.org``, ``org``.
 
-    Host names have at most 127 labels; the shortest ``most`` domains and the
-    host itself are enough for lists, whose entries are registered names.
+    Host names have at most 127 labels, so ``most`` only bounds the work on
+    texts that are no host names.
     """
     labels = F.split(name, r"\.")
     n = F.size(labels)

@@ -61,6 +61,14 @@ def test_extract_keeps_every_row(spark):
     assert got == {i: (text, len(text)) for i, (_, text) in enumerate(PAGES)}
 
 
+def test_long_entries_cover_their_sub_domains(spark):
+    day, domain = datetime.date(2024, 1, 1), ".".join("abcdefghijklmn") + ".org"
+    changes = spark.createDataFrame([("adult", domain, day, True)],
+                                    "list_name STRING, domain STRING, changed_on DATE, listed BOOLEAN")
+    captures = spark.createDataFrame([(f"http://x.y.{domain}/", day)], "url STRING, fetched_on DATE")
+    assert url_lists.judge_captures(captures, changes).first().blocked
+
+
 def test_entries_count_only_while_active(spark):
     day = datetime.date
     changes = spark.createDataFrame([
