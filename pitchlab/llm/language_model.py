@@ -27,7 +27,6 @@ from pitchlab.session import run_dir
 
 BLOCK_BYTES = 8 << 20
 MIN_BLOCKS = 8
-HELD_EVERY = 8
 CONTEXT_BUCKETS = 24
 _STEPS = 4  # cells per doubling of a likelihood ratio
 _START, _END = (mix(np.array([k], dtype=np.uint64))[0] for k in (101, 102))
@@ -271,11 +270,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, id_col: str = "d
                             return_counts=True)
         return pa.table({"cell": pa.array(cell.tolist(), pa.list_(pa.int32())), "n": pa.array(n)})
 
-    def held(df: DataFrame) -> DataFrame:
-        return df.filter(F.col("block") % HELD_EVERY == 0)
-
-    seen = held(rows).filter("train").groupBy("block").cogroup(
-        held(shared).groupBy("block")).applyInArrow(cells, "cell array<int>, n long").groupBy(
+    seen = rows.filter("train").groupBy("block").cogroup(
+        shared.groupBy("block")).applyInArrow(cells, "cell array<int>, n long").groupBy(
         "cell").agg(F.sum("n").alias("n")).toArrow()
     weights = fit_weights(np.array(seen["cell"].to_pylist(), dtype=np.int64).reshape(-1, order + 1),
                           seen["n"].to_numpy(), order)

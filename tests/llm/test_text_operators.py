@@ -61,6 +61,14 @@ def test_language_model_beats_single_words_on_held_out_text(spark, mid_dir):
     assert row[0] > 0.95 * row[1]
 
 
+def test_language_model_learns_from_any_block(spark):
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(language_model.MIN_BLOCKS))
+    docs = spark.range(40).withColumnRenamed("id", "doc_id").filter(block != 0).withColumn(
+        "text", F.lit("the ferry stayed in the harbour until noon"))
+    for r in language_model.score_texts(docs, F.lit(True)).collect():
+        assert r.score > r.base_score
+
+
 def test_language_model_without_training_text(odd_docs, no_docs):
     got = language_model.score_texts(odd_docs, F.lit(False)).collect()
     assert all(r.train_tokens == r.n_known == 0 and r.score == r.base_score == 0 for r in got)
