@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm import (fingerprints, host_rules, language_model, mixing, near_duplicates, packing,
-                          page_text, toxicity, training_order)
+                          page_text, source_divergence, toxicity, training_order)
 from pitchlab.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -79,3 +79,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.groups(_table(spark, folder, "documents"), words=4)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's choice of words is from the others of its language."""
+    return source_divergence.audit(_table(spark, folder, "documents"))
