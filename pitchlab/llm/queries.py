@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.llm import (fingerprints, host_rules, language_model, mixing, near_duplicates, packing,
-                          page_text, source_divergence, toxicity, training_order)
+from pitchlab.llm import (exact_fit, fingerprints, host_rules, language_model, mixing, near_duplicates,
+                          packing, page_text, source_divergence, toxicity, training_order)
 from pitchlab.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -84,3 +84,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's choice of words is from the others of its language."""
     return source_divergence.audit(_table(spark, folder, "documents"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the fewest sequences that hold it uncut."""
+    return exact_fit.pack(_table(spark, folder, "documents"), vocabulary_path(VOCABULARY))

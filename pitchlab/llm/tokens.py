@@ -74,7 +74,8 @@ class TextEncoder:
         for i, raw in enumerate(found):
             word = raw.decode()
             plain = _PLAIN.fullmatch(word) if self.plain else None
-            if plain and (word.isascii() or unicodedata.is_normalized("NFC", word)):
+            # Superscript digits pass for word characters in a pattern but are no letters.
+            if plain and plain[1].isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
                 letters, ending = plain.groups()
                 if ending not in endings:
                     endings[ending] = self._from_model(ending)
