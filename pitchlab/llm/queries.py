@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm import (exact_fit, fingerprints, host_rules, language_model, mixing, near_duplicates,
-                          packing, page_text, source_divergence, toxicity, training_order)
+                          packing, page_text, phrases, source_divergence, toxicity, training_order)
 from pitchlab.llm.tokens import vocabulary_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -89,3 +89,8 @@ def source_audit(spark: SparkSession, folder: str) -> DataFrame:
 def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the fewest sequences that hold it uncut."""
     return exact_fit.pack(_table(spark, folder, "documents"), vocabulary_path(VOCABULARY))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
