@@ -26,7 +26,7 @@ _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 _APART = _BREAK.copy()
 _APART[list(b" \t")] = True
-_BLOCK = 4_000_000  # runs that a task sums up before it passes them on
+_BLOCK = 1_000_000  # runs that a task sums up before it passes them on
 _BYTES_PER_PARTITION, _MOST_PARTITION_BITS = 16 << 20, 12
 _FILTER_BITS = 27
 
@@ -47,7 +47,7 @@ class Summary:
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self._new.append((keys, counts))
         self._n_new += len(keys)
-        if self._n_new > max(self.capacity, _BLOCK // 4):
+        if self._n_new > max(self.capacity, _BLOCK):
             self.pruned()
 
     def pruned(self) -> Summary:
