@@ -4,16 +4,17 @@ A document is the set of its shingles (runs of neighbouring words). Two
 documents are linked when their sets overlap by at least 80 %. To find such
 pairs, each document gets two small collections of short MinHash bands, and
 every pair of a band from the first and a band from the second collection is
-the key of one hash table: 2 x 8 bands make 64 tables, where plain banding
-would have to compute 64 pairs of bands. Candidates are then confirmed on the
-full sets.
-
-Groups of copies can be huge, so nodes (documents with equal sets count as one)
-first meet only the node with the most exact copies in each table, the likely
-original. That joins most of a group at little cost but may miss links, so an
-exact search follows among nodes that are still apart. Sets that overlap enough
-share one of their rarest shingles (the prefix filter): every pair that does and
-is not joined yet is compared, unless sizes or sketches prove it too different.
+the key of one hash table: 2 x 12 bands make 144 tables, where plain banding
+would have to compute 144 pairs of bands. Two documents at the limit miss each
+other in all tables once in 100,000 cases. Candidates are then confirmed on
+the full sets.
+
+Most bands occur once, so they are dropped before any table is built. Groups of
+copies can be huge, so nodes (documents with equal sets count as one) first meet
+only the node with the most exact copies in each table, the likely original.
+That joins most of a group at little cost. Then every pair that shares a table
+and is not joined yet is compared, unless sizes or sketches prove it too
+different.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ from pitchlab.llm.components import components
 from pitchlab.llm.words import as_bytes, mix, runs, word_batches
 from pitchlab.session import stage
 
-BANDS = 8
+BANDS = 12
 BAND_ROWS = 2
 MINS = 2 * BANDS * BAND_ROWS
 PERCENT = 80
 _SEEDS = mix(np.arange(1, 2 * MINS + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH_BITS = 1024
-_SAMPLED_TEXTS, _MOST_COMMON = 10_000, 200_000
+_FLAG_BITS = 24
+_ROWS = 512
 _FEW_PAIRS = 8  # pairs per row up to which comparing all of them at once is cheap
 
 
@@ -51,90 +52,105 @@ def _shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield np.unique(runs(own, min(words, len(own)))) if len(own) else own
 
 
-def _common_shingles(docs: DataFrame, words: int, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that a sample of the texts repeats, sorted, and their counts.
-
-    They only decide which shingles count as rare. Any order finds the same
-    links, so a sample is enough.
-    """
-    every = max(1, docs.count() // _SAMPLED_TEXTS)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shingles in _shingle_sets(as_bytes(batch.column(0)), words):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], names=["shingle"])
-
-    seen = docs.filter(F.pmod(F.xxhash64(id_col, F.lit(23)), F.lit(every)) == 0).select(text_col).mapInArrow(
-        run, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 2").orderBy(
-        F.desc("n"), "shingle").limit(_MOST_COMMON).toArrow()
-    shingles = seen["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], seen["n"].to_numpy()[order]
-
-
-def _rarest(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many of the rarest shingles that each set that overlaps enough has one
-    of them among its own."""
-    size = len(shingles) - -(-PERCENT * len(shingles) // 100) + 1
-    if not len(common) or not len(shingles):
-        return shingles[:size]
-    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    seen = np.where(common[at] == shingles, counts[at], 0)
-    return shingles[np.argsort(seen, kind="stable")[:size]]
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
 
 
 def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n_shingles``, two sums that identify the set, its minima, its
-    rarest shingles (rarest first) and a sketch.
-
-    A bit of the sketch tells whether an odd number of shingles falls on it, so
-    two sets differ in at least as many shingles as their sketches do in bits.
-    """
+    """``id``, ``n_shingles``, two sums that identify the set, and its minima."""
     kind = docs.schema[id_col].dataType.simpleString()
-    common, counts = _common_shingles(docs, words, id_col, text_col)
-    shift = np.uint64(64 - (_SKETCH_BITS - 1).bit_length())
-
-    def lists(values: list[np.ndarray]) -> pa.ListArray:
-        ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(values) if values else np.zeros(0, np.int64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sums, mins, rare, sketches = [], [], [], [], []
+        for batch in _sliced(batches):
+            sizes, sums, mins = [], [], []
             for shingles in _shingle_sets(as_bytes(batch.column(1)), words):
                 sizes.append(len(shingles))
                 sums.append((shingles.sum(dtype=np.uint64), mix(shingles ^ _SEEDS[0]).sum(dtype=np.uint64)))
                 mins.append([((shingles ^ a) * b).min() >> np.uint64(32) for a, b in zip(
                     _SEEDS[:MINS], _SEEDS[MINS:])] if len(shingles) else [0] * MINS)
-                rare.append(_rarest(shingles, common, counts).view(np.int64))
-                odd = np.bincount((shingles >> shift).astype(np.int64), minlength=_SKETCH_BITS) & 1
-                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             one, two = np.array(sums, dtype=np.uint64).reshape(-1, 2).T.astype(np.int64)
             flat = np.array(mins, dtype=np.uint64).astype(np.uint32).reshape(-1).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
-                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, MINS, dtype=np.int32), flat),
-                 lists(rare), lists(sketches)],
-                names=["id", "n_shingles", "set_a", "set_b", "mins", "rare", "sketch"])
+                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, MINS, dtype=np.int32), flat)],
+                names=["id", "n_shingles", "set_a", "set_b", "mins"])
 
     return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, n_shingles long, set_a long, set_b long, mins array<int>, rare array<long>, "
-        "sketch array<long>")
+        run, f"id {kind}, n_shingles long, set_a long, set_b long, mins array<int>")
+
+
+def _table_rows(nodes: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``copies`` and ``n_shingles`` for every table key of every
+    node whose two bands both occur elsewhere."""
+    hashes = F.array(*[F.xxhash64(F.lit(k), *[F.get("mins", F.lit(k * BAND_ROWS + r)) for r in range(BAND_ROWS)])
+                       for k in range(2 * BANDS)])
+    bands = nodes.select("id", "copies", "n_shingles", F.posexplode(hashes).alias("band", "hash"))
+    shared = stage(bands.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash"),
+                   "shared_bands")
+    own = bands.join(shared, "hash", "left_semi").groupBy("id", "copies", "n_shingles").agg(
+        F.collect_list(F.when(F.col("band") < BANDS, F.col("hash"))).alias("first"),
+        F.collect_list(F.when(F.col("band") >= BANDS, F.col("hash"))).alias("second"))
+    keys = F.flatten(F.transform("first", lambda a: F.transform("second", lambda b: F.xxhash64(a, b))))
+    return own.select("id", "copies", "n_shingles", F.explode(keys).alias("key"))
+
+
+def _id_flags(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the hashes of the column ``id``."""
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FLAG_BITS)
+    set_bits = ids.groupBy(F.shiftright(place, 5).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toArrow()
+    flags = np.zeros(1 << (_FLAG_BITS - 5), dtype=np.uint32)
+    flags[set_bits["at"].to_numpy()] = set_bits["bits"].to_numpy()
+    return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+
+
+def _likely(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``table`` (column ``id``) whose id is in ``ids``, and a few more,
+    found without a shuffle."""
+    flags = table.sparkSession.sparkContext.broadcast(np.packbits(_id_flags(ids)))
+    columns = table.columns
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(len(columns)).to_numpy()
+            yield batch.select(columns).filter(pa.array((flags.value[at >> 3] << (at & 7).astype(np.uint8)) & 128 > 0))
 
-def _table_keys() -> Column:
-    """One key per pair of bands, from the column ``mins``."""
-    def band(k: int) -> list[Column]:
-        return [F.get("mins", F.lit(k * BAND_ROWS + r)) for r in range(BAND_ROWS)]
+    place = F.shiftrightunsigned(F.xxhash64("id"), 64 - _FLAG_BITS).alias("__place")
+    return table.select(*columns, place).mapInArrow(run, table.schema)
 
-    return F.array(*[F.xxhash64(F.lit(i * BANDS + j), *band(i), *band(BANDS + j))
-                     for i in range(BANDS) for j in range(BANDS)])
 
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id``, ``n_shingles``, ``sketch`` and ``shingles`` of the documents in ``ids``
+    and a few more, from their whole texts.
 
-def _pairs_with_originals(nodes: DataFrame) -> DataFrame:
+    A bit of the sketch tells whether an odd number of shingles falls on it, so
+    two sets differ in at least as many shingles as their sketches do in bits.
+    A sketch has two to four bits per shingle.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            sizes, sketches, found = [], [], []
+            for shingles in _shingle_sets(as_bytes(batch.column(1)), words):
+                bits = max(64, 2 << len(shingles).bit_length())
+                odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+                sizes.append(len(shingles))
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+                found.append(shingles.tobytes())
+            ends = np.cumsum([0, *map(len, sketches)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(ends, np.concatenate(sketches) if sketches else np.zeros(0, np.int64)),
+                 pa.array(found, pa.binary())], names=["id", "n_shingles", "sketch", "shingles"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return _likely(docs, ids).mapInArrow(run, f"id {kind}, n_shingles long, sketch array<long>, shingles binary")
+
+
+def _pairs_with_originals(rows: DataFrame) -> DataFrame:
     """Every node beside the likely originals that it meets in two tables: of
     each table key, the node with the most exact copies."""
-    rows = nodes.select("id", "copies", F.explode(_table_keys()).alias("key"))
     first = stage(rows.groupBy("key").agg(
         F.min(F.struct((-F.col("copies")).alias("c"), F.col("id"))).alias("first"),
         F.count(F.lit(1)).alias("n")).filter("n > 1").select("key", F.col("first.id").alias("other")), "originals")
@@ -147,16 +163,6 @@ def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "id"))
 
 
-def _open_rows(nodes: DataFrame, joined: DataFrame) -> DataFrame:
-    """``key``, ``id``, ``n_shingles`` and ``at`` (the place in the node's order)
-    of all rare shingles that nodes of different components share."""
-    rows = _with_component(nodes.select("id", "n_shingles", "rare"), joined).select(
-        "id", "n_shingles", "component", F.posexplode("rare").alias("at", "key"))
-    mixed = stage(rows.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter(
-        "a < b").select("key"), "open_keys")
-    return stage(rows.join(mixed, "key", "left_semi").select("key", "id", "n_shingles", "at"), "open_rows")
-
-
 def _main_parts(rows: DataFrame, step: int) -> DataFrame:
     """For each key with several components its number of rows ``n``, the
     component with most of them (``main``, ``n_main``) and one node of that."""
@@ -169,55 +175,50 @@ def _main_parts(rows: DataFrame, step: int) -> DataFrame:
 
 
 def _all_open_pairs(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of different components that share a key and can overlap enough.
+    """All pairs of different components that share a key and are of similar size.
 
     One side of such a pair is outside the key's main component, so the many
     nodes of a large group are never held against each other.
     """
     rows = rows.join(parts.select("key", "main"), "key")
     a = rows.filter("component != main").select("key", *(F.col(c).alias(f"{c}_a") for c in (
-        "id", "n_shingles", "at", "component")))
-    both = F.col("n_shingles_a") + F.col("n_shingles")
-    # Nothing before the first shared shingle is shared, so the rest must be enough.
-    rest = F.least(F.col("n_shingles_a") - F.col("at_a"), F.col("n_shingles") - F.col("at"))
+        "id", "n_shingles", "component")))
+    small, large = F.least("n_shingles_a", "n_shingles"), F.greatest("n_shingles_a", "n_shingles")
     return a.join(rows, "key").filter(
         (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (
-            F.col("id_a") < F.col("id"))) & ((100 + PERCENT) * rest >= PERCENT * both)).select(
+            F.col("id_a") < F.col("id"))) & (100 * small >= PERCENT * large)).select(
         F.col("id_a").alias("id"), F.col("id").alias("other"))
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, id_col: str,
-               text_col: str) -> DataFrame:
+def _differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ. One can be twice as long as the
+    other; then its halves are laid over each other first."""
+    def folded(x: Column, other: Column) -> Column:
+        half = (F.size(x) / 2).cast("int")
+        return F.when(F.size(x) > F.size(other), F.zip_with(
+            F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda u, v: u.bitwiseXOR(v))).otherwise(x)
+
+    return F.aggregate(F.zip_with(folded(a, b), folded(b, a), lambda u, v: F.bit_count(u.bitwiseXOR(v))),
+                       F.lit(0), lambda so_far, n: so_far + n)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets overlap enough, as ``u`` and ``v``.
 
     Pairs whose sizes or sketches rule a link out are dropped before any set is
-    built; the sets come from the whole texts.
+    moved.
     """
     pairs = pairs.filter("id != other").select(
         F.least("id", "other").alias("u"), F.greatest("id", "other").alias("v")).distinct()
-    light = nodes.select("id", "n_shingles", "sketch")
     for side in ("u", "v"):
-        pairs = pairs.join(light.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("sketch").alias(f"sketch_{side}")), side)
-    differ = F.aggregate(F.zip_with("sketch_u", "sketch_v", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                         F.lit(0), lambda so_far, n: so_far + n)
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
     small, large = F.least("n_u", "n_v"), F.greatest("n_u", "n_v")
-    pairs = stage(pairs.filter((100 * small >= PERCENT * large) & (
-        (100 + PERCENT) * differ <= (100 - PERCENT) * (small + large))).select("u", "v"), "candidate_pairs")
-
-    wanted = pairs.select(F.col("u").alias("id")).unionByName(
-        pairs.select(F.col("v").alias("id"))).distinct()
-    kind = docs.schema[id_col].dataType.simpleString()
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for s in _shingle_sets(as_bytes(batch.column(1)), words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    built = stage(texts.join(wanted, "id", "left_semi").mapInArrow(
-        sets, f"id {kind}, shingles binary").dropDuplicates(["id"]), "shingle_sets")
+    likely = F.when(100 * small >= PERCENT * large, (100 + PERCENT) * _differing_bits(
+        F.col("sketch_u"), F.col("sketch_v")) <= (100 - PERCENT) * (small + large))
+    pairs = stage(pairs.filter(likely).select("u", "v"), "candidate_pairs")
+    wanted = _likely(sets.select("id", "shingles"), pairs.select(F.col("u").alias("id")).unionByName(
+        pairs.select(F.col("v").alias("id"))))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,8 +231,9 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
                 keep.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(built.select(F.col("id").alias("u"), F.col("shingles").alias("left")), "u").join(
-        built.select(F.col("id").alias("v"), F.col("shingles").alias("right")), "v")
+    kind = pairs.schema["u"].dataType.simpleString()
+    both = pairs.join(wanted.select(F.col("id").alias("u"), F.col("shingles").alias("left")), "u").join(
+        wanted.select(F.col("id").alias("v"), F.col("shingles").alias("right")), "v")
     return both.select("u", "v", "left", "right").mapInArrow(confirm, f"u {kind}, v {kind}")
 
 
@@ -249,14 +251,17 @@ def groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     sets = stage(found.filter("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
         F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct_sets")
     nodes = stage(found.join(sets.select(F.col("node").alias("id"), "copies"), "id").select(
-        "id", "copies", "n_shingles", "mins", "rare", "sketch").dropDuplicates(["id"]), "distinct_signatures")
+        "id", "copies", "n_shingles", "mins").dropDuplicates(["id"]), "distinct_signatures")
+    shared = stage(_table_rows(nodes), "table_rows")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    full = stage(_full_sets(texts, shared, words), "shingle_sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        return stage(_confirmed(pairs, nodes, docs, words, id_col, text_col), "confirmed_links")
+        return stage(_confirmed(pairs, full), "confirmed_links")
 
-    links = confirmed(_pairs_with_originals(nodes))
+    links = confirmed(_pairs_with_originals(shared))
     joined = components(links)
-    shared, step, whole = _open_rows(nodes, joined), 0, False
+    step, whole = 0, False
     while not whole:
         rows = _with_component(shared, joined)
         parts = _main_parts(rows, step)
