@@ -46,6 +46,13 @@ def sampling_key(id_col: Column, quality: Column, seed: int) -> Column:
     return -F.log(uniform) / quality
 
 
+def _slot(key: Column) -> Column:
+    """One of about a thousand slots, in the order of keys. The first half parts
+    the keys of good documents, the second those of documents full of symbols,
+    which are up to 20 times as large."""
+    return F.floor(_SLOTS / 2 * (2 - F.exp(-key) - F.exp(-key / 20))).cast("int")
+
+
 def cyclic_weights(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """One row per source of ``sizes`` (columns ``source_key``, ``size``): its
     ``source_size`` and its weight, given out in turn by source name in code
@@ -96,12 +103,12 @@ def plan(sizes: DataFrame, sources: DataFrame, share: float, max_epochs: float =
         "epochs", F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0).cast("bigint"))
     targets = targets.withColumn("budget", F.col("target") - F.col("epochs") * size)
 
-    slotted = sizes.filter("size > 0").withColumn(
-        "slot", F.floor(_SLOTS * (1 - F.exp(-F.col("key")))).cast("int"))
-    in_slot = Window.partitionBy("source_key").orderBy("slot").rowsBetween(
-        Window.unboundedPreceding, -1)
-    slots = slotted.groupBy("source_key", "slot").agg(F.sum("size").alias("slot_size")).withColumn(
-        "before", F.coalesce(F.sum("slot_size").over(in_slot), F.lit(0)))
+    slotted = sizes.filter("size > 0").withColumn("slot", _slot(F.col("key")))
+    before = Window.partitionBy("source_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slotted.groupBy("source_key", "slot").agg(
+        F.sum("size").alias("slot_size"), F.max("key").alias("slot_end")).select(
+        "source_key", "slot", "slot_size", F.coalesce(F.sum("slot_size").over(before), F.lit(0)).alias("before"),
+        F.max("slot_end").over(before).alias("key_before"))
     last = slots.join(targets.select("source_key", "budget"), "source_key").filter(
         (F.col("before") < F.col("budget"))
         & (F.col("budget") <= F.col("before") + F.col("slot_size"))).drop("slot_size")
@@ -112,9 +119,7 @@ def plan(sizes: DataFrame, sources: DataFrame, share: float, max_epochs: float =
         "upto", F.col("before") + running).filter(
         F.col("upto") - F.col("size") / 2 <= F.col("budget")).groupBy("source_key").agg(
         F.max("key").alias("in_last"))
-    edges = last.select("source_key", (F.col("slot") / _SLOTS).alias("share_before"))
-    found = edges.join(cut, "source_key", "left").withColumn(
-        "last_key", F.coalesce("in_last", -F.log(1 - F.col("share_before"))))
+    found = last.join(cut, "source_key", "left").withColumn("last_key", F.coalesce("in_last", "key_before"))
     return stage(targets.join(found.select("source_key", "last_key"), "source_key", "left").select(
         "source_key", "source_size", "target", "epochs",
         F.coalesce("last_key", F.lit(-1.0)).alias("last_key")), "mixing_plan")

@@ -143,6 +143,19 @@ def test_mix_reaches_targets(spark, mid_dir, odd_docs, no_docs):
     assert mixing.mix_table(no_docs, (1.0,), 1.5).count() == 0
 
 
+def test_mix_of_many_small_sources_full_of_symbols(spark):
+    # Texts made up for the test.
+    rows = [(i, "## $$ " * (1 + i % 9) + "word", f"s{i % 300:03}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING")
+    source = {i: s for i, _, s in rows}
+    taken, target, largest = Counter(), {}, Counter()
+    for r in mixing.mix_table(docs, (5.0, 2.0, 1.0), 1.5).collect():
+        s = source[r.doc_id]
+        taken[s] += r.taken
+        target[s], largest[s] = r.target, max(largest[s], r["size"])
+    assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
+
+
 def test_fingerprints_ignore_order_and_allow_updates(spark):
     df = spark.createDataFrame([("a\nb\nc", "c\na\nb", "a\nc", "b")], "x STRING, y STRING, z STRING, w STRING")
     x, y, z, w = (fingerprints.multiset_sum(fingerprints.paragraphs(F.col(c))) for c in "xyzw")
