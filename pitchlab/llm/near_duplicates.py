@@ -12,9 +12,11 @@ the full sets.
 Most bands occur once, so they are dropped before any table is built. Groups of
 copies can be huge, so nodes (documents with equal sets count as one) first meet
 only the node with the most exact copies in each table, the likely original.
-That joins most of a group at little cost. Then every pair that shares a table
-and is not joined yet is compared, unless sizes or sketches prove it too
-different.
+That joins most of a group at little cost. Among the nodes that share a table with
+one they are not joined to, sets that overlap enough also share one of their
+rarest shingles (the prefix filter). Every pair that does is compared, unless
+sizes or sketches prove it too different, so large groups of texts with a common
+passage don't make all their pairs candidates.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.llm.components import components
@@ -163,6 +165,42 @@ def _with_component(rows: DataFrame, joined: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "id"))
 
 
+def _open_nodes(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """The ``id`` of all nodes that share a table key with another component."""
+    rows = _with_component(rows, joined)
+    mixed = rows.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    return rows.join(mixed.select("key"), "key", "left_semi").select("id").distinct()
+
+
+def _rare_rows(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``n_shingles`` and ``at`` (the place in the node's order, rarest
+    first) of the rarest shingles of every node in ``ids``, as far as nodes share them.
+
+    So many count as the rarest that each set that overlaps enough has one of
+    them among its own.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                keys = np.frombuffer(batch.column(1)[k].as_buffer(), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys), batch.column(0).take(pa.array(np.full(len(keys), k)))], names=["key", "id"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    nodes = stage(ids, "open_nodes")
+    rows = _likely(sets.select("id", "shingles"), nodes).mapInArrow(run, f"key long, id {kind}")
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    own = Window.partitionBy("id")
+    order = own.orderBy("n", "key")
+    ranked = rows.join(shared, "key").withColumn("place", F.row_number().over(order)).withColumn(
+        "n_shared", F.count(F.lit(1)).over(own)).join(sets.select("id", "n_shingles"), "id").join(nodes, "id")
+    # What no other node has comes first and finds nothing.
+    at = F.col("n_shingles") - F.col("n_shared") + F.col("place") - 1
+    return ranked.withColumn("at", at).filter(
+        F.col("at") <= F.col("n_shingles") - F.ceil(PERCENT * F.col("n_shingles") / 100)).select(
+        "key", "id", "n_shingles", "at")
+
+
 def _main_parts(rows: DataFrame, step: int) -> DataFrame:
     """For each key with several components its number of rows ``n``, the
     component with most of them (``main``, ``n_main``) and one node of that."""
@@ -175,18 +213,20 @@ def _main_parts(rows: DataFrame, step: int) -> DataFrame:
 
 
 def _all_open_pairs(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of different components that share a key and are of similar size.
+    """All pairs of different components that share a key and can overlap enough.
 
     One side of such a pair is outside the key's main component, so the many
     nodes of a large group are never held against each other.
     """
     rows = rows.join(parts.select("key", "main"), "key")
     a = rows.filter("component != main").select("key", *(F.col(c).alias(f"{c}_a") for c in (
-        "id", "n_shingles", "component")))
-    small, large = F.least("n_shingles_a", "n_shingles"), F.greatest("n_shingles_a", "n_shingles")
+        "id", "n_shingles", "at", "component")))
+    both = F.col("n_shingles_a") + F.col("n_shingles")
+    # Nothing before the first shared shingle is shared, so the rest must be enough.
+    rest = F.least(F.col("n_shingles_a") - F.col("at_a"), F.col("n_shingles") - F.col("at"))
     return a.join(rows, "key").filter(
         (F.col("component_a") != F.col("component")) & ((F.col("component") == F.col("main")) | (
-            F.col("id_a") < F.col("id"))) & (100 * small >= PERCENT * large)).select(
+            F.col("id_a") < F.col("id"))) & ((100 + PERCENT) * rest >= PERCENT * both)).select(
         F.col("id_a").alias("id"), F.col("id").alias("other"))
 
 
@@ -261,7 +301,7 @@ def groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
 
     links = confirmed(_pairs_with_originals(shared))
     joined = components(links)
-    step, whole = 0, False
+    shared, step, whole = stage(_rare_rows(full, _open_nodes(shared, joined)), "rare_rows"), 0, False
     while not whole:
         rows = _with_component(shared, joined)
         parts = _main_parts(rows, step)

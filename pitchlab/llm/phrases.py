@@ -26,7 +26,8 @@ _BREAK = np.zeros(256, dtype=bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
 _APART = _BREAK.copy()
 _APART[list(b" \t")] = True
-_BLOCK = 1_000_000  # runs that a task sums up before it passes them on
+_ROWS = 256  # texts turned into bytes at a time
+_BLOCK = 500_000  # runs that a task sums up before it passes them on
 _BYTES_PER_PARTITION, _MOST_PARTITION_BITS = 16 << 20, 12
 _FILTER_BITS = 27
 
@@ -72,6 +73,10 @@ class Summary:
 def _runs_of_words(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
     """Per megabyte of text: its words, the language of each text, and for each
     number of words the hashes and first words of all runs."""
+    if batch.num_rows > _ROWS:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield from _runs_of_words(batch.slice(at, _ROWS), longest)
+        return
     langs = batch.column(0).to_pylist()
     seeds = {x: int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest()) for x in set(langs)}
     seed = np.array([seeds[x] for x in langs], dtype=np.uint64)
