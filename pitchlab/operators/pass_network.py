@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -229,3 +231,35 @@ def name_variants(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("uses"))
     spellings = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
     return uses.withColumn("n", spellings).where("n > 1").drop("n")
+
+
+def influence(passes: DataFrame, by: Sequence[str] = ("team_id",), damping: float = 0.85) -> DataFrame:
+    """How much of each network's passing flows through each player (``influence``).
+
+    A player passes their influence on to those they pass to, in proportion to
+    the passes; a share of 1 - ``damping``, and all of players who never pass,
+    goes to everyone alike. A network's influences sum to 1. Passes are counted
+    per pair of players first, so a task gets one row per pair that occurs in a
+    network, however many passes there are.
+    """
+    by = list(by)
+    kinds = {f.name: f.dataType.simpleString() for f in passes.schema}
+    links = passes.where(F.col("player_id").isNotNull()).groupBy(*by, "player_id", "recipient_id").agg(
+        F.count(F.lit(1)).alias("passes"))
+
+    def solve(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
+        players, ends = np.unique(links[["player_id", "recipient_id"]].to_numpy(), return_inverse=True)
+        source, target = ends.reshape(-1, 2).T
+        n, weight = len(players), links["passes"].to_numpy(dtype=float)
+        made = np.bincount(source, weight, n)
+        share, silent = weight / made[source], made == 0
+        now, before = np.full(n, 1 / n), np.zeros(n)
+        while np.abs(now - before).sum() > 1e-14:
+            before = now
+            now = (1 - damping + damping * now[silent].sum()) / n + damping * np.bincount(
+                target, share * now[source], n)
+            now /= now.sum()
+        return pd.DataFrame({**dict(zip(by, key)), "player_id": players, "influence": now})
+
+    keys = "".join(f"{c} {kinds[c]}, " for c in by)
+    return links.groupBy(*by).applyInPandas(solve, f"{keys}player_id {kinds['player_id']}, influence double")

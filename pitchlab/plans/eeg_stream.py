@@ -138,3 +138,74 @@ def eeg_stream_alerts(spark: SparkSession, folder: str, out: str | None = None,
     model = iforest.load(spark, model_path)
     alert_batches(message_stream(spark, folder), model, f"{out}/alerts", f"{out}/checkpoint")
     return read_alerts(spark, f"{out}/alerts")
+
+
+MONITOR_SCHEMA = ("producer STRING, window_start TIMESTAMP, digest BINARY, outlier_score DOUBLE, "
+                  "alert BOOLEAN, day DATE, batch_id BIGINT")
+
+
+def monitor(messages: DataFrame, model: iforest.IsolationForestModel, out: str, checkpoint: str,
+            processing_time: str = "60 seconds"):
+    """Watch headset messages until the returned ``StreamingQuery`` is stopped.
+
+    Every cycle takes the messages that arrived since the last one, drops the
+    vectors that their producer already sent in the same minute, scores the
+    others and adds them to ``out``. So a vector counts once and an alert comes
+    out once, in the cycle (``batch_id``) that finds it, however late or often
+    its message arrives. ``out`` is the only state: it is partitioned by day, and
+    a cycle reads just the days that its messages belong to. A cycle that runs
+    again after a failure replaces its own rows.
+    """
+    spark = messages.sparkSession
+    tokens = msg.message_tokens(messages, keep=("producer", "publish_ts"))
+    vectors = msg.token_vectors(tokens, DIM).select(
+        "producer", msg.minute_window(F.col("publish_ts")).alias("window_start"),
+        F.unhex(F.sha2(F.col("token"), 256)).alias("digest"), "features")
+
+    def cycle(batch: DataFrame, batch_id: int) -> None:
+        found = batch.groupBy("producer", "window_start", "digest").agg(
+            F.first("features").alias("features")).withColumn("day", F.to_date("window_start")).persist()
+        days = [r.day for r in found.select("day").distinct().collect()]
+        for day in days:  # an empty part makes each day readable
+            literal_rows(spark, [], MONITOR_SCHEMA).drop("day", "batch_id").write.mode("overwrite").parquet(
+                f"{out}/day={day}/batch_id=-1")
+        if days:
+            earlier = spark.read.schema(MONITOR_SCHEMA).option("basePath", out).parquet(
+                *[f"{out}/day={day}" for day in days]).where(F.col("batch_id") < batch_id)
+            fresh = found.join(earlier, ["producer", "window_start", "digest"], "left_anti")
+            score = F.col("outlier_score")
+            model.score(fresh).select(
+                "producer", "window_start", "digest", "outlier_score", (score >= model.threshold).alias("alert"),
+                "day", F.lit(batch_id).cast("bigint").alias("batch_id")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(out)
+        found.unpersist()
+
+    literal_rows(spark, [], MONITOR_SCHEMA).drop("day", "batch_id").write.mode("overwrite").parquet(
+        f"{out}/day=1970-01-01/batch_id=-1")
+    return vectors.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint).trigger(
+        processingTime=processing_time).start()
+
+
+def monitor_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per headset and minute, the vectors and alerts that :func:`monitor` found so far."""
+    return spark.read.schema(MONITOR_SCHEMA).parquet(out).groupBy("producer", "window_start").agg(
+        F.count(F.lit(1)).alias("vectors"), F.count_if("alert").alias("alerts"),
+        F.max("outlier_score").alias("top_score"))
+
+
+def headset_live_monitor(spark: SparkSession, folder: str, out: str | None = None,
+                         model_path: str | None = None) -> DataFrame:
+    """Start the monitor, let it catch up with all messages there are, and
+    report each headset's vectors and alerts per minute. Without ``model_path``
+    a model is built from the readings first."""
+    out = out or run_dir(spark, "headset_live_monitor")
+    if model_path is None:
+        model_path = f"{out}/model"
+        eeg.build_and_save(spark, folder, model_path)
+    query = monitor(message_stream(spark, folder), iforest.load(spark, model_path), f"{out}/vectors",
+                    f"{out}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return monitor_counts(spark, f"{out}/vectors")

@@ -97,6 +97,11 @@ def pass_network_centrality(spark: SparkSession, folder: str) -> DataFrame:
     return pn.centrality(_all_passes(spark, folder), by=MATCH_TEAM)
 
 
+def team_pass_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each team's passing over all matches flows through each player."""
+    return pn.influence(_all_passes(spark, folder), by=["team_id"])
+
+
 def player_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Players whom the match events record under more than one name."""
     return pn.name_variants(tables.match_events(spark, folder))
