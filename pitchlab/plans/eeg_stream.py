@@ -203,7 +203,7 @@ def headset_live_monitor(spark: SparkSession, folder: str, out: str | None = Non
         model_path = f"{out}/model"
         eeg.build_and_save(spark, folder, model_path)
     query = monitor(message_stream(spark, folder), iforest.load(spark, model_path), f"{out}/vectors",
-                    f"{out}/checkpoint")
+                    f"{out}/checkpoint", processing_time="1 second")
     try:
         query.processAllAvailable()
     finally:

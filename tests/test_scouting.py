@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlab.operators import pass_network as pn
+from pitchlab.operators.forecast import _records, forecast
+from pitchlab.operators.market import cross_fitted_values
 from pitchlab.operators.neighbours import nearest
 from pitchlab.operators.strength import strength_ratings
 from pitchlab.plans import pass_network, scouting
@@ -98,3 +100,67 @@ def test_influence_solves_its_equation(spark, small_dir):
         expected[x.team_id, x.recipient_id] += 0.85 * r[x.team_id, x.player_id] * x["count"] / made[
             x.team_id, x.player_id]
     assert r == pytest.approx(expected)
+
+
+def test_forecast_is_right_more_often_than_not(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.1")
+    got = scouting.tennis_match_forecast(spark, folder, scratch)
+    matches = tables.tennis_matches(spark, folder).dropDuplicates(["match_id"])
+    row = spark.read.parquet(f"{scratch}/accuracy").first()
+    assert row.matches == got.count() > 1000 and row.accuracy > 0.6
+    assert 0.7 * matches.count() <= matches.count() - row.matches
+    assert got.where("probability <= 0 OR probability >= 1 OR player_1 > player_2").count() == 0
+
+
+def swapped(matches, match_id):
+    """The table with winner and loser of one match exchanged."""
+    pairs = [(c, c.replace("winner_", "loser_")) for c in matches.columns if c.startswith("winner_")]
+    pairs += [(f"w_{c[2:]}", c) for c in matches.columns if c.startswith("l_")]
+    other = dict(pairs) | {b: a for a, b in pairs}
+    return matches.select(*[F.when(F.col("match_id") == match_id, F.col(other.get(c, c))).otherwise(F.col(c)).alias(c)
+                            for c in matches.columns])
+
+
+def test_forecast_ignores_who_won(spark, small_dir, odd_dir):
+    matches = tables.tennis_matches(spark, odd_dir).dropDuplicates(["match_id"])
+    before = {r.match_id: r for r in forecast(matches).collect()}
+    last = matches.orderBy(F.desc("tourney_date"), "match_id").first().match_id
+    after = {r.match_id: r for r in forecast(swapped(matches, last)).collect()}
+    assert after.keys() == before.keys()
+    assert after[last].player_1_won != before[last].player_1_won
+    assert after[last].probability == pytest.approx(before[last].probability, abs=1e-9)
+    assert forecast(matches.limit(0)).count() == 0
+    # Half of these matches lie on the last day, so none is later than 70 % of them.
+    assert forecast(tables.tennis_matches(spark, small_dir).dropDuplicates(["match_id"])).count() == 0
+
+
+def test_records_hold_only_earlier_days(spark):
+    rows = [(1, 20190101, 7, 8), (2, 20190101, 7, 9), (3, 20190102, 8, 7), (4, 20190105, 7, 8)]
+    matches = spark.createDataFrame(rows, "match_id LONG, tourney_date INT, winner_id LONG, loser_id LONG")
+    got = {(r.player, r.tourney_date): (r.won, r.played) for r in _records(matches, []).collect()}
+    assert got[7, 20190101] == (0, 0) and got[7, 20190102] == (2, 2) and got[7, 20190105] == (2, 3)
+    assert got[8, 20190105] == (1, 2) and got[9, 20190101] == (0, 0)
+
+
+def test_market_estimates(spark, mid_dir, scratch):
+    players = tables.players(spark, mid_dir)
+    rows = scouting.player_market_estimates(spark, mid_dir, scratch).collect()
+    assert len(rows) == players.count()
+    assert all(math.isfinite(r.estimate) and r.estimate >= 0 for r in rows)
+    assert all((r.gap is None) == (r.value_eur is None) for r in rows)
+    priced = [r.value_eur for r in rows if r.value_eur]
+    errors = spark.read.parquet(f"{scratch}/errors").first()
+    assert errors.rmse < np.std(priced) and errors.r2 > 0
+
+
+def test_own_price_never_reaches_an_estimate(spark, small_dir, scratch):
+    inputs = ["age", "overall", "potential"]
+    players = tables.players(spark, small_dir).select("player_id", "value_eur", *inputs)
+    own = players.where("value_eur > 0").first().player_id
+    dearer = players.withColumn("value_eur", F.when(F.col("player_id") == own, 10**9).otherwise(F.col("value_eur")))
+    a, b = ([r.estimate for r in cross_fitted_values(t, inputs).where(F.col("player_id") == own).collect()]
+            for t in (players, dearer))
+    assert a == b
+    alone = cross_fitted_values(players.where(F.col("player_id") == own), inputs).collect()
+    assert all(r.estimate == 0 for r in alone)
+    assert cross_fitted_values(players.limit(0), inputs).count() == 0

@@ -178,3 +178,40 @@ def test_table_stored_as_a_folder_is_read_whole(spark, odd_dir, scratch):
     table.repartition(5).write.parquet(f"{scratch}/in/eeg_messages.parquet")
     run_to_parquet(message_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint")
     assert spark.read.parquet(f"{scratch}/out").count() == table.count()
+
+
+def test_monitor_corrects_earlier_minutes(spark, mid_dir, scratch):
+    source = pq.read_table(os.path.join(mid_dir, "eeg_messages.parquet"))
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    third = source.num_rows // 3
+    model = _fixed_model(spark)
+    out, checkpoint = f"{scratch}/vectors", f"{scratch}/checkpoint"
+
+    def start():
+        stream = message_stream(spark, inbox, table="part-*", max_files_per_trigger=1)
+        return eeg_stream.monitor(stream, model, out, checkpoint, processing_time="1 second")
+
+    # The newest messages come first; the oldest arrive while the monitor runs
+    # for the second time, with copies of the newest.
+    pq.write_table(source.slice(2 * third), f"{inbox}/part-0.parquet")
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    first = {(r.producer, r.window_start): r for r in eeg_stream.monitor_counts(spark, out).collect()}
+    pq.write_table(source.slice(third, third), f"{inbox}/part-1.parquet")
+    query = start()
+    query.processAllAvailable()
+    pq.write_table(pa_concat([source.slice(0, third), source.slice(2 * third, 60)]), f"{inbox}/part-2.parquet")
+    query.processAllAvailable()
+    query.stop()
+    assert first
+
+    tokens = msg.message_tokens(tables.eeg_messages(spark, mid_dir), keep=("producer", "publish_ts"))
+    batch = model.score(msg.token_vectors(tokens.select(
+        "producer", msg.minute_window(F.col("publish_ts")).alias("window_start"), "token").distinct(), 25))
+    expected = batch.groupBy("producer", "window_start").agg(
+        F.count("token"), F.count_if(F.col("outlier_score") >= model.threshold), F.max("outlier_score"))
+    assert rows(eeg_stream.monitor_counts(spark, out).collect()) == rows(expected.collect())
+    published = spark.read.schema(eeg_stream.MONITOR_SCHEMA).parquet(out).where("alert")
+    assert published.count() == published.select("producer", "window_start", "digest").distinct().count() > 0
