@@ -120,13 +120,14 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 2048, open_windows: i
     spark = docs.sparkSession
 
     def pieces(batches, encode):
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            texts = as_bytes(batch.column(1))
-            for key, ids in zip(keys, encode(texts)):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(ids), capacity):
-                    yield key, start, len(ids), ids[start:start + capacity]
+        for whole in batches:
+            for at in range(0, whole.num_rows, _ROWS):
+                batch = whole.slice(at, _ROWS)
+                keys = batch.column(0).to_pylist()
+                for key, ids in zip(keys, encode(as_bytes(batch.column(1)))):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    for start in range(0, len(ids), capacity):
+                        yield key, start, len(ids), ids[start:start + capacity].copy()
 
     def first(batches):
         windows, schema = Windows(capacity, open_windows, TaskContext.get().partitionId() << 32), None
