@@ -92,19 +92,20 @@ def _runs_of_words(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
         yield words, langs[begin:end], found
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted 32-bit keys as steps, byte by byte, which compresses well."""
-    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, most of them small, byte by byte and compressed."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _unpacked(raw: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-    return np.cumsum(steps, dtype=np.uint32)
+def _unpacked(raw: pa.BinaryScalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(raw.as_buffer(), 4 * size, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4")[:, 0]
 
 
 def _summed_runs(docs: DataFrame, longest: int, bits: int) -> DataFrame:
     """For blocks of runs and each hash partition (the first ``bits`` of a hash):
-    ``part``, ``mass``, ``keys`` (the next 32 bits) and their ``counts``."""
+    ``part``, ``mass``, ``size``, ``keys`` (the next 32 bits, as steps) and their ``counts``."""
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, n = [], 0
         for batch in batches:
@@ -127,38 +128,40 @@ def _summed_runs(docs: DataFrame, longest: int, bits: int) -> DataFrame:
             cuts = [slice(edges[p], edges[p + 1]) for p in parts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(parts, pa.int32()), pa.array([int(counts[c].sum()) for c in cuts], pa.int64()),
-                 pa.array([_packed(low[c]) for c in cuts], pa.binary()),
-                 pa.array([counts[c].astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes() for c in cuts],
-                          pa.binary())], names=["part", "mass", "keys", "counts"])
+                 pa.array([c.stop - c.start for c in cuts], pa.int32()),
+                 pa.array([_packed(np.diff(low[c], prepend=np.uint32(0))) for c in cuts], pa.binary()),
+                 pa.array([_packed(counts[c]) for c in cuts], pa.binary())],
+                names=["part", "mass", "size", "keys", "counts"])
 
-    return docs.mapInArrow(run, "part int, mass long, keys binary, counts binary")
+    return docs.mapInArrow(run, "part int, mass long, size int, keys binary, counts binary")
 
 
 def _survivors(summed: DataFrame, min_count: int, bits: int) -> np.ndarray:
     """A bitmap over the first bits of all hashes: set where a run can reach
     ``min_count``. Its size is fixed, however many there are."""
     masses = dict(summed.groupBy("part").agg(F.sum("mass")).collect())
-    size = 1 << (_FILTER_BITS - bits)
+    n_flags = 1 << (_FILTER_BITS - bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}
         for batch in batches:
-            for part, keys, counts in zip(*[c.to_pylist() for c in batch.columns]):
+            for part, size, keys, counts in zip(*batch.columns):
+                part, size = part.as_py(), size.as_py()
                 if part not in summaries:
                     summaries[part] = Summary(masses[part] // min_count + 1)
-                counts = np.ascontiguousarray(np.frombuffer(counts, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-                summaries[part].add(_unpacked(keys), counts.astype(np.int64))
+                summaries[part].add(np.cumsum(_unpacked(keys, size), dtype=np.uint32),
+                                    _unpacked(counts, size).astype(np.int64))
         for part, summary in summaries.items():
             summary.pruned()
             can = summary.keys[summary.counts + summary.lost >= min_count]
-            flags = np.zeros(size, dtype=bool)
+            flags = np.zeros(n_flags, dtype=bool)
             flags[can >> np.uint32(32 - _FILTER_BITS + bits)] = True
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([np.packbits(flags).tobytes()], pa.binary())],
                 names=["part", "flags"])
 
-    flags = np.zeros((1 << bits, size // 8), dtype=np.uint8)
-    dealt = summed.select("part", "keys", "counts").repartition(1 << bits, "part")
+    flags = np.zeros((1 << bits, n_flags // 8), dtype=np.uint8)
+    dealt = summed.select("part", "size", "keys", "counts").repartition(1 << bits, "part")
     for part, own in dealt.mapInArrow(run, "part int, flags binary").toLocalIterator():
         flags[part] = np.frombuffer(own, dtype=np.uint8)
     return flags.reshape(-1)

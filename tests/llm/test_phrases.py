@@ -3,6 +3,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pitchlab.llm import phrases
@@ -71,6 +72,7 @@ def test_summaries_keep_every_frequent_key(monkeypatch):
         assert set(np.flatnonzero(true >= 100).tolist()) <= set(have)
 
 
-def test_keys_survive_packing():
-    keys = np.unique(np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32))
-    assert phrases._unpacked(phrases._packed(keys)).tolist() == keys.tolist()
+def test_numbers_survive_packing():
+    numbers = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32)
+    for own in (numbers, numbers[:1], numbers[:0]):
+        assert phrases._unpacked(pa.scalar(phrases._packed(own), pa.binary()), len(own)).tolist() == own.tolist()
