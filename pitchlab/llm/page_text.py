@@ -51,6 +51,7 @@ class Page(HTMLParser):
         self.letters, self.linked = [0], [0]
         self.texts: list[tuple[int, str]] = []
         self.stack = [("html", 0)]
+        self.open: Counter[str] = Counter()  # how often each tag is in the stack
         self.run: list[str] = []
         self.silent: str | None = None
         self.in_head = False
@@ -71,9 +72,18 @@ class Page(HTMLParser):
         if any(tag in BLOCKS for tag, _ in self.stack[depth:]):
             self.end_run()
         self.links -= sum(tag == "a" for tag, _ in self.stack[depth:])
+        self.open.subtract(tag for tag, _ in self.stack[depth:])
         del self.stack[depth:]
 
+    def parse_html_declaration(self, i):
+        # Pages carry conditional comments and other sections that no parser knows.
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def find(self, tags: tuple[str, ...], stops: frozenset[str]) -> int | None:
+        if not any(self.open[tag] for tag in tags):
+            return None
         for depth in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[depth][0]
             if tag in tags:
@@ -117,6 +127,7 @@ class Page(HTMLParser):
             node = len(self.tag) - 1
         self.links += tag == "a"
         self.stack.append((tag, node))
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

@@ -1,6 +1,9 @@
 import datetime
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pitchlab.llm import labelled_pages, page_text, url_lists
 
@@ -26,6 +29,26 @@ def test_main_text(html, expected):
     assert page_text.main_text(html, MODEL) == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([
+    "<p>", "</p>", "<![", "]]>", "<![endif]-->", "<!--", "-->", "<div class=x", ">", "</", "<!", "<?", "&#", "&amp",
+    "<script>", "</script>", "<ul><li>", "</b>", "<table><td>", "text", "\x00", "<a href='", "]", "[x]", "<head>"]),
+    max_size=30))
+def test_broken_markup_never_fails(parts):
+    assert isinstance(page_text.main_text("".join(parts), MODEL), str)
+
+
+def test_unknown_sections_are_no_text():
+    html = f"<article><h1>Flood</h1><p>{ARTICLE}<![foo[x]]> <![endif]--></p></article>"
+    assert page_text.main_text(html, MODEL) == f"Flood\n{ARTICLE}"
+
+
+def test_unmatched_end_tags_take_little_time():
+    start = time.process_time()
+    page_text.Page("<b><i>" * 20_000 + "</u>x" * 200_000)
+    assert time.process_time() - start < 10
+
+
 def test_model_explains_its_labelled_pages():
     wrong = total = 0
     for held in range(len(labelled_pages.LAYOUTS)):
