@@ -203,9 +203,11 @@ def frequent_runs(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return added_up((part for batch in batches for part in count(batch)), names[:3])
 
-    return docs.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy(
+    found = stage(docs.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy(
         "lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(
-        (F.col("n") >= min_count) | (F.col("words") == 0))
+        (F.col("n") >= min_count) | (F.col("words") == 0)), "frequent_runs")
+    flags.destroy()  # written down, so no task needs the bitmap again
+    return found
 
 
 def _part(first: int | Column, size: int | Column) -> Column:
@@ -248,7 +250,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                        F.col(text_col).alias("text"))
-    found = stage(frequent_runs(docs, min_count, longest), "frequent_runs")
+    found = frequent_runs(docs, min_count, longest)
     # What a longer phrase covers entirely, one a word longer covers as well.
     longer = found.filter("words > 2").withColumn("split", F.split("phrase", " "))
     inner = longer.select("lang", F.col("n").alias("a"), F.explode(F.array(
