@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 from pitchlab.functions.ranking import ranked
 
 
-def possessions(events: DataFrame) -> DataFrame:
-    """One row per possession: the longest run of a match's events with one
-    period and one team in possession, numbered in match order.
+def _in_possession(events: DataFrame) -> DataFrame:
+    """Every event once, with the number of its possession in match order.
 
-    Copies of an event count once. A match has a few thousand events, so one
-    shuffle by match serves the copies, the order and the totals.
+    A match has a few thousand events, so one shuffle by match serves the
+    copies, the order and what callers sum up per possession.
     """
     in_order = Window.partitionBy("match_id").orderBy("event_index", "event_id")
     held = F.struct("period", "possession_team_id")
     changed = (~held.eqNullSafe(F.lag(held).over(in_order))).cast("bigint")
-    numbered = (events.repartition("match_id").dropDuplicates(["match_id", "event_id"])
-                .withColumn("changed", changed)
-                .withColumn("possession_no", F.sum("changed").over(
-                    in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return numbered.groupBy(
+    return (events.repartition("match_id").dropDuplicates(["match_id", "event_id"])
+            .withColumn("changed", changed)
+            .withColumn("possession_no", F.sum("changed").over(
+                in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
+def possessions(events: DataFrame) -> DataFrame:
+    """One row per possession: the longest run of a match's events with one
+    period and one team in possession, numbered in match order. Copies of an
+    event count once."""
+    return _in_possession(events).groupBy(
         "match_id", "possession_no", F.col("possession_team_id").alias("team_id"), "period").agg(
         F.min("event_index").alias("first_index"), F.max("event_index").alias("last_index"),
         F.count(F.lit(1)).alias("events"),
@@ -31,6 +36,16 @@ def possessions(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum("shot_xg"), F.lit(0.0)).alias("xg"))
 
 
+def possession_chains(events: DataFrame) -> DataFrame:
+    """The ``chain`` of every possession: the players of the ``team_id`` that has
+    the ball, in match order, once per event of theirs (empty if none is known)."""
+    own = F.col("player_id").isNotNull() & (F.col("team_id") == F.col("possession_team_id"))
+    touch = F.when(own, F.struct("event_index", "event_id", "player_id"))
+    return _in_possession(events).groupBy(
+        "match_id", "possession_no", F.col("possession_team_id").alias("team_id")).agg(
+        F.sort_array(F.collect_list(touch))["player_id"].alias("chain"))
+
+
 def flagged_episodes(scored: DataFrame, threshold: float) -> DataFrame:
     """One row per episode: the longest run of a recording's readings whose
     score reaches ``threshold``, numbered by time.
