@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitchlab.operators import episodes
 from pitchlab.operators import features as fx
 from pitchlab.operators import isolation_forest as iforest
+from pitchlab.operators.drift import channel_drift
 from pitchlab.session import run_dir, stage
 from pitchlab.sources import tables
 
@@ -137,6 +138,12 @@ def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None =
 
 
 
+def eeg_channel_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each channel of each recording lies from all other recordings,
+    which shows badly fitted electrodes."""
+    return channel_drift(tables.eeg_readings(spark, folder), tables.EEG_CHANNELS)
+
+
 # Reference SQL (DuckDB, view ``eeg_readings``): complete readings as arrays.
 SENSOR_FEATURE_ROWS_SQL = """
 SELECT reading_id,
