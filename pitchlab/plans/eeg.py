@@ -137,7 +137,6 @@ def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None =
 
 
 
-
 def eeg_channel_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each channel of each recording lies from all other recordings,
     which shows badly fitted electrodes."""

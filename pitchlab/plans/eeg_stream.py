@@ -12,6 +12,7 @@ from pitchlab.plans import eeg
 from pitchlab.session import run_dir
 from pitchlab.streaming import messages as msg
 from pitchlab.streaming.jobs import message_stream, run_batches, run_to_parquet, summed_batches
+from pitchlab.streaming.sessions import follow_sessions, sessions
 
 DIM = 25
 
@@ -209,3 +210,15 @@ def headset_live_monitor(spark: SparkSession, folder: str, out: str | None = Non
     finally:
         query.stop()
     return monitor_counts(spark, f"{out}/vectors")
+
+
+def headset_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """When each headset was in use and how many usable vectors each session
+    gave: follows the messages until it has caught up with all there are."""
+    out = out or run_dir(spark, "headset_sessions")
+    query = follow_sessions(message_stream(spark, folder), out, f"{out}/checkpoint", processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return sessions(spark, out)
