@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.llm.components import components
-from pitchlab.llm.words import as_bytes, mix, runs, word_batches
+from pitchlab.llm.words import as_bytes, mix, release_memory, runs, word_batches
 from pitchlab.session import stage
 
 BANDS = 12
@@ -58,6 +58,8 @@ def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS):
             yield batch.slice(at, _ROWS)
+        del batch
+    release_memory()
 
 
 def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:

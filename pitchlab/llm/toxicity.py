@@ -16,16 +16,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.llm.words import Words, as_bytes, word_batches
+from pitchlab.llm.words import Words, as_bytes, release_memory, word_batches
 from pitchlab.session import stage
 
 SLOTS = 1 << 22
 _IMAGINED = 5
+_ROWS = 256  # texts turned into bytes at a time
 _BEGINNINGS = (None, 5, 6, 7, 8)
 _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -135,22 +135,27 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     without any telling word.
     """
 
-    def scores(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def of_texts(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(texts))
+        for begin, end, words in word_batches(texts, separators=_SEPARATORS):
+            found = []
+            for slots in _slots(words):
+                at = np.flatnonzero(weights[slots])
+                owner = np.searchsorted(words.first, at, side="right") - 1
+                found.append(owner * SLOTS + slots[at])
+            pairs = np.unique(np.concatenate(found))  # a repeated word counts once
+            out[begin:end] = np.bincount(pairs // SLOTS, weights[pairs % SLOTS], end - begin)
+        return 1 / (1 + np.exp(-(out + model.bias)))
+
+    def scores(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(SLOTS, dtype=np.float32)
         weights[model.slots] = model.weights
         for part in parts:
-            texts = [t.encode() if t else b"" for t in part]
-            out = np.zeros(len(texts))
-            for begin, end, words in word_batches(texts, separators=_SEPARATORS):
-                found = []
-                for slots in _slots(words):
-                    at = np.flatnonzero(weights[slots])
-                    owner = np.searchsorted(words.first, at, side="right") - 1
-                    found.append(owner * SLOTS + slots[at])
-                pairs = np.unique(np.concatenate(found))  # a repeated word counts once
-                out[begin:end] = np.bincount(pairs // SLOTS, weights[pairs % SLOTS], end - begin)
-            yield pd.Series(1 / (1 + np.exp(-(out + model.bias))))
+            found = [of_texts(as_bytes(part.slice(at, _ROWS)), weights) for at in range(0, len(part), _ROWS)]
+            del part
+            yield pa.array(np.concatenate(found) if found else np.zeros(0))
+        release_memory()
 
     # Explicit types: the annotations above are text at run time.
-    scores.__annotations__ = {"parts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return docs.withColumn(score_col, F.pandas_udf(scores, "double")(F.col(text_col)))
+    scores.__annotations__ = {"parts": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return docs.withColumn(score_col, F.arrow_udf(scores, "double")(F.col(text_col)))

@@ -120,3 +120,14 @@ def as_bytes(column) -> list[bytes]:
     import pyarrow as pa
 
     return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+
+
+def release_memory() -> None:
+    """Give memory of finished Arrow batches back to the system.
+
+    Python workers wait for further tasks and would keep it while the stages
+    after theirs need it.
+    """
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
