@@ -10,6 +10,7 @@ from pitchlab.operators import episodes
 from pitchlab.operators import features as fx
 from pitchlab.operators import isolation_forest as iforest
 from pitchlab.operators.drift import channel_drift
+from pitchlab.operators.repair import repair_recordings
 from pitchlab.session import run_dir, stage
 from pitchlab.sources import tables
 
@@ -143,6 +144,12 @@ def eeg_channel_drift(spark: SparkSession, folder: str) -> DataFrame:
     return channel_drift(tables.eeg_readings(spark, folder), tables.EEG_CHANNELS)
 
 
+def eeg_recording_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """All readings with sensor errors and missing values filled from their
+    neighbours in time, so that none has to be thrown away."""
+    return repair_recordings(tables.eeg_readings(spark, folder), tables.EEG_CHANNELS)
+
+
 # Reference SQL (DuckDB, view ``eeg_readings``): complete readings as arrays.
 SENSOR_FEATURE_ROWS_SQL = """
 SELECT reading_id,
