@@ -118,6 +118,7 @@ def draw_samples(rows: DataFrame, params: ForestParams, key: str,
                  ) -> tuple[DataFrame, int]:
     """Each tree's sample of ``psi = min(max_samples, n)`` rows, drawn without
     replacement. Returns ``(tree_id, u, key, features)`` rows and ``psi``.
+    Rows with equal ``key`` are copies and count once.
 
     One seeded hash per row picks a pool of about ``POOL_FACTOR * trees * psi``
     rows, written once to ``pool_dir`` (a new folder under the shared
@@ -132,7 +133,7 @@ def draw_samples(rows: DataFrame, params: ForestParams, key: str,
     from pitchlab.session import run_dir
 
     spark = rows.sparkSession
-    n = rows.count()
+    n = rows.select(key).distinct().count()
     if n == 0:
         raise ValueError("cannot fit an isolation forest on no rows")
     psi = min(params.max_samples, n)
@@ -141,14 +142,14 @@ def draw_samples(rows: DataFrame, params: ForestParams, key: str,
     pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
     size = n
     if share < 1.0:
-        picked = pool.where(_uniform(params.seed, F.lit(POOL_SALT), F.col("key")) < share)
+        picked = pool.where(_uniform(params.seed, F.lit(POOL_SALT), F.col("key")) < share).dropDuplicates(["key"])
         pool_dir = pool_dir or run_dir(spark, "forest_pool")
         picked.write.mode("overwrite").parquet(pool_dir)
         pool = spark.read.parquet(pool_dir)
         size = pool.count()
-    if size < psi:
+    if share == 1.0 or size < psi:
         # A pool short of psi rows (possible only by chance) falls back to all rows.
-        pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features"))
+        pool = rows.select(F.col(key).alias("key"), F.col(features_col).alias("features")).dropDuplicates(["key"])
         size = n
     fraction = min(1.0, (psi + 6.0 * math.sqrt(psi) + 16.0) / size)
     ids = F.sequence(F.lit(0), F.lit(trees - 1))
@@ -282,27 +283,29 @@ def score(model: IsolationForestModel, df: DataFrame, features_col: str = "featu
           out: str = "outlier_score") -> DataFrame:
     """Add the outlier score of each row's feature array."""
     spark = df.sparkSession
-    if not df.isStreaming:
-        # Scoring is compute-heavy; spread an input that arrives in fewer
-        # partitions than the cluster has cores (a single small file).
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
     forest = spark.sparkContext.broadcast(
         _forest_arrays(model.node_frame(), model.params.height_limit))
     norm = float(average_path_length(model.psi))
 
-    @F.pandas_udf(T.DoubleType())
-    def outlier_score(features: pd.Series) -> pd.Series:
+    @F.arrow_udf(T.DoubleType())
+    def outlier_score(features: pa.Array) -> pa.Array:
         if len(features) == 0:
-            return pd.Series([], dtype=np.float64)
-        x = np.array(features.tolist(), dtype=np.float64)
+            return pa.array([], pa.float64())
+        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
         h = path_lengths(x, forest.value)
-        return pd.Series(np.power(2.0, -h / norm) if norm > 0 else np.ones(len(h)))
+        return pa.array(np.power(2.0, -h / norm) if norm > 0 else np.ones(len(h)))
 
     return df.withColumn(out, outlier_score(F.col(features_col)))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scanned table to all cores if its files give fewer tasks, as
+    scoring is compute-heavy. Only for tables read without a shuffle: counting
+    the partitions behind one runs everything before it."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 # ------------------------------------------------------------------ threshold
 
 

@@ -107,15 +107,13 @@ def pass_mean_position(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pass_involvement(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per player: kept passes made, passes received, and the share of the
-    network's passes the player made. Both ends come from one scan; counts
-    are combined before shuffling, and the per-network totals are joined on
-    the network key."""
+    network's passes the player made. Both ends come from one scan; the totals
+    per network are summed up from the players' counts."""
     ends = pass_endpoints(passes, by).where(F.col("id").isNotNull())
-    counts = ends.groupBy(*by, "id").agg(
+    counts = stage(ends.groupBy(*by, "id").agg(
         F.sum((F.col("role") == "passer").cast("bigint")).alias("made"),
-        F.sum((F.col("role") == "recipient").cast("bigint")).alias("received"))
-    totals = (passes.where(F.col("player_id").isNotNull()).groupBy(*by)
-              .agg(F.count(F.lit(1)).alias("network_passes")))
+        F.sum((F.col("role") == "recipient").cast("bigint")).alias("received")), "pass_involvement")
+    totals = counts.groupBy(*by).agg(F.sum("made").alias("network_passes"))
     keyed = counts if by else counts.withColumn("__all", F.lit(0))
     totals = totals if by else totals.withColumn("__all", F.lit(0))
     joined = keyed.join(totals, list(by) or ["__all"], "left")
@@ -153,6 +151,22 @@ def pass_network_links(passes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("passes")))
 
 
+def pass_network(passes: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Nodes and links as :func:`pass_network_nodes` and :func:`pass_network_links`
+    give them, from one scan: passes are summed up per pair of players and
+    written, and the nodes are summed up from the pairs."""
+    x, y = F.col("x").try_cast("bigint"), F.col("y").try_cast("bigint")
+    pairs = stage(passes.where(F.col("player_id").isNotNull()).groupBy(
+        *by, F.col("player_id").alias("src_id"), F.col("recipient_id").alias("dst_id")).agg(
+        F.count(F.lit(1)).alias("passes"), F.min("player_name").alias("name"),
+        F.sum(x).alias("sx"), F.count(x).alias("nx"), F.sum(y).alias("sy"), F.count(y).alias("ny")), "pass_pairs")
+    nodes = pairs.groupBy(*by, F.col("src_id").alias("id")).agg(
+        F.min("name").alias("name"), *[F.sum(c).alias(c) for c in ("sx", "nx", "sy", "ny", "passes")])
+    return (nodes.where((F.col("nx") > 0) & (F.col("ny") > 0)).select(
+        *by, "id", "name", F.expr("sx div nx").alias("x"), F.expr("sy div ny").alias("y"), "passes"),
+        pairs.select(*by, "src_id", "dst_id", "passes"))
+
+
 def pass_node_layout(nodes: DataFrame, scale: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Plot-ready nodes: scaled centre, circle radius and diameter growing with
     passes, the circle's bounding-box corner, and a short label (the last word

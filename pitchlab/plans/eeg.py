@@ -37,7 +37,7 @@ def _fit(rows: DataFrame) -> iforest.IsolationForestModel:
 def _scored_with_threshold(rows: DataFrame, model: iforest.IsolationForestModel):
     # The threshold search reads the scores several times, so the scores
     # (not the features) are written once.
-    scored = stage(model.score(rows).select("reading_id", "in_training", "outlier_score"),
+    scored = stage(model.score(iforest.spread(rows)).select("reading_id", "in_training", "outlier_score"),
                    "eeg_scores")
     threshold, n = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
     model.threshold = threshold
@@ -52,7 +52,7 @@ def anomaly_fit(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     """Outlier score of every complete reading under the fitted forest."""
     rows = _rows(spark, folder)
-    return _fit(rows).score(rows).select("reading_id", "outlier_score")
+    return _fit(rows).score(iforest.spread(rows)).select("reading_id", "outlier_score")
 
 
 def anomaly_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def anomaly_model_roundtrip(spark: SparkSession, folder: str, path: str | None =
     _scored_with_threshold(rows, model)
     iforest.save(model, path)
     loaded = iforest.load(spark, path)
-    both = loaded.score(model.score(rows, out="score_before"), out="score_after")
+    both = loaded.score(model.score(iforest.spread(rows), out="score_before"), out="score_after")
     return both.select("reading_id", "score_before", "score_after",
                        F.lit(loaded.threshold).cast("double").alias("threshold"))
 
@@ -107,7 +107,7 @@ def eeg_recording_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
     model = _fit(rows)
     # Every reading is scored once; the threshold and the rates read the
     # same written scores.
-    scored = stage(model.score(rows).select("source_file", "in_training", "outlier_score"),
+    scored = stage(model.score(iforest.spread(rows)).select("source_file", "in_training", "outlier_score"),
                    "eeg_recording_scores")
     threshold, _ = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
     flagged = (F.col("outlier_score") >= F.lit(threshold)).cast("bigint")
@@ -116,16 +116,16 @@ def eeg_recording_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("flagged_share", F.col("flagged") / F.col("readings")))
 
 
-def eeg_artefact_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def eeg_artefact_episodes(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Runs of neighbouring flagged readings in every recording, with start,
-    end and peak score, so that an annotator knows what to cut."""
-    rows = fx.hash_split(
-        fx.sensor_features(tables.eeg_readings(spark, folder),
-                           keep=("reading_id", "source_file", "time")),
-        "reading_id", TRAIN_SEED, TRAIN_SHARE)
-    scored = stage(_fit(rows).score(rows).drop("features"), "eeg_timed_scores")
-    threshold, _ = iforest.fix_threshold(scored.where(F.col("in_training")), PARAMS.contamination)
-    return episodes.flagged_episodes(scored.drop("in_training"), threshold)
+    end and peak score, so that an annotator knows what to cut. The model saved
+    at ``model_path`` judges them, or else one that is built and saved first."""
+    if model_path is None:
+        model_path = run_dir(spark, "eeg_model")
+        build_and_save(spark, folder, model_path)
+    model = iforest.load(spark, model_path)
+    rows = fx.sensor_features(tables.eeg_readings(spark, folder), keep=("reading_id", "source_file", "time"))
+    return episodes.flagged_episodes(model.score(iforest.spread(rows)).drop("features"), model.threshold)
 
 
 def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
@@ -137,7 +137,6 @@ def eeg_anomaly_model_build(spark: SparkSession, folder: str, path: str | None =
         "reading_id", "in_training", "outlier_score", "predicted_label")
 
 
-
 def eeg_channel_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each channel of each recording lies from all other recordings,
     which shows badly fitted electrodes."""

@@ -51,8 +51,7 @@ def pass_node_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def pass_link_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Team 217 links with endpoint positions and opacity for drawing."""
-    passes = _team_passes(spark, folder)
-    return pn.pass_link_layout(pn.pass_network_nodes(passes), pn.pass_network_links(passes))
+    return pn.pass_link_layout(*pn.pass_network(_team_passes(spark, folder)))
 
 
 def match_pass_network_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +73,7 @@ def match_pass_node_layout(spark: SparkSession, folder: str) -> DataFrame:
 def match_pass_link_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Plot-ready links of every team's network in every match; the nodes
     and links come from one scan of the kept passes."""
-    passes = _all_passes(spark, folder)
-    return pn.pass_link_layout(pn.pass_network_nodes(passes, by=MATCH_TEAM),
-                               pn.pass_network_links(passes, by=MATCH_TEAM), by=MATCH_TEAM)
+    return pn.pass_link_layout(*pn.pass_network(_all_passes(spark, folder), by=MATCH_TEAM), by=MATCH_TEAM)
 
 
 def match_pass_involvement(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,17 @@ from pitchlab.sources import tables
 # Shell commands; each reads "$INPUT" and writes "$OUTPUT".
 UPPER_CASE = "LC_ALL=C tr 'a-z' 'A-Z' < \"$INPUT\" > \"$OUTPUT\""
 COUNT_RECORDS = "wc -l < \"$INPUT\" | tr -d ' ' > \"$OUTPUT\""
-SUM_INTEGERS = "awk '{ s += $1 } END { printf \"%.0f\\n\", s + 0 }' \"$INPUT\" > \"$OUTPUT\""
+# Sums of any length: awk counts in doubles, so billions and the rest are carried apart.
+SUM_INTEGERS = r"""awk '
+    { digits = $1; sign = sub(/^-/, "", digits) ? -1 : 1; n = length(digits)
+      if (n > 9) high += sign * substr(digits, 1, n - 9)
+      low += sign * (n > 9 ? substr(digits, n - 8) : digits)
+      if (low >= 1e9) { low -= 1e9; high++ }
+      if (low < 0) { low += 1e9; high-- } }
+    END { if (high < 0) { printf "-"; high = -high; if (low > 0) { high--; low = 1e9 - low } }
+          if (high > 0) printf "%.0f%09.0f\n", high, low; else printf "%.0f\n", low }
+    ' "$INPUT" > "$OUTPUT"
+"""
 COUNT_PER_VALUE = "sort \"$INPUT\" | uniq -c | awk '{ print $2 \" \" $1 }' > \"$OUTPUT\""
 COUNT_MIN_MAX = ("awk 'BEGIN { n = 0 } { if (n == 0 || $1 + 0 < lo) lo = $1 + 0; "
                  "if (n == 0 || $1 + 0 > hi) hi = $1 + 0; n++ } "

@@ -68,12 +68,10 @@ def tennis_outcome_classification(spark: SparkSession, folder: str,
     test = rows.where(~F.col("in_training"))
     scored = None
     for kind in CLASSIFIERS:
-        part = models.score(fitted[kind], test, ["match_id", "label"])
-        if kind == "logistic":
-            write_predictions_csv(part, f"{out}/logistic_predictions")
-        part = part.withColumn("model", F.lit(kind))
+        part = models.score(fitted[kind], test, ["match_id", "label"]).withColumn("model", F.lit(kind))
         scored = part if scored is None else scored.unionByName(part)
     scored = stage(scored, "tennis_scored", spark)
+    write_predictions_csv(scored.where(F.col("model") == "logistic"), f"{out}/logistic_predictions")
     return metrics.classification_summary(scored, by=["model"])
 
 

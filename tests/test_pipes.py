@@ -139,3 +139,12 @@ def test_reduce_runs_the_command_once_per_partition_and_level(spark, scratch):
     assert pipes.tree_reduce(numbers, command, 3).first().value == "5050"
     with open(f"{scratch}/runs") as runs:
         assert len(runs.readlines()) == sum(pipes.reduce_plan(16, 3))
+
+
+def test_sums_stay_exact_beyond_doubles(spark):
+    numbers = [2**53 + 1, 2**60 + 7, -5, -3 * 10**18, 999_999_999, 1, 0, -(10**9)]
+    records = spark.createDataFrame([(str(n),) for n in numbers], "value string").repartition(3)
+    assert [r.value for r in pipes.tree_reduce(records, jobs.SUM_INTEGERS, 3).collect()] == [str(sum(numbers))]
+    for n in (-5, -(10**9), 10**9, -(10**18) - 1):
+        one = spark.createDataFrame([(str(n),)], "value string").coalesce(1)
+        assert pipes.pipe(one, jobs.SUM_INTEGERS).first().value == str(n)
