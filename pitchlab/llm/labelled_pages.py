@@ -46,6 +46,13 @@ LAYOUTS = [
     class="content"><div class="text" data-main><p>{long}</p><p>{long}</p><div><p>{short}</p></div></div>
     <div class="sidebar"><div class="widget"><p>{short}</p></div></div></div><div id="footer" class="footer">
     <p>{short}</p></div></body>""",
+    """<body data-main><h1>{short}</h1><p>{long}</p><p>{short}</p><p>{long}</p></body>""",
+    """<body data-main><p>{short}</p></body>""",
+    """<body data-main><p>{long}</p></body>""",
+    """<body data-main>{short}<p>{long}</p></body>""",
+    """<body data-main><p>{short}</p><p>{short}</p></body>""",
+    """<body data-main>{long}</body>""",
+    """<html><body data-main><h2>{short}</h2><div><p>{long}</p><p>{long}</p></div><p>{short}</p></body></html>""",
 ]
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -54,7 +54,7 @@ class Page(HTMLParser):
         self.open: Counter[str] = Counter()  # how often each tag is in the stack
         self.run: list[str] = []
         self.silent: str | None = None
-        self.in_head = False
+        self.in_head = self.bodied = False
         self.links = 0
         self.feed(html)
         self.close()
@@ -102,8 +102,10 @@ class Page(HTMLParser):
             return
         if self.silent:
             return
-        if tag == "body" and self.find(("body",), frozenset()):
+        if tag == "body" and self.bodied:
             return
+        if tag in BLOCKS and tag not in ("html", "body"):
+            self.need_body()
         if tag in BLOCKS:
             for closed, stops in ((("p",), _STOPS), (ENDS_ITSELF.get(tag, ()), _STOPS)):
                 depth = self.find(closed, stops) if closed else None
@@ -116,19 +118,27 @@ class Page(HTMLParser):
             return
         node = self.stack[-1][1]
         if tag in BLOCKS and tag != "html":
-            self.parent.append(node)
-            self.tag.append(tag)
-            found = {k: v or "" for k, v in attrs}
-            told = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()
-            self.names.append(set(_NAME.findall(told)) if told.strip() else set())
-            self.marks.append({k for k in found if k in ("data-main", "data-extra")})
-            self.letters.append(0)
-            self.linked.append(0)
-            node = len(self.tag) - 1
+            node = self.add_node(node, tag, {k: v or "" for k, v in attrs})
+        self.bodied = self.bodied or tag == "body"
         self.links += tag == "a"
         self.stack.append((tag, node))
         self.open[tag] += 1
 
+    def add_node(self, parent: int, tag: str, found: dict[str, str]) -> int:
+        self.parent.append(parent)
+        self.tag.append(tag)
+        told = " ".join(found.get(k, "") for k in ("class", "id", "role")).lower()
+        self.names.append(set(_NAME.findall(told)) if told.strip() else set())
+        self.marks.append({k for k in found if k in ("data-main", "data-extra")})
+        self.letters.append(0)
+        self.linked.append(0)
+        return len(self.tag) - 1
+
+    def need_body(self) -> None:
+        """Content that comes before any body tag opens the body, as in browsers."""
+        if not self.bodied:
+            self.handle_starttag("body", [])
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in SILENT:
@@ -149,6 +159,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         if not self.silent:
+            if not data.isspace():
+                self.need_body()
             self.run.append(data)
             node, size = self.stack[-1][1], len(data) if not data.isspace() else 0
             self.letters[node] += size
@@ -223,8 +235,9 @@ class TreeModel:
 
 
 def main_text(html: str | None, model: TreeModel) -> str:
-    """The blocks of main text in page order, one per line; empty if none."""
-    if not html:
+    """The blocks of main text in page order, one per line; empty if none.
+    Text without any markup is no page."""
+    if not html or "<" not in html:
         return ""
     page = Page(html)
     chance = model.marginals(page)
@@ -232,12 +245,15 @@ def main_text(html: str | None, model: TreeModel) -> str:
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-            html_col: str = "html") -> DataFrame:
+            html_col: str = "html", labelled: Sequence[str] = ()) -> DataFrame:
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` of every page.
 
-    Pages are read whole. A null or empty page has an empty text.
+    Pages are read whole. A null or empty page has an empty text. The model
+    learns from invented layouts and from the ``labelled`` pages of the caller:
+    html in which ``data-main`` marks elements of the main text and
+    ``data-extra`` what doesn't belong to it within them.
     """
-    model = TreeModel(labelled_pages())
+    model = TreeModel([*labelled_pages(), *labelled])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

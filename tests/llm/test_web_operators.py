@@ -38,6 +38,22 @@ def test_broken_markup_never_fails(parts):
     assert isinstance(page_text.main_text("".join(parts), MODEL), str)
 
 
+@pytest.mark.parametrize("html", [
+    f"<body><p>{ARTICLE}</p><p>Short.</p></body>", f"<html><p>{ARTICLE}<p>Short.",
+    f"<head><title>T</title></head><div><p>{ARTICLE}</p><p>Short.</p></div>"])
+def test_plain_pages_keep_their_text(html):
+    assert page_text.main_text(html, MODEL) == f"{ARTICLE}\nShort."
+
+
+def test_callers_can_label_pages(spark):
+    page = "<body><nav><p>{0}</p></nav><article class=zine><p>{0}</p></article></body>"
+    own = ("<body><nav data-main><p>{0}</p><p>{0}</p></nav><article class=zine><p>{0}</p></article></body>").format(ARTICLE)
+    df = spark.createDataFrame([(1, "u", page.format(ARTICLE).replace("<nav><p>", "<nav><p>Menu: "))],
+                               "page_id LONG, url STRING, html STRING")
+    assert page_text.extract(df).first().text == ARTICLE
+    assert page_text.extract(df, labelled=[own] * 60).first().text == f"Menu: {ARTICLE}"
+
+
 def test_unknown_sections_are_no_text():
     html = f"<article><h1>Flood</h1><p>{ARTICLE}<![foo[x]]> <![endif]--></p></article>"
     assert page_text.main_text(html, MODEL) == f"Flood\n{ARTICLE}"
