@@ -1,7 +1,7 @@
 """Fingerprints of documents as sums over their paragraphs.
 
 A paragraph is hashed to a wide vector and a document's fingerprint is the sum
-of its paragraphs' vectors, each lane modulo 2**32. Sums do not depend on the
+of its paragraphs' vectors, each lane modulo a power of 2. Sums do not depend on the
 order of paragraphs, and a paragraph can be added to or taken from a
 fingerprint without reading the rest of the document.
 
@@ -9,7 +9,9 @@ The vector has three parts. Every paragraph changes all the dense lanes, which
 make equal fingerprints of different texts practically impossible, and adds one
 to the count lane. It changes only one of the many sparse lanes, so the share of
 sparse lanes in which two documents agree tells how many paragraphs differ, and
-with the counts how many they have in common.
+with the counts how many they have in common. The sparse lanes form levels, each
+fed by half as many paragraphs as the one before, so that very long texts leave
+some level readable.
 """
 
 from __future__ import annotations
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 from pitchlab.session import stage
 
 DENSE = 4
-_DIGITS, _BASE = 3, 8  # a sparse lane is found digit by digit
+_DIGITS, _BASE = 5, 4  # a sparse lane is found digit by digit
 SPARSE = _BASE ** _DIGITS
+LEVELS = 8
+PER_LEVEL = SPARSE // LEVELS
 LANES = DENSE + 1 + SPARSE
-MODULUS = 1 << 32
+MODULUS, SPARSE_MODULUS = 1 << 32, 1 << 8
 
 
 def paragraphs(text: Column) -> Column:
@@ -45,13 +49,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def multiset_sum(items: Column) -> Column:
     """The lane sums of an array of texts (array of ``LANES`` bigints)."""
-    def total(values: Column, value: Callable[[Column], Column]) -> Column:
+    def total(values: Column, value: Callable[[Column], Column], modulus: int = MODULUS) -> Column:
         return F.aggregate(values, F.lit(0).cast("bigint"),
-                           lambda so_far, v: F.pmod(so_far + value(v), F.lit(MODULUS)))
+                           lambda so_far, v: F.pmod(so_far + value(v), F.lit(modulus)))
 
     def sparse(hashed: Column, digits: int) -> Column:
         if not digits:
-            return F.array(total(hashed, lambda h: h["value"]))
+            return F.array(total(hashed, lambda h: h["value"], SPARSE_MODULUS))
         below = _BASE ** (digits - 1)
 
         def part(digit: Column) -> Column:
@@ -66,40 +70,62 @@ def multiset_sum(items: Column) -> Column:
         dense = [total(hashed, lambda h: _lane(h["digest"], k)) for k in range(DENSE)]
         return F.concat(F.array(*dense, F.size(hashed).cast("bigint")), sparse(hashed, _DIGITS))
 
+    def level(digest: Column) -> Column:
+        return F.least(F.lit(LEVELS - 1), F.floor(-F.log2((_lane(digest, -3) + 1) / MODULUS)))
+
     digests = F.transform(items, lambda p: F.sha2(p, 256))
     return _once(F.transform(digests, lambda d: F.struct(
-        d.alias("digest"), F.pmod(F.xxhash64(d, F.lit(-1)), F.lit(SPARSE)).alias("spot"),
-        _lane(d, -2).alias("value"))), lanes)
+        d.alias("digest"), (level(d) * PER_LEVEL + _lane(d, -1) % PER_LEVEL).alias("spot"),
+        (_lane(d, -2) % (SPARSE_MODULUS - 1) + 1).alias("value"))), lanes)
+
+
+def _reduced(lanes: Column) -> Column:
+    return F.transform(lanes, lambda v, i: F.pmod(v, F.when(i <= DENSE, F.lit(MODULUS)).otherwise(SPARSE_MODULUS)))
 
 
 def add(left: Column, right: Column) -> Column:
     """Fingerprint lanes of both multisets together."""
-    return F.zip_with(left, right, lambda a, b: F.pmod(a + b, F.lit(MODULUS)))
+    return _reduced(F.zip_with(left, right, lambda a, b: a + b))
 
 
 def remove(whole: Column, part: Column) -> Column:
     """Fingerprint lanes of ``whole`` without the paragraphs of ``part``."""
-    return F.zip_with(whole, part, lambda a, b: F.pmod(a - b, F.lit(MODULUS)))
+    return _reduced(F.zip_with(whole, part, lambda a, b: a - b))
 
 
 def to_text(lanes: Column) -> Column:
-    """Lanes as lower-case hexadecimal text, eight digits a lane."""
-    return F.array_join(F.transform(lanes, lambda v: F.lpad(F.lower(F.hex(v)), 8, "0")), "")
+    """Lanes as lower-case hexadecimal text, eight digits for each of the first
+    ``DENSE + 1`` and two for each sparse one."""
+    return F.array_join(F.transform(lanes, lambda v, i: F.lpad(
+        F.lower(F.hex(v)), F.when(i <= DENSE, 8).otherwise(2), F.lit("0"))), "")
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Estimated share of common paragraphs among all of both sides, 0 to 1.
 
-    Differing paragraphs fall on sparse lanes at random, so the share of lanes
-    they leave untouched gives their number, up to about 3,000 of them. Equal
-    fingerprints give 1; two documents without paragraphs are equal.
+    Differing paragraphs fall on the sparse lanes of a level at random, so the
+    share of lanes they leave untouched gives their number. The first level with
+    enough untouched lanes and those after it count, which serves up to about
+    40,000 differing paragraphs. Equal fingerprints give 1; two documents without
+    paragraphs are equal.
     """
-    touched = F.aggregate(
-        F.slice(F.zip_with(left, right, lambda a, b: (a != b).cast("int")), DENSE + 2, SPARSE),
-        F.lit(0), lambda so_far, one: so_far + one)
-    untouched = F.greatest(1 - touched / SPARSE, F.lit(0.5 / SPARSE))
+    def fallen(changed: Column) -> Column:
+        """Differing paragraphs that fell on each level."""
+        def on(level: Column) -> Column:
+            touched = F.aggregate(F.slice(changed, level * PER_LEVEL + 1, F.lit(PER_LEVEL)), F.lit(0),
+                                  lambda so_far, one: so_far + one)
+            return F.log(F.greatest(1 - touched / PER_LEVEL, F.lit(0.5 / PER_LEVEL))) / math.log(1 - 1 / PER_LEVEL)
+        return F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), on)
+
+    def altogether(found: Column) -> Column:
+        def since(level: int) -> Column:
+            return F.aggregate(F.slice(found, level + 1, LEVELS), F.lit(0.0), lambda a, b: a + b) * 2 ** level
+        return F.coalesce(*[F.when(F.get(found, F.lit(level)) <= 2.5 * PER_LEVEL, since(level))
+                            for level in range(LEVELS - 1)], since(LEVELS - 1))
+
+    changed = F.slice(F.zip_with(left, right, lambda a, b: (a != b).cast("int")), DENSE + 2, SPARSE)
     n, m = F.get(left, F.lit(DENSE)), F.get(right, F.lit(DENSE))
-    differ = F.greatest(F.log(untouched) / math.log(1 - 1 / SPARSE), F.abs(n - m).cast("double"))
+    differ = F.greatest(_once(_once(changed, fallen), altogether), F.abs(n - m).cast("double"))
     return F.when(left == right, F.lit(1.0)).otherwise(
         F.greatest((n + m - differ) / (n + m + differ), F.lit(0.0)))
 

@@ -174,6 +174,15 @@ def test_likeness_does_not_fade_with_length(spark, size):
     assert lanes.select(fingerprints.likeness(F.col("x"), F.col("y"))).first()[0] == pytest.approx(1 / 3, abs=0.06)
 
 
+def test_long_texts_without_a_common_paragraph_are_unlike(spark):
+    def text(side):
+        return F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.concat(F.lit(side), i.cast("string")))
+
+    df = spark.createDataFrame([(2000,), (5000,), (10000,)], "n INT").repartition(3).select(
+        fingerprints.multiset_sum(text("own ")).alias("x"), fingerprints.multiset_sum(text("other ")).alias("y"))
+    assert max(r[0] for r in df.select(fingerprints.likeness(F.col("x"), F.col("y"))).collect()) < 0.1
+
+
 def test_edited_copies(odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     text = sorted(texts_of(docs).items())
