@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions.ranking import ranked
 
+_EVENTS_PER_TASK = 150_000
+
 
 def _in_possession(events: DataFrame) -> DataFrame:
     """Every event once, with the number of its possession in match order.
 
     A match has a few thousand events, so one shuffle by match serves the
-    copies, the order and what callers sum up per possession.
+    copies, the order and what callers sum up per possession. More events make
+    more tasks, not larger ones, because a task sorts its matches in memory.
     """
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(events.count() / _EVENTS_PER_TASK))
     in_order = Window.partitionBy("match_id").orderBy("event_index", "event_id")
     held = F.struct("period", "possession_team_id")
     changed = (~held.eqNullSafe(F.lag(held).over(in_order))).cast("bigint")
-    return (events.repartition("match_id").dropDuplicates(["match_id", "event_id"])
+    return (events.repartition(tasks, "match_id").dropDuplicates(["match_id", "event_id"])
             .withColumn("changed", changed)
             .withColumn("possession_no", F.sum("changed").over(
                 in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))

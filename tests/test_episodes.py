@@ -22,6 +22,16 @@ def test_possessions_need_one_shuffle(spark, mid_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_more_matches_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "_EVENTS_PER_TASK", 500)
+    events = spark.range(10_000).selectExpr(
+        "id AS event_id", "id % 200 AS match_id", "CAST(id AS INT) AS event_index", "1 AS period",
+        "CAST(id AS INT) AS possession_team_id", "'Pass' AS event_type", "0.5D AS shot_xg")
+    per_task = episodes.possessions(events).groupBy(F.spark_partition_id()).agg(F.sum("events").alias("n"))
+    assert per_task.agg(F.sum("n")).first()[0] == 10_000
+    assert per_task.agg(F.max("n")).first()[0] <= 1_500
+
+
 def test_episodes_match_brute_force(spark):
     # Invented scores: two recordings with ties in time and a repeated reading.
     scores = [(i, f"rec {i % 5 // 4}", float(i // 2), (i * 7919 % 101) / 100) for i in range(300)]
