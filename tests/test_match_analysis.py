@@ -5,8 +5,10 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import duck, rows
+from pitchlab.operators import episodes
 from pitchlab.operators import threat as th
 from pitchlab.operators.patterns import chain_patterns
 from pitchlab.plans import match_analysis
@@ -90,6 +92,17 @@ def test_no_chains_have_no_patterns(spark):
     assert chain_patterns(spark.createDataFrame([], "team_id int, chain array<bigint>")).isEmpty()
 
 
+def test_chains_of_more_matches_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(episodes, "_EVENTS_PER_TASK", 500)
+    events = spark.range(10_000).selectExpr(
+        "id AS event_id", "id % 200 AS match_id", "CAST(id AS INT) AS event_index", "1 AS period",
+        "1 AS possession_team_id", "1 AS team_id", "id AS player_id")
+    per_task = episodes.possession_chains(events).groupBy(F.spark_partition_id()).agg(
+        F.sum(F.size("chain")).alias("n"))
+    assert per_task.agg(F.sum("n")).first()[0] == 10_000
+    assert per_task.agg(F.max("n")).first()[0] <= 1_500
+
+
 def test_pairs_of_players_match_sql(spark, mid_dir):
     got = match_analysis.pass_chain_patterns(spark, mid_dir)
     expected = duck(mid_dir).sql("""
