@@ -33,11 +33,25 @@ COUNT_MIN_MAX = ("awk 'BEGIN { n = 0 } { if (n == 0 || $1 + 0 < lo) lo = $1 + 0;
                  "if (n == 0 || $1 + 0 > hi) hi = $1 + 0; n++ } "
                  "END { if (n == 0) print \"0  \"; else printf \"%.0f %.0f %.0f\\n\", n, lo, hi }' "
                  "\"$INPUT\" > \"$OUTPUT\"")
-NEWLINES_PER_FILE = ("for f in \"$INPUT\"/*; do [ -f \"$f\" ] || continue; "
-                     "n=$(wc -l < \"$f\" | tr -d ' '); "
-                     "echo \"$n\" > \"$OUTPUT/$(basename \"$f\")\"; done")
-SHA256_PER_FILE = ("for f in \"$INPUT\"/*; do [ -f \"$f\" ] || continue; "
-                   "sha256sum \"$f\" | cut -d ' ' -f 1 > \"$OUTPUT/$(basename \"$f\")\"; done")
+
+
+def _first_word_per_file(command: str) -> str:
+    """Write the first word that ``command`` prints about each input file to a
+    same-named output file. One process reads as many files as fit on a command
+    line, and prints one line per file in their order."""
+    return f"""cd "$INPUT" && find . -type f -print0 | xargs -0 -r sh -c '
+        lines=$({command} -- "$@") || exit 1
+        for file do
+            read -r word rest || exit 1
+            printf "%s\\n" "${{word#\\\\}}" > "$OUTPUT/${{file##*/}}" || exit 1
+        done <<END
+$lines
+END
+    ' sh"""
+
+
+NEWLINES_PER_FILE = _first_word_per_file("wc -l")
+SHA256_PER_FILE = _first_word_per_file("sha256sum")  # marks names that it escapes by a backslash in front
 
 
 def _event_line_records(spark: SparkSession, folder: str) -> DataFrame:

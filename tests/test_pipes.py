@@ -1,6 +1,8 @@
 """Command pipes: record framing, failures, empty partitions, placement, reduce."""
 
 import hashlib
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +125,22 @@ def test_file_pipes(spark):
     assert got["2.bin"] == (hashlib.sha256(b"").hexdigest() + "\n").encode()
 
 
+@pytest.mark.parametrize("command, tool", [(jobs.SHA256_PER_FILE, "sha256sum"), (jobs.NEWLINES_PER_FILE, "wc")])
+def test_one_process_reads_many_files(spark, scratch, command, tool):
+    counting = os.path.join(scratch, tool)
+    with open(counting, "w") as script:
+        script.write(f'#!/bin/sh\necho x >> "{scratch}/runs"\nexec {shutil.which(tool)} "$@"\n')
+    os.chmod(counting, 0o755)
+    contents = {f"{i} {i}.bin": b"\n" * i for i in range(200)} | {"b \n'c": b"x\n", ".hidden": b"", "-c": b"\n"}
+    files = spark.createDataFrame(list(contents.items()), "name string, content binary").coalesce(1)
+    got = pipes.pipe(files, command, "binary_files", env={"PATH": f"{scratch}:{os.environ['PATH']}"}).collect()
+    assert {r.name: bytes(r.content).decode() for r in got} == {
+        name: f"{hashlib.sha256(data).hexdigest() if tool == 'sha256sum' else data.count(10)}\n"
+        for name, data in contents.items()}
+    with open(f"{scratch}/runs") as runs:
+        assert len(runs.readlines()) == 1
+
+
 def test_file_name_clashes_fail(spark):
     clash = spark.createDataFrame([("x/a.txt", "1"), ("y/a.txt", "2")],
                                   "name STRING, content STRING").coalesce(1)
