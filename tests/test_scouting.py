@@ -1,5 +1,6 @@
 import math
 import os
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pitchlab.operators.market import cross_fitted_values
 from pitchlab.operators.neighbours import nearest
 from pitchlab.operators.strength import strength_ratings
 from pitchlab.plans import pass_network, scouting
+from pitchlab.session import shared_dir
 from pitchlab.sources import tables
 
 
@@ -43,6 +45,16 @@ def test_neighbours_stay_within_the_error(spark, small_dir, error, block_rows):
             assert error > 1 or block_rows < 2048 and away == pytest.approx(least)
 
 
+def test_blocks_meet_few_others(spark):
+    # Points without any order, so that every block has to meet every other.
+    df = spark.range(40_000).select("id", F.array(*[F.rand(i) for i in range(12)]).alias("features"))
+    visits = f"{urlparse(shared_dir(spark)).path}/block_visits"
+    earlier = set(os.listdir(visits)) if os.path.exists(visits) else set()
+    nearest(df)
+    new, = set(os.listdir(visits)) - earlier
+    assert spark.read.parquet(f"{visits}/{new}").count() <= 40
+
+
 def test_few_points(spark):
     df = spark.createDataFrame([(1, [0.0]), (2, [3.0]), (3, [1.0])], "id LONG, features ARRAY<DOUBLE>")
     got = {(r.id, r.place): (r.similar_id, r.distance) for r in nearest(df).collect()}
