@@ -58,59 +58,79 @@ def _text_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["toxic"], pa.array(out, pa.list_(pa.int32()))], names=["toxic", "slots"])
 
 
+def _telling(texts: DataFrame, n: int, n_toxic: int, prior: float,
+             min_texts: int = 3, min_lift: float = 3.0) -> np.ndarray:
+    """The feature slots that get a weight, in order.
+
+    At least ``min_texts`` toxic texts have such a feature, and ``min_lift`` times
+    as large a share of them as of the harmless texts, which are the unlabelled
+    ones less the toxic ones that the prior expects.
+    """
+    counts = texts.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(
+        F.count_if("toxic").alias("in_toxic"), F.count(F.lit(1)).alias("in_all"))
+    in_harmless = F.greatest(F.col("in_all") - prior * n / n_toxic * F.col("in_toxic"), F.lit(0.0))
+    # A few imagined texts at the class share keep chance finds in rare features out.
+    lift = ((F.col("in_toxic") + _IMAGINED * prior) / n_toxic) / (
+        (in_harmless + _IMAGINED * (1 - prior)) / ((1 - prior) * n))
+    found = counts.filter(F.col("in_toxic") >= min_texts).filter(lift > min_lift).select("slot").toArrow()
+    return np.sort(found["slot"].to_numpy())
+
+
 def learn(docs: DataFrame, reviewed: DataFrame, most_texts: int = 10_000,
           id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Fit the classifier on a repeatable random sample of reviewed texts.
 
     ``reviewed`` has ``id_col`` and ``toxic`` (1: confirmed). ``most_texts``
-    bounds the sample and with it what the driver trains on. Only confirmed
+    bounds the sample. Its features are counted by Spark; the driver trains on
+    those that tell toxic texts apart and never holds the others. Only confirmed
     labels are used: all texts of the sample count as unlabelled, whatever
     their label, and the class prior is the confirmed share of ``reviewed``.
     Without a confirmed example nothing can be learned and every text gets a
     score near 0.
     """
     prior = reviewed.agg(F.avg(F.coalesce("toxic", F.lit(0)))).first()[0] or 0.0
+    prior = min(max(prior, 1e-4), 0.99)
     chosen = stage(reviewed.groupBy(id_col).agg(F.max(
         F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")).orderBy(
         F.xxhash64(id_col, F.lit(17))).limit(most_texts), "toxicity_sample")
     sample = docs.select(id_col, F.col(text_col).alias("text")).join(
         F.broadcast(chosen), id_col).select("text", "toxic")
-    table = sample.mapInArrow(_text_slots, "toxic boolean, slots array<int>").toArrow()
-    toxic = table["toxic"].to_numpy() if table.num_rows else np.zeros(0, dtype=bool)
-    slots = table["slots"].combine_chunks()
-    sizes = np.diff(slots.offsets.to_numpy()) if table.num_rows else np.zeros(0, dtype=np.int64)
-    return train(slots.flatten().to_numpy(), sizes, toxic, prior)
-
-
-def train(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float,
-          steps: int = 200, min_texts: int = 3, min_lift: float = 3.0) -> Model:
-    """Minimise the non-negative risk of a linear classifier with logistic loss.
-
-    Text ``i`` has the next ``sizes[i]`` entries of ``slots``. Every text counts as
-    unlabelled, the confirmed ones (``toxic``) as toxic besides. A feature gets
-    a weight if toxic texts have it ``min_lift`` times as often as harmless ones,
-    which are the unlabelled texts less the toxic ones that the prior expects.
+    n, n_toxic = sample.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
+    if not n_toxic:
+        return Model(np.zeros(0, np.int32), np.zeros(0), float(np.log(prior / (1 - prior))))
+    texts = sample.mapInArrow(_text_slots, "toxic boolean, slots array<int>")
+    telling = _telling(texts, n, n_toxic, prior)
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _text_slots(batches):
+            slots = batch["slots"].flatten().to_numpy()
+            tells = np.isin(slots, telling)
+            offsets = np.concatenate([[0], np.cumsum(tells)])[batch["slots"].offsets.to_numpy()]
+            own = np.searchsorted(telling, slots[tells])
+            yield pa.RecordBatch.from_arrays(
+                [batch["toxic"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(own, pa.int32()))],
+                names=["toxic", "features"])
+
+    table = sample.mapInArrow(features, "toxic boolean, features array<int>").toArrow()
+    found = table["features"].combine_chunks()
+    weights, bias = train(found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()),
+                          table["toxic"].to_numpy(), prior, len(telling))
+    return Model(telling, weights, bias)
+
+
+def train(feature: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float,
+          n_features: int, steps: int = 200) -> tuple[np.ndarray, float]:
+    """Weights and bias with the least non-negative risk of a linear classifier
+    with logistic loss.
+
+    Text ``i`` has the next ``sizes[i]`` entries of ``feature``. Every text counts as
+    unlabelled, the confirmed ones (``toxic``) as toxic besides.
     """
-    prior = min(max(prior, 1e-4), 0.99)
     bias = float(np.log(prior / (1 - prior)))
     n, n_toxic = len(sizes), int(toxic.sum())
-    if not n_toxic:
-        return Model(np.zeros(0, np.int32), np.zeros(0), bias)
     text = np.repeat(np.arange(n, dtype=np.int32), sizes)
-    in_toxic = np.bincount(slots[toxic[text]], minlength=SLOTS)
-    in_all = np.bincount(slots, minlength=SLOTS)
-    in_harmless = np.maximum(in_all - prior * n / n_toxic * in_toxic, 0)
-    # A few imagined texts at the class share keep chance finds in rare features out.
-    lift = ((in_toxic + _IMAGINED * prior) / n_toxic) / (
-        (in_harmless + _IMAGINED * (1 - prior)) / ((1 - prior) * n))
-    chosen = np.flatnonzero((in_toxic >= min_texts) & (lift > min_lift))
-    place = np.full(SLOTS, -1)
-    place[chosen] = np.arange(len(chosen))
-    feature = place[slots]
-    used = feature >= 0
-    feature, text = feature[used], text[used]
-
-    weights, seen, seen_bias = np.zeros(len(chosen)), np.full(len(chosen), 1e-12), 1e-6
+
+    weights, seen, seen_bias = np.zeros(n_features), np.full(n_features, 1e-12), 1e-6
     for _ in range(steps):
         z = np.bincount(text, weights[feature], n) + bias
         p = 1 / (1 + np.exp(-z))
@@ -120,12 +140,12 @@ def train(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float,
             slope += toxic * prior * (p - 1) / n_toxic
         else:  # the corrected risk fell below zero: undo the overfitting
             slope = -slope
-        step = np.bincount(feature, slope[text], len(chosen)) + 1e-5 * weights
+        step = np.bincount(feature, slope[text], n_features) + 1e-5 * weights
         seen += step * step
         seen_bias += slope.sum() ** 2
         weights -= 0.3 * step / np.sqrt(seen)
         bias -= 0.3 * slope.sum() / np.sqrt(seen_bias)
-    return Model(chosen.astype(np.int32), weights, float(bias))
+    return weights, float(bias)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:

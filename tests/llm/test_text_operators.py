@@ -277,6 +277,19 @@ def test_toxicity_on_held_out_texts(spark, data_root, odd_docs):
     assert toxicity.score(odd_docs, none).filter("score > 0.01").count() == 0
 
 
+def test_toxicity_trains_on_telling_words_only(spark, monkeypatch):
+    # Texts made up for the test: 60 words that all share, one that only toxic ones have.
+    shared = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame(
+        [(i, shared + (" vile" if i % 10 == 0 else "")) for i in range(200)], "doc_id long, text string")
+    entries, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda found, *rest: entries.append(len(found)) or train(found, *rest))
+    model = toxicity.learn(docs, docs.selectExpr("doc_id", "CAST(doc_id % 10 = 0 AS INT) AS toxic"))
+    assert 0 < entries[0] <= 20 * 5  # a word and its beginnings, in 20 texts
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert min(scores[i] for i in range(0, 200, 10)) > max(scores[i] for i in range(200) if i % 10)
+
+
 def test_toxicity_learns_from_balanced_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
