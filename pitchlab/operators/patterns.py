@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.session import stage
 
+_CHAINS_PER_TASK = 50_000
+_PATTERNS_IN_MEMORY = 300_000
+
+
+def _dealt(chains: DataFrame) -> DataFrame:
+    """Chains over so many tasks that each has a bounded number of them. Their
+    files are small, so a few tasks would read them all, but each chain makes
+    many rows."""
+    tasks = max(chains.sparkSession.sparkContext.defaultParallelism, math.ceil(chains.count() / _CHAINS_PER_TASK))
+    return chains.repartition(tasks, "team_id", "players", "rest")
+
 
 def chain_patterns(chains: DataFrame, least: int = 5, one_in: int = 2000) -> DataFrame:
     """``players`` and ``support`` of every frequent pattern of each ``team_id``.
@@ -29,7 +42,7 @@ def chain_patterns(chains: DataFrame, least: int = 5, one_in: int = 2000) -> Dat
         F.col("chain").alias("rest")), "chains")
     found = []
     while True:
-        longer = following.withColumn(
+        longer = _dealt(following).withColumn(
             "next", F.explode(F.array_except("rest", "players"))).select(
             "team_id", "needed", "times", F.concat("players", F.array("next")).alias("players"),
             F.expr("slice(rest, array_position(rest, next) + 1, size(rest))").alias("rest"))
@@ -37,10 +50,12 @@ def chain_patterns(chains: DataFrame, least: int = 5, one_in: int = 2000) -> Dat
             F.sum("times").alias("support"), F.first("needed").alias("needed")).where(
             "support >= needed").drop("needed"), "chain_patterns")
         found.append(frequent)
-        if frequent.isEmpty():
+        n = frequent.count()
+        if not n:
             break
-        following = stage(longer.where(F.size("rest") > 0).join(
-            frequent.drop("support"), ["team_id", "players"], "left_semi"), "chains")
+        # Patterns take many times their file size in memory, so every task holds them only if they are few.
+        kept = frequent.drop("support").hint("broadcast" if n <= _PATTERNS_IN_MEMORY else "merge")
+        following = stage(longer.where(F.size("rest") > 0).join(kept, ["team_id", "players"], "left_semi"), "chains")
     # The first step found single players.
     patterns = found[1] if len(found) > 1 else found[0]
     for more in found[2:]:

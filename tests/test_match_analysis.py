@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, rows
-from pitchlab.operators import episodes
+from pitchlab.operators import episodes, patterns
 from pitchlab.operators import threat as th
 from pitchlab.operators.patterns import chain_patterns
 from pitchlab.plans import match_analysis
@@ -88,6 +88,19 @@ def test_patterns_match_brute_force(spark):
         (1, 2), (1, 3), (2, 1), (2, 3), (1, 2, 3), (2, 1, 3)}
 
 
+def test_more_chains_and_patterns_are_shared_by_more_tasks(spark, monkeypatch):
+    chains = spark.range(3000).selectExpr(
+        "CAST(id % 100 AS INT) AS team_id", "array(id % 7, 10 + id % 5, 20 + id % 3) AS chain")
+    expected = rows(chain_patterns(chains).collect())
+    monkeypatch.setattr(patterns, "_CHAINS_PER_TASK", 100)
+    monkeypatch.setattr(patterns, "_PATTERNS_IN_MEMORY", 10)
+    assert rows(chain_patterns(chains).collect()) == expected
+    many = spark.range(3000).selectExpr("id AS team_id", "array(id) AS players", "array(id) AS rest")
+    per_task = patterns._dealt(many).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.sum("count")).first()[0] == 3000
+    assert per_task.agg(F.max("count")).first()[0] <= 200
+
+
 def test_no_chains_have_no_patterns(spark):
     assert chain_patterns(spark.createDataFrame([], "team_id int, chain array<bigint>")).isEmpty()
 
