@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.components import components
 from pitchlab.llm.words import as_bytes, mix, release_memory, runs, word_batches
-from pitchlab.session import stage
+from pitchlab.session import small_batches, stage
 
 BANDS = 12
 BAND_ROWS = 2
@@ -288,6 +288,11 @@ def groups(docs: DataFrame, words: int = 5, id_col: str = "doc_id",
     too, have no shingles and stand alone. Rows that repeat an id are rows of
     one document and share its fate.
     """
+    with small_batches(docs.sparkSession, _ROWS):
+        return _groups(docs, words, id_col, text_col)
+
+
+def _groups(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
     found = stage(signatures(docs, words, id_col, text_col), "signatures")
     # Equal sets are one node, named after its smallest id.
     sets = stage(found.filter("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18  # a task holds some twenty arrays with eight bytes for each of these
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(_WHITE_SPACE)] = True
@@ -94,8 +94,8 @@ class Words:
 
 def word_batches(texts: Sequence[bytes], lower: bool = True,
                  separators: np.ndarray = _IS_SPACE) -> Iterator[tuple[int, int, Words]]:
-    """``(from, to, words)`` for runs of texts of about a megabyte each, so that
-    memory stays bounded by the longest text."""
+    """``(from, to, words)`` for runs of texts of about a quarter of a megabyte each,
+    so that memory stays bounded by the longest text."""
     begin, size = 0, 0
     for i, text in enumerate(texts):
         if size and size + len(text) > _CHUNK_BYTES:

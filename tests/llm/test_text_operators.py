@@ -5,12 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlab.llm import (fingerprints, host_rules, language_model, mixing, near_duplicates, packing,
                           toxicity, training_order, words)
 from pitchlab.llm.tokens import TextEncoder, vocabulary_path
+from pitchlab.session import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -347,6 +349,35 @@ def test_near_duplicates_without_the_original(spark, n_groups, n_variants, most_
     assert got == expected
 
 
+def test_near_duplicates_hand_few_texts_to_python_at_once(spark, odd_docs, monkeypatch):
+    key, seen, write = "spark.sql.execution.arrow.maxRecordsPerBatch", [], near_duplicates.stage
+    before = spark.conf.get(key)
+
+    def stage(df, job):
+        seen.append(int(spark.conf.get(key)))
+        return write(df, job)
+
+    monkeypatch.setattr(near_duplicates, "stage", stage)
+    near_duplicates.groups(odd_docs)
+    assert seen and max(seen) <= 512
+    assert spark.conf.get(key) == before
+
+
+def test_small_batches_last_as_long_as_asked(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    def largest():
+        return max(r.n for r in spark.range(0, 1000, 1, 1).mapInArrow(sizes, "n long").collect())
+
+    with small_batches(spark, 100):
+        assert largest() == 100
+        with small_batches(spark, 300):  # smaller ones that are set already stay
+            assert largest() == 100
+    assert largest() == 1000
+
+
 def test_components_of_a_long_chain(spark):
     from pitchlab.llm.components import components
     chain = spark.range(1, 40).selectExpr("id AS u", "id + 1 AS v")
