@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ _ROWS = 256  # texts turned into bytes at a time
 _BLOCK = 500_000  # runs that a task sums up before it passes them on
 _BYTES_PER_PARTITION, _MOST_PARTITION_BITS = 16 << 20, 12
 _FILTER_BITS = 27
+_TASKS_PER_CORE, _MOST_TASK_BYTES = 2, 1 << 30  # of the exact count
 
 
 class Summary:
@@ -71,7 +73,7 @@ class Summary:
 
 
 def _runs_of_words(batch: pa.RecordBatch, longest: int) -> Iterator[tuple]:
-    """Per megabyte of text: its words, the language of each text, and for each
+    """Per part of the texts: its words, the language of each text, and for each
     number of words the hashes and first words of all runs."""
     if batch.num_rows > _ROWS:
         for at in range(0, batch.num_rows, _ROWS):
@@ -167,16 +169,14 @@ def _survivors(summed: DataFrame, min_count: int, bits: int) -> np.ndarray:
     return flags.reshape(-1)
 
 
-def frequent_runs(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` (their number) and ``n`` of all runs of up to
-    ``longest`` words that occur ``min_count`` times or more in their language,
-    and of the empty phrase, which stands for all words."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(_MOST_PARTITION_BITS, (size // _BYTES_PER_PARTITION).bit_length())
-    spark = docs.sparkSession
-    flags = spark.sparkContext.broadcast(
-        _survivors(stage(_summed_runs(docs, longest, bits), "summed_runs"), min_count, bits))
+def _partial_counts(docs: DataFrame, flags: Broadcast, longest: int, text_bytes: int) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``n`` of all runs that ``flags`` lets through, added
+    up by each task, and the number of all words as that of the empty phrase.
 
+    Nearly every task meets nearly every frequent run, so the rows are as many as
+    both multiplied. Tasks therefore follow the cores, not the files of the table,
+    until one of them would have to read too much.
+    """
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         can = flags.value
         for words, langs, found in _runs_of_words(batch, longest):
@@ -203,7 +203,21 @@ def frequent_runs(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return added_up((part for batch in batches for part in count(batch)), names[:3])
 
-    found = stage(docs.mapInArrow(run, "lang string, phrase string, words int, n long").groupBy(
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.coalesce(max(_TASKS_PER_CORE * cores, text_bytes // _MOST_TASK_BYTES)).mapInArrow(
+        run, "lang string, phrase string, words int, n long")
+
+
+def frequent_runs(docs: DataFrame, min_count: int, longest: int) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` (their number) and ``n`` of all runs of up to
+    ``longest`` words that occur ``min_count`` times or more in their language,
+    and of the empty phrase, which stands for all words."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(_MOST_PARTITION_BITS, (size // _BYTES_PER_PARTITION).bit_length())
+    spark = docs.sparkSession
+    flags = spark.sparkContext.broadcast(
+        _survivors(stage(_summed_runs(docs, longest, bits), "summed_runs"), min_count, bits))
+    found = stage(_partial_counts(docs, flags, longest, size).groupBy(
         "lang", "phrase", "words").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= min_count) | (F.col("words") == 0)), "frequent_runs")
     flags.destroy()  # written down, so no task needs the bitmap again

@@ -72,6 +72,21 @@ def test_summaries_keep_every_frequent_key(monkeypatch):
         assert set(np.flatnonzero(true >= 100).tolist()) <= set(have)
 
 
+def test_partial_counts_do_not_follow_the_number_of_files(spark, monkeypatch):
+    rows, add_up = spark.sparkContext.accumulator(0), phrases.added_up
+
+    def counted(parts, keys):
+        for batch in add_up(parts, keys):
+            rows.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(phrases, "added_up", counted)
+    docs = spark.range(0, 4000, 1, 40).selectExpr("'en' AS lang", "'one two three four five' AS text")
+    found = {r.phrase: r.n for r in phrases.frequent_runs(docs, 100, 3).collect()}
+    assert len(found) == 13 and found.pop("") == 20_000 and set(found.values()) == {4000}
+    assert 13 <= rows.value <= 13 * 2 * spark.sparkContext.defaultParallelism
+
+
 def test_numbers_survive_packing():
     numbers = np.random.default_rng(1).integers(0, 1 << 32, 1000, dtype=np.uint32)
     for own in (numbers, numbers[:1], numbers[:0]):
